@@ -11,7 +11,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marketstar.plans import history as H
 from marketstar.plans import kpis as K
+from marketstar.plans import quality as Q
+from marketstar.plans import refresh as RF
 from marketstar.plans import reports as R
 from marketstar.warehouse import Warehouse
 
@@ -307,3 +310,134 @@ def olap_sales_cube(spark: SparkSession, source_dir: str) -> DataFrame:
     return K.olap_sales_cube(wh.table("fact_order_item"), wh.table("dim_date"),
                              wh.table("dim_customer"), wh.table("dim_product"),
                              date_rows=wh.rows("dim_date"))
+
+
+# ------------------------------------------------------------------ data quality
+def dq_row_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rows of every staging, warehouse and mart table."""
+    return Q.dq_row_counts(_wh(spark, source_dir))
+
+
+def dq_staging_rules(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Staging rows that break value rules: early deliveries, bad amounts, unknown categories."""
+    return Q.dq_staging_rules(_wh(spark, source_dir))
+
+
+def dq_duplicate_grain(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Order item grain values occurring more than once in the order item fact."""
+    return Q.dq_duplicate_grain(_wh(spark, source_dir))
+
+
+def dq_missing_keys(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Fact rows whose dimension lookups failed, per fact and key."""
+    return Q.dq_missing_keys(_wh(spark, source_dir))
+
+
+def dq_amount_sanity(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Fact rows with negative amounts and payments with missing or negative values."""
+    return Q.dq_amount_sanity(_wh(spark, source_dir))
+
+
+def dq_count_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Staging against fact row counts for payments, reviews and orders."""
+    return Q.dq_count_reconciliation(_wh(spark, source_dir))
+
+
+def dq_revenue_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Valid fact revenue against revenue summed over the sales mart."""
+    return Q.dq_revenue_reconciliation(_wh(spark, source_dir))
+
+
+def dq_unique_keys(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Natural and surrogate keys occurring more than once, per table."""
+    return Q.dq_unique_keys(_wh(spark, source_dir))
+
+
+def dq_referential_integrity(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Fact foreign keys pointing to no dimension row, per reference."""
+    return Q.dq_referential_integrity(_wh(spark, source_dir))
+
+
+def dq_not_null(spark: SparkSession, source_dir: str) -> DataFrame:
+    """NULLs in warehouse columns that must be filled."""
+    return Q.dq_not_null(_wh(spark, source_dir))
+
+
+# ------------------------------------------------------------------ audited refreshes
+def raw_load(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Copy the nine sources into the raw layer under an audited run; the run's file log."""
+    return RF.raw_load(_wh(spark, source_dir))
+
+
+def etl_run_log(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The run-log row of the latest raw load."""
+    return RF.etl_run_log(_wh(spark, source_dir))
+
+
+def staging_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rebuild the eight staging tables; rows written per table."""
+    return RF.staging_refresh(_wh(spark, source_dir))
+
+
+def warehouse_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rebuild dimensions and facts; rows and duplicate natural keys per table."""
+    return RF.warehouse_refresh(_wh(spark, source_dir))
+
+
+def mart_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rebuild the four marts; rows written per mart."""
+    return RF.mart_refresh(_wh(spark, source_dir))
+
+
+def quality_check_run(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Run the quality checks and append them to the quality results table."""
+    return RF.quality_check_run(_wh(spark, source_dir))
+
+
+def full_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Raw load, staging, warehouse, marts and checks under one audited run."""
+    return RF.full_refresh(_wh(spark, source_dir))
+
+
+# ------------------------------------------------------------------ history
+def product_history_update(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The product dimension after applying its earliest dated snapshot."""
+    return H.product_history(_wh(spark, source_dir), replay=False)
+
+
+def seller_history_update(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The seller dimension after applying its earliest dated snapshot."""
+    return H.seller_history(_wh(spark, source_dir), replay=False)
+
+
+def product_history_replay(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The product dimension after applying every snapshot in date order."""
+    return H.product_history(_wh(spark, source_dir), replay=True)
+
+
+def seller_history_replay(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The seller dimension after applying every snapshot in date order."""
+    return H.seller_history(_wh(spark, source_dir), replay=True)
+
+
+def _replayed_products(wh) -> DataFrame:
+    if getattr(wh, "_product_history", None) is None:
+        wh._product_history = H.History(wh, "product").replay()
+    return wh._product_history
+
+
+def scd2_as_of_lookup(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each order item with the product version valid on its order's purchase date."""
+    wh = _wh(spark, source_dir)
+    return H.items_as_of_purchase(wh.table("stg_order_items"), wh.table("stg_orders"),
+                                  _replayed_products(wh)).select(
+        "order_id", "order_item_id", "product_id", "order_purchase_date", "product_sk",
+        "product_category_name_english")
+
+
+def sales_by_category_as_of_purchase(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Monthly valid-item revenue per category as classified at purchase time."""
+    wh = _wh(spark, source_dir)
+    rows = H.items_as_of_purchase(wh.table("stg_order_items"), wh.table("stg_orders"),
+                                  _replayed_products(wh), "price", "freight_value")
+    return H.sales_by_category_as_of_purchase(rows)

@@ -108,7 +108,8 @@ class Warehouse:
         self.run_ts = run_ts or dt.datetime.now().replace(microsecond=0)
         self._built: dict[str, int] = {}   # table -> version written by this object
         self._rows: dict[str, int] = {}
-        self.raw_loaded = False
+        self._raw_versions: dict[str, int] | None = None
+        self.last_run_id: int | None = None
 
     @classmethod
     def for_source(cls, spark: SparkSession, source_dir: str) -> "Warehouse":
@@ -122,11 +123,30 @@ class Warehouse:
 
     # ------------------------------------------------------------ sources
     def raw(self, name: str) -> DataFrame:
-        """A raw table: the loaded raw layer if present, else the source as declared."""
-        if self.raw_loaded and self.store.exists("raw", name):
-            return self.store.read("raw", name)
+        """A raw table: the committed raw layer if one was loaded, else the source as declared."""
+        versions = self._raw_versions if self._raw_versions is not None else self.committed_layer("raw")
+        if versions and name in versions:
+            return self.store.read("raw", name, versions[name])
         return read_source(self.spark, self.source_dir, name, ALL_TABLES[name])
 
+    # ------------------------------------------------------------ layer commits
+    def commit_layer(self, layer: str, versions: dict[str, int], rows: dict[str, int]) -> None:
+        """Publish a consistent set of table versions as the layer's current state."""
+        manifest = self.spark.createDataFrame(
+            [(n, v, rows.get(n)) for n, v in versions.items()],
+            "table_name string, version bigint, row_count bigint")
+        self.store.write(manifest.coalesce(1), layer, "_manifest")
+        if layer == "raw":
+            self._raw_versions = dict(versions)
+
+    def committed_layer(self, layer: str) -> dict[str, int]:
+        if not self.store.exists(layer, "_manifest"):
+            return {}
+        return {r.table_name: r.version for r in self.store.read(layer, "_manifest").collect()}
+
+    def version_of(self, name: str) -> int:
+        return self._built[name]
+
     # ------------------------------------------------------------ layers
     def layer_of(self, name: str) -> str:
         return SPECS[name].layer
@@ -148,11 +168,17 @@ class Warehouse:
         return rows
 
     def write(self, df: DataFrame, layer: str, name: str) -> int:
-        obs = Observation(f"rows_{layer}_{name}")
-        version = self.store.write(df.observe(obs, F.count(F.lit(1)).alias("rows")), layer, name)
+        return self.write_version(df, layer, name, None)
+
+    def write_version(self, df: DataFrame, layer: str, name: str, version: int | None) -> int:
+        """Write a new version of a table, counting its rows in the same pass."""
+        obs = Observation(f"rows_{layer}_{name}_{id(df)}")
+        version = self.store.write(df.observe(obs, F.count(F.lit(1)).alias("rows")), layer, name,
+                                   version=version)
         rows = int(obs.get["rows"])
-        self._built[name] = version
-        self._rows[name] = rows
+        if layer != "raw":
+            self._built[name] = version
+            self._rows[name] = rows
         return rows
 
     def rows(self, name: str) -> int:
