@@ -13,9 +13,11 @@ from pyspark.sql import functions as F
 
 from marketstar.plans import history as H
 from marketstar.plans import kpis as K
+from marketstar.plans import marts as M
 from marketstar.plans import quality as Q
 from marketstar.plans import refresh as RF
 from marketstar.plans import reports as R
+from marketstar.streaming import jobs as ST
 from marketstar.warehouse import Warehouse
 
 
@@ -441,3 +443,27 @@ def sales_by_category_as_of_purchase(spark: SparkSession, source_dir: str) -> Da
     rows = H.items_as_of_purchase(wh.table("stg_order_items"), wh.table("stg_orders"),
                                   _replayed_products(wh), "price", "freight_value")
     return H.sales_by_category_as_of_purchase(rows)
+
+
+# ------------------------------------------------------------------ streams and approximations
+def orders_stream_staging(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Orders cleaned as they stream in, one copy of each distinct cleaned row."""
+    return ST.orders_stream_staging(spark, source_dir)
+
+
+def daily_sales_stream(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Valid-item revenue and order counts per purchase day, maintained from a stream."""
+    return ST.daily_sales_stream(spark, source_dir)
+
+
+def review_sentiment_stream(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Reviews per creation day and sentiment, maintained from a stream."""
+    return ST.review_sentiment_stream(spark, source_dir)
+
+
+def approx_sales_performance(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The monthly sales mart with approximate distinct counts, for very large refreshes."""
+    wh = _wh(spark, source_dir)
+    return M.approx_sales_performance(wh.table("fact_order_item"), wh.table("dim_date"),
+                                      wh.table("dim_customer"), wh.table("dim_product"),
+                                      date_rows=wh.rows("dim_date"))
