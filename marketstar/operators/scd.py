@@ -8,7 +8,8 @@ A dimension row carries `valid_from`, `valid_to` (exclusive), `is_current` and a
 * a key whose tracked values are unchanged gets its other attributes overwritten on all
   of its versions, keys unchanged (type 1);
 * an unknown key gets a current row valid from d; keys absent from the snapshot stay;
-* a key with differing snapshot rows on d is rejected and left unchanged;
+* a key with differing snapshot rows on d is rejected and left unchanged, and so is a
+  key whose current version began after d through a later change (a back-dated row);
 * a second change on the same date replaces that date's version instead of leaving an
   empty interval.
 
@@ -49,19 +50,32 @@ def scd2_apply(dim: DataFrame, snapshot: DataFrame, key: str, sk: str, tracked:
     d = F.lit(change_date)
     attrs = [key, *tracked, *untracked]
     accepted, rejected = split_snapshot(snapshot.select(*attrs), key)
+    # A key whose current version began after d through an earlier change is back-dated:
+    # the snapshot is older than what the dimension already knows, so it is rejected.
+    known = dim.groupBy(key).agg(
+        F.max(F.when(F.col("is_current"), F.col("valid_from"))).alias("_cur_from"),
+        F.count_if(~F.col("is_current")).alias("_closed"))
+    stale = known.where((F.col("_cur_from") > d) & (F.col("_closed") > 0)).select(key)
+    rejected = rejected.unionByName(accepted.join(stale, key, "left_semi"))
+    accepted = accepted.join(stale, key, "left_anti")
     snap = accepted.withColumn("_s_hash", record_hash(*tracked))
 
-    current = dim.where("is_current").select(key, F.col("record_hash").alias("_c_hash"))
+    current = dim.where("is_current").select(key, F.col("record_hash").alias("_c_hash"),
+                                             F.col("valid_from").alias("_c_from"))
     status = (snap.select(key, "_s_hash").join(current, key, "left")
               .groupBy(key, "_s_hash")
-              .agg(F.max(F.coalesce(F.col("_c_hash") == F.col("_s_hash"), F.lit(False))).alias("_has_equal")))
+              .agg(F.max(F.coalesce(F.col("_c_hash") == F.col("_s_hash"), F.lit(False))).alias("_has_equal"),
+                   F.max("_c_from").alias("_cur_from")))
 
     s_vals = snap.select(key, *[F.col(c).alias(f"_s_{c}") for c in untracked], "_s_hash")
     joined = (dim.join(status.drop("_s_hash"), key, "left").join(s_vals, key, "left"))
     in_snap = F.col("_has_equal").isNotNull()
     changed_current = in_snap & F.col("is_current") & (F.col("record_hash") != F.col("_s_hash"))
     same_day = changed_current & (F.col("valid_from") >= d)
-    overwrite = in_snap & F.col("_has_equal")
+    # Type 1 corrections reach every version, except that a version this same date
+    # already created is only corrected itself, so reapplying a snapshot changes nothing.
+    overwrite = in_snap & F.col("_has_equal") & (
+        F.coalesce(F.col("_cur_from") < d, F.lit(True)) | (F.col("valid_from") >= d))
     kept = joined.where(~F.coalesce(same_day, F.lit(False))).select(
         sk, key, *tracked,
         *[F.when(overwrite, F.col(f"_s_{c}")).otherwise(F.col(c)).alias(c) for c in untracked],
