@@ -39,13 +39,15 @@ def stage_orders(spark: SparkSession, purchases: DataFrame, folder: str,
                  timeout_sec: float | None = None) -> DataFrame:
     """Clean streamed order rows and append one copy of each distinct cleaned row.
 
-    Deduplication keys on an MD5 of the whole cleaned row (JSON, so NULL and '' differ),
+    Deduplication keys on an MD5 of the whole cleaned row, all of its columns and not only
+    the ones kept (JSON, so NULL and '' differ),
     so the state holds 32 characters per distinct row, in RocksDB, whatever the row
     width. No watermark: a repeat arriving much later is still recognised.
     """
     _use_rocksdb(spark)
-    cleaned = clean_orders(purchases).select(*STAGED_ORDER_COLUMNS)
-    keyed = cleaned.withColumn("_row_md5", F.md5(F.to_json(F.struct(*STAGED_ORDER_COLUMNS))))
+    cleaned = clean_orders(purchases)
+    keyed = cleaned.select(*STAGED_ORDER_COLUMNS,
+                           F.md5(F.to_json(F.struct(*cleaned.columns))).alias("_row_md5"))
     q = (keyed.dropDuplicates(["_row_md5"]).drop("_row_md5")
          .writeStream.format("parquet").outputMode("append")
          .option("path", f"{folder}/stg_orders_stream")
