@@ -73,9 +73,9 @@ def count_when(cond: Column) -> Column:
 
 
 def plain_ratio(num: ColumnOrName, den: ColumnOrName) -> Column:
-    """Exact unrounded quotient as a double; NULL when den is 0 or NULL."""
+    """Unrounded quotient as a double (no intermediate decimal rounding); NULL when den is 0."""
     n, d = col_(num), col_(den)
-    return F.when(d != 0, n.cast(DecimalType(38, 6)) / d.cast(DecimalType(38, 6))).cast("double")
+    return F.when(d != 0, n.cast("double") / d.cast("double"))
 
 
 # ---------------------------------------------------------------- text
