@@ -423,9 +423,7 @@ def seller_history_replay(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def _replayed_products(wh) -> DataFrame:
-    if getattr(wh, "_product_history", None) is None:
-        wh._product_history = H.History(wh, "product").replay()
-    return wh._product_history
+    return H.built_history(wh, "product", replay=True)
 
 
 def scd2_as_of_lookup(spark: SparkSession, source_dir: str) -> DataFrame:

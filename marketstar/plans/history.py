@@ -111,16 +111,22 @@ class History:
         return state
 
 
+def built_history(wh, kind: str, replay: bool = True, date: dt.date | None = None) -> DataFrame:
+    """The stored history of this warehouse run, built on first use like any other table."""
+    cache = wh.__dict__.setdefault("_history", {})
+    key = (kind, replay, date)
+    if key not in cache:
+        h = History(wh, kind)
+        cache[key] = h.replay() if replay else h.update(date)
+    return cache[key]
+
+
 def product_history(wh, replay: bool = True, date: dt.date | None = None) -> DataFrame:
-    h = History(wh, "product")
-    out = h.replay() if replay else h.update(date)
-    return out.select(*PRODUCT_HISTORY_COLUMNS)
+    return built_history(wh, "product", replay, date).select(*PRODUCT_HISTORY_COLUMNS)
 
 
 def seller_history(wh, replay: bool = True, date: dt.date | None = None) -> DataFrame:
-    h = History(wh, "seller")
-    out = h.replay() if replay else h.update(date)
-    return out.select(*SELLER_HISTORY_COLUMNS)
+    return built_history(wh, "seller", replay, date).select(*SELLER_HISTORY_COLUMNS)
 
 
 def items_as_of_purchase(stg_order_items: DataFrame, stg_orders: DataFrame,

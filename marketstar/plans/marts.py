@@ -216,12 +216,12 @@ def mart_seller_scorecard(dim_seller: DataFrame, sales: DataFrame, service: Data
 
 def approx_sales_performance(fact_order_item: DataFrame, dim_date: DataFrame, dim_customer: DataFrame,
                              dim_product: DataFrame, date_rows: int | None = None,
-                             relative_sd: float = 0.01) -> DataFrame:
+                             relative_sd: float = 0.02) -> DataFrame:
     """The monthly sales mart with HyperLogLog++ distinct counts.
 
     Exact distinct counts expand every row once per distinct column before the shuffle;
     sketches combine map-side in fixed memory, so each group ships one small buffer per
-    task. With `relative_sd` 0.01 the estimates stay within a few percent.
+    task. With `relative_sd` 0.02 (4096 registers) the estimates stay within a few percent.
     """
     f = _valid(fact_order_item).select("order_id", "order_purchase_date_sk", "customer_sk",
                                        "product_sk", "seller_sk", "price", "freight_value")

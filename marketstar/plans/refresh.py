@@ -9,6 +9,7 @@ failed refresh leaves the previously committed layer readable and whole.
 from __future__ import annotations
 
 import datetime as dt
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -101,10 +102,14 @@ def load_raw_layer(wh) -> dict[str, int]:
     """
     check_sources(wh)
     version = new_version()
-    counts = {}
-    for name, schema in SOURCE_TABLES.items():
+
+    def copy(item):
+        name, schema = item
         df = conform(wh.spark.read.parquet(table_path(wh.source_dir, name)), schema)
-        counts[name] = wh.write_version(df, "raw", name, version)
+        return name, wh.write_version(df, "raw", name, version)
+
+    with ThreadPoolExecutor(max_workers=len(SOURCE_TABLES)) as pool:
+        counts = dict(pool.map(copy, SOURCE_TABLES.items()))
     wh.commit_layer("raw", {n: version for n in SOURCE_TABLES}, counts)
     return counts
 

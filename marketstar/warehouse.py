@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -35,6 +36,43 @@ def _stg(fn, *sources):
     return lambda w: fn(*[w.raw(s) for s in sources])
 
 
+# Stored inputs of each table; tables whose inputs are all built can be built concurrently.
+DEPENDS: dict[str, tuple[str, ...]] = {
+    "seller_performance": ("stg_sellers", "stg_order_items", "stg_orders"),
+    "dim_date": ("stg_orders", "stg_order_items", "stg_reviews"),
+    "dim_customer": ("stg_customers",),
+    "dim_product": ("stg_products", "stg_order_items", "stg_orders"),
+    "dim_seller": ("stg_sellers", "seller_performance"),
+    "dim_order_status": ("stg_orders",),
+    "dim_payment_type": ("stg_payments",),
+    "order_item_summary": ("stg_order_items",),
+    "fact_order_item": ("stg_order_items", "stg_orders", "dim_customer", "dim_product", "dim_seller",
+                        "dim_order_status"),
+    "fact_payment": ("stg_payments", "stg_orders", "dim_customer", "dim_payment_type", "dim_order_status"),
+    "fact_review": ("stg_reviews", "stg_orders", "dim_customer", "dim_order_status"),
+    "fact_delivery": ("stg_orders", "order_item_summary", "dim_customer", "dim_order_status"),
+    "sales_performance": ("fact_order_item", "dim_date", "dim_customer", "dim_product"),
+    "delivery_performance": ("fact_delivery", "dim_date", "dim_customer"),
+    "customer_satisfaction": ("fact_review", "fact_delivery", "dim_date", "dim_customer"),
+    "seller_sales": ("fact_order_item",),
+    "seller_delivery_review": ("fact_order_item", "fact_delivery", "fact_review"),
+    "seller_scorecard": ("dim_seller", "seller_sales", "seller_delivery_review"),
+}
+
+
+def waves(names) -> list[list[str]]:
+    """Group `names` into successive sets whose members depend only on earlier sets."""
+    pending, done, out = list(names), set(), []
+    while pending:
+        ready = [n for n in pending if all(d in done or d not in pending for d in DEPENDS.get(n, ()))]
+        if not ready:
+            raise ValueError(f"dependency cycle among {pending}")
+        out.append(ready)
+        done.update(ready)
+        pending = [n for n in pending if n not in done]
+    return out
+
+
 SPECS: dict[str, TableSpec] = {
     "stg_customers": TableSpec("staging", _stg(S.stg_customers, "buyers")),
     "stg_sellers": TableSpec("staging", _stg(S.stg_sellers, "merchants")),
@@ -186,9 +224,24 @@ class Warehouse:
             self.build(name)
         return self._rows[name]
 
-    def rebuild(self, names) -> dict[str, int]:
-        """Rebuild the named tables in order, each replacing its previous version whole."""
-        out = {}
+    def rebuild(self, names, parallel: int = 8) -> dict[str, int]:
+        """Rebuild the named tables, each replacing its previous version whole.
+
+        Inputs outside `names` are built first if missing; then tables whose inputs are
+        ready are built concurrently (separate Spark jobs share the executors).
+        """
+        names = list(names)
         for n in names:
-            out[n] = self.build(n)
-        return out
+            for d in DEPENDS.get(n, ()):
+                if d not in names and d not in self._built:
+                    self.table(d)
+        out: dict[str, int] = {}
+        for wave in waves(names):
+            if parallel <= 1 or len(wave) == 1:
+                for n in wave:
+                    out[n] = self.build(n)
+                continue
+            with ThreadPoolExecutor(max_workers=min(parallel, len(wave))) as pool:
+                for n, rows in zip(wave, pool.map(self.build, wave)):
+                    out[n] = rows
+        return {n: out[n] for n in names}
