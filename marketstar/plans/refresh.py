@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketstar.plans import quality as Q
-from marketstar.sources.reader import conform, table_path
+from marketstar.sources.reader import conform, read_csv_typed, table_path
 from marketstar.sources.schemas import (DATA_QUALITY_RESULTS, ETL_RUN_LOG, FILE_LOAD_LOG,
                                         SOURCE_TABLES)
 from marketstar.storage import new_version, path_exists
@@ -94,34 +94,66 @@ def check_sources(wh) -> None:
             raise ValueError(f"source table {name} lacks columns {missing}")
 
 
-def load_raw_layer(wh) -> dict[str, int]:
+# Tables whose CSV files carry free text with quoted line breaks (read unsplit).
+FREE_TEXT_TABLES = ("order_reviews",)
+
+
+def csv_manifest(tables=SOURCE_TABLES) -> dict[str, str]:
+    """The default manifest: `<table>.csv` for every source table."""
+    return {f"{t}.csv": t for t in tables}
+
+
+def check_csv_files(wh, manifest: dict[str, str]) -> None:
+    for file_name, table in manifest.items():
+        if table not in SOURCE_TABLES:
+            raise ValueError(f"manifest names unknown table {table}")
+        path = f"{wh.source_dir.rstrip('/')}/{file_name}"
+        if not path_exists(wh.spark, path):
+            raise FileNotFoundError(f"source file {file_name} for {table} not found at {path}")
+    missing = set(SOURCE_TABLES) - set(manifest.values())
+    if missing:
+        raise ValueError(f"manifest lacks tables {sorted(missing)}")
+
+
+def load_raw_layer(wh, manifest: dict[str, str] | None = None) -> dict[str, int]:
     """Copy the nine sources into a new raw layer version and commit it; return row counts.
 
-    Values are cast to the declared types under ANSI rules, so a value that does not fit
-    fails the load before the layer is committed.
+    Sources are `<table>.parquet` in the source folder, or CSV files named by `manifest`
+    (file name -> table). Every source is checked before anything is written. Values
+    are cast to the declared types under ANSI rules, so a value that does not fit fails
+    the load before the layer is committed.
     """
-    check_sources(wh)
+    if manifest is None:
+        check_sources(wh)
+        readers = {name: (lambda name=name, schema=schema: conform(
+            wh.spark.read.parquet(table_path(wh.source_dir, name)), schema))
+            for name, schema in SOURCE_TABLES.items()}
+    else:
+        check_csv_files(wh, manifest)
+        readers = {table: (lambda f=f, table=table: read_csv_typed(
+            wh.spark, f"{wh.source_dir.rstrip('/')}/{f}", SOURCE_TABLES[table],
+            free_text=table in FREE_TEXT_TABLES))
+            for f, table in manifest.items()}
     version = new_version()
 
     def copy(item):
-        name, schema = item
-        df = conform(wh.spark.read.parquet(table_path(wh.source_dir, name)), schema)
-        return name, wh.write_version(df, "raw", name, version)
+        name, read = item
+        return name, wh.write_version(read(), "raw", name, version)
 
-    with ThreadPoolExecutor(max_workers=len(SOURCE_TABLES)) as pool:
-        counts = dict(pool.map(copy, SOURCE_TABLES.items()))
+    with ThreadPoolExecutor(max_workers=len(readers)) as pool:
+        counts = dict(pool.map(copy, readers.items()))
     wh.commit_layer("raw", {n: version for n in SOURCE_TABLES}, counts)
     return counts
 
 
-def raw_load(wh, run_id: int | None = None) -> DataFrame:
+def raw_load(wh, run_id: int | None = None, manifest: dict[str, str] | None = None) -> DataFrame:
     """Load the raw layer under an audited run; the file log rows of the run."""
     log = RunLog(wh)
     own_run = run_id is None
     if own_run:
         run_id, started = log.start(RAW_PIPELINE)
     try:
-        counts = load_raw_layer(wh)
+        counts = load_raw_layer(wh, manifest)
     except Exception as e:
         if own_run:
             log.finish(run_id, RAW_PIPELINE, started, False, error=f"{type(e).__name__}: {e}"[:4000])

@@ -47,5 +47,7 @@ def read_csv_typed(spark: SparkSession, path: str, schema: StructType,
             .option("nullValue", "\u0000")
             .option("emptyValue", "")
             .option("multiLine", free_text)
+            .option("ignoreLeadingWhiteSpace", False)
+            .option("ignoreTrailingWhiteSpace", False)
             .option("enforceSchema", True)
             .csv(path))
