@@ -88,8 +88,8 @@ def trim_spaces(c: ColumnOrName) -> Column:
 def title_case(c: ColumnOrName) -> Column:
     """Lower-case, then upper-case each letter at the start or after a non-alphanumeric.
 
-    A combining accent is not a letter, so the letter after it starts a word, as in
-    PostgreSQL's initcap; Spark's initcap only breaks on white space.
+    A combining accent is not a letter, so the letter after it starts a word; Spark's
+    initcap would only start words after white space.
     """
     pieces = F.regexp_extract_all(F.lower(col_(c)), F.lit(_WORD_PIECES), 0)
     capitalised = F.transform(

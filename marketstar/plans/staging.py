@@ -36,13 +36,13 @@ def stg_sellers(merchants: DataFrame) -> DataFrame:
 def clean_products(products: DataFrame, category_names: DataFrame, *keep: str) -> DataFrame:
     """Product rows translated and banded; `keep` names extra columns to carry along.
 
-    The category lookup is a fixed, small table, so it is broadcast; the match uses the
-    raw, untrimmed name, so a padded name misses its translation.
+    The match uses the raw, untrimmed name, so a padded name misses its translation. No
+    broadcast hint: the planner broadcasts the lookup when its measured size is small.
     """
     lookup = category_names.select(
         F.col("product_category_name").alias("_lookup_name"),
         F.col("product_category_name_english").alias("_lookup_english"))
-    p = products.join(F.broadcast(lookup), F.col("product_category_name") == F.col("_lookup_name"), "left")
+    p = products.join(lookup, F.col("product_category_name") == F.col("_lookup_name"), "left")
     name = X.blank_to("product_category_name", "unknown")
     length, height, width = "product_length_cm", "product_height_cm", "product_width_cm"
     return p.select(
