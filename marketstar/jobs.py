@@ -465,3 +465,11 @@ def approx_sales_performance(spark: SparkSession, source_dir: str) -> DataFrame:
     return M.approx_sales_performance(wh.table("fact_order_item"), wh.table("dim_date"),
                                       wh.table("dim_customer"), wh.table("dim_product"),
                                       date_rows=wh.rows("dim_date"))
+
+
+def seller_sales_as_of_sale(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Monthly valid-item revenue per seller region and segment as classified at sale time."""
+    wh = _wh(spark, source_dir)
+    rows = H.items_with_seller_as_of_sale(wh.table("stg_order_items"), wh.table("stg_orders"),
+                                          H.built_history(wh, "seller", replay=True))
+    return H.seller_sales_as_of_sale(rows)

@@ -90,3 +90,36 @@ def test_as_of_lookup_matches_interval_rule(spark, wh):
             want = {v.product_sk for v in vs
                     if (v.valid_from <= d < v.valid_to) or (v.valid_from == first and d < first)}
         assert r.product_sk in want, (r, want)
+
+
+def test_seller_sales_as_of_sale_matches_brute_force(spark, wh):
+    from decimal import Decimal
+
+    from marketstar import jobs
+    hist = [r for r in History(wh, "seller").replay().collect()]
+    versions = {}
+    for v in hist:
+        versions.setdefault(v.seller_id, []).append(v)
+    orders = {}
+    for o in wh.table("stg_orders").select("order_id", "order_purchase_date").collect():
+        orders.setdefault(o.order_id, []).append(o.order_purchase_date)
+    want = {}
+    for it in wh.table("stg_order_items").collect():
+        if it.price is None or it.freight_value is None or it.price < 0 or it.freight_value < 0:
+            continue
+        for d in orders.get(it.order_id, [None]):
+            vs = versions.get(it.seller_id, [])
+            first = min((v.valid_from for v in vs), default=None)
+            match = [v for v in vs if (v.is_current if d is None else
+                                       (v.valid_from <= d < v.valid_to or (v.valid_from == first and d < first)))]
+            for v in match or [None]:
+                key = (d.year if d else None, d.month if d else None,
+                       v.seller_region if v else None, v.seller_performance_segment if v else None)
+                agg = want.setdefault(key, [set(), 0, Decimal(0)])
+                agg[0].add(it.order_id)
+                agg[1] += 1
+                agg[2] += it.price
+    got = {(r.year, r.month, r.seller_region, r.seller_performance_segment):
+           (r.order_count, r.order_item_count, r.total_revenue)
+           for r in jobs.seller_sales_as_of_sale(spark, wh.source_dir).collect()}
+    assert got == {k: (len(v[0]), v[1], v[2]) for k, v in want.items()}
