@@ -22,7 +22,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketstar.functions.expressions import record_hash
@@ -31,52 +31,59 @@ from marketstar.operators.keys import with_dense_key
 OPEN_END = dt.date(9999, 12, 31)
 
 
-def split_snapshot(snapshot: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
-    """(accepted, rejected): exact repeats collapse; keys with differing rows are rejected."""
-    snap = snapshot.distinct()
-    counts = snap.groupBy(key).agg(F.count(F.lit(1)).alias("_rows"))
-    ok = counts.where("_rows = 1").select(key)
-    bad = counts.where("_rows > 1").select(key)
-    return snap.join(ok, key, "left_semi"), snap.join(bad, key, "left_semi")
-
-
 def scd2_apply(dim: DataFrame, snapshot: DataFrame, key: str, sk: str, tracked: Sequence[str],
-               untracked: Sequence[str], change_date: dt.date) -> tuple[DataFrame, DataFrame]:
+               untracked: Sequence[str], change_date: dt.date,
+               carry_current: dict[str, str] | None = None) -> tuple[DataFrame, DataFrame]:
     """Apply one dated snapshot; returns (new dimension, rejected snapshot rows).
 
-    `snapshot` holds the key, the tracked and the untracked attributes, already cleaned
-    like the dimension's source. New surrogate keys continue above the highest one.
+    `snapshot` holds the key and the attributes, already cleaned like the dimension's
+    source. Tracked attributes named in `carry_current` are not in the snapshot: they
+    keep the key's current value, or the given default for a new key. New surrogate keys
+    continue above the highest existing one.
+
+    Dimension rows and distinct snapshot rows are unioned and every decision is taken
+    by one window partitioned by the natural key, so the whole apply shuffles once and
+    a key's rows (its few versions and snapshot rows) meet in one task.
     """
     d = F.lit(change_date)
+    carry_current = carry_current or {}
     attrs = [key, *tracked, *untracked]
-    accepted, rejected = split_snapshot(snapshot.select(*attrs), key)
-    # A key whose current version began after d through an earlier change is back-dated:
-    # the snapshot is older than what the dimension already knows, so it is rejected.
-    known = dim.groupBy(key).agg(
-        F.max(F.when(F.col("is_current"), F.col("valid_from"))).alias("_cur_from"),
-        F.count_if(~F.col("is_current")).alias("_closed"))
-    stale = known.where((F.col("_cur_from") > d) & (F.col("_closed") > 0)).select(key)
-    rejected = rejected.unionByName(accepted.join(stale, key, "left_semi"))
-    accepted = accepted.join(stale, key, "left_anti")
-    snap = accepted.withColumn("_s_hash", record_hash(*tracked))
-
-    current = dim.where("is_current").select(key, F.col("record_hash").alias("_c_hash"),
-                                             F.col("valid_from").alias("_c_from"))
-    status = (snap.select(key, "_s_hash").join(current, key, "left")
-              .groupBy(key, "_s_hash")
-              .agg(F.max(F.coalesce(F.col("_c_hash") == F.col("_s_hash"), F.lit(False))).alias("_has_equal"),
-                   F.max("_c_from").alias("_cur_from")))
-
-    s_vals = snap.select(key, *[F.col(c).alias(f"_s_{c}") for c in untracked], "_s_hash")
-    joined = (dim.join(status.drop("_s_hash"), key, "left").join(s_vals, key, "left"))
-    in_snap = F.col("_has_equal").isNotNull()
-    changed_current = in_snap & F.col("is_current") & (F.col("record_hash") != F.col("_s_hash"))
+    from_snapshot = [c for c in attrs if c not in carry_current]
+    snap = snapshot.select(*from_snapshot).distinct().withColumn("_is_snap", F.lit(True))
+    u = dim.withColumn("_is_snap", F.lit(False)).unionByName(snap, allowMissingColumns=True)
+
+    w = Window.partitionBy(key)
+    is_snap = F.col("_is_snap")
+    current_row = ~is_snap & F.coalesce(F.col("is_current"), F.lit(False))
+    for c, default in carry_current.items():
+        kept_value = F.coalesce(F.max(F.when(current_row, F.col(c))).over(w), F.lit(default))
+        u = u.withColumn(c, F.when(is_snap, kept_value).otherwise(F.col(c)))
+    u = u.withColumn("_s_hash", F.when(is_snap, record_hash(*tracked)))
+    u = u.withColumns({
+        "_n_snap": F.count_if(is_snap).over(w),
+        "_snap_hash": F.max("_s_hash").over(w),
+        "_cur_from": F.max(F.when(current_row, F.col("valid_from"))).over(w),
+        "_closed": F.count_if(~is_snap & ~F.coalesce(F.col("is_current"), F.lit(True))).over(w),
+        **{f"_s_{c}": F.max(F.when(is_snap, F.col(c))).over(w) for c in untracked},
+    })
+    u = u.withColumn("_has_equal", F.coalesce(
+        F.max(F.when(current_row, F.col("record_hash") == F.col("_snap_hash"))).over(w), F.lit(False)))
+    # A key with differing snapshot rows is rejected; so is a key whose current version
+    # began after d through an earlier change (the snapshot is older than what is known).
+    stale = F.coalesce((F.col("_cur_from") > d) & (F.col("_closed") > 0), F.lit(False))
+    applies = (F.col("_n_snap") == 1) & ~stale
+    u = u.withColumn("_applies", applies).checkpoint(eager=True)
+
+    rejected = u.where(is_snap & ~F.col("_applies")).select(*attrs)
+
+    changed_current = (F.col("_applies") & F.col("is_current")
+                       & (F.col("record_hash") != F.col("_snap_hash")))
     same_day = changed_current & (F.col("valid_from") >= d)
     # Type 1 corrections reach every version, except that a version this same date
     # already created is only corrected itself, so reapplying a snapshot changes nothing.
-    overwrite = in_snap & F.col("_has_equal") & (
+    overwrite = F.col("_applies") & F.col("_has_equal") & (
         F.coalesce(F.col("_cur_from") < d, F.lit(True)) | (F.col("valid_from") >= d))
-    kept = joined.where(~F.coalesce(same_day, F.lit(False))).select(
+    kept = u.where(~is_snap & ~F.coalesce(same_day, F.lit(False))).select(
         sk, key, *tracked,
         *[F.when(overwrite, F.col(f"_s_{c}")).otherwise(F.col(c)).alias(c) for c in untracked],
         "valid_from",
@@ -84,8 +91,7 @@ def scd2_apply(dim: DataFrame, snapshot: DataFrame, key: str, sk: str, tracked:
         F.when(changed_current, F.lit(False)).otherwise(F.col("is_current")).alias("is_current"),
         "record_hash",
     )
-
-    fresh = (snap.join(status.where(~F.col("_has_equal")).select(key), key, "left_semi")
+    fresh = (u.where(is_snap & F.col("_applies") & ~F.col("_has_equal"))
              .select(key, *tracked, *untracked,
                      d.alias("valid_from"), F.lit(OPEN_END).alias("valid_to"),
                      F.lit(True).alias("is_current"), F.col("_s_hash").alias("record_hash")))

@@ -39,18 +39,17 @@ def product_snapshot(wh, date: dt.date) -> DataFrame:
     return cleaned.where(F.col("snapshot_date") == F.lit(date)).drop("snapshot_date")
 
 
-def seller_snapshot(wh, date: dt.date, dim: DataFrame) -> DataFrame:
-    """merchant_updates rows of one date, cleaned like stg_sellers, with the kept segment."""
+def seller_snapshot(wh, date: dt.date) -> DataFrame:
+    """merchant_updates rows of one date, cleaned like stg_sellers.
+
+    The segment is not part of a snapshot: the apply keeps the seller's current segment
+    (new sellers get 'No Sales').
+    """
     upd = wh.raw("merchant_updates").where(F.col("snapshot_date") == F.lit(date))
     state = X.clean_state("seller_state")
-    cleaned = upd.select("seller_id", "seller_zip_code_prefix",
-                         X.clean_city("seller_city").alias("seller_city"),
-                         state.alias("seller_state"), X.state_to_region(state).alias("seller_region"))
-    segment = (dim.where("is_current").groupBy("seller_id")
-               .agg(F.max("seller_performance_segment").alias("_segment")))
-    return (cleaned.join(segment, "seller_id", "left")
-            .withColumn("seller_performance_segment", F.coalesce("_segment", F.lit("No Sales")))
-            .drop("_segment"))
+    return upd.select("seller_id", "seller_zip_code_prefix",
+                      X.clean_city("seller_city").alias("seller_city"),
+                      state.alias("seller_state"), X.state_to_region(state).alias("seller_region"))
 
 
 def snapshot_dates(wh, table: str) -> list[dt.date]:
@@ -83,9 +82,10 @@ class History:
             new, rejected = scd2_apply(state, snap, "product_id", "product_sk", PRODUCT_TRACKED,
                                        PRODUCT_UNTRACKED, date)
         else:
-            snap = seller_snapshot(self.wh, date, state)
+            snap = seller_snapshot(self.wh, date)
             new, rejected = scd2_apply(state, snap, "seller_id", "seller_sk", SELLER_TRACKED,
-                                       SELLER_UNTRACKED, date)
+                                       SELLER_UNTRACKED, date,
+                                       carry_current={"seller_performance_segment": "No Sales"})
         store = self.wh.store
         store.write(rejected.withColumn("snapshot_date", F.lit(date)), "history",
                     f"{self.name}_rejects_{date.isoformat()}")
