@@ -31,7 +31,7 @@ def T(s: str) -> dt.datetime:
     return dt.datetime.fromisoformat(s)
 
 
-# A complete small order book with one instance of most traps: a customer sent twice
+# A small order book made up for the tests, with one instance of most traps: a customer sent twice
 # with differently padded state, an untranslated product, a late and an on-time order,
 # a cancelled undelivered order, an invalid negative price, a review id shared by two
 # orders and an order with two reviews.
