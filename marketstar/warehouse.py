@@ -125,6 +125,9 @@ SPECS: dict[str, TableSpec] = {
         w.table("dim_seller"), w.table("seller_sales"), w.table("seller_delivery_review"))),
 }
 
+ROOT_CONF = "spark.marketstar.warehouse.root"
+REUSE_CONF = "spark.marketstar.warehouse.reuse"
+
 STAGING = S.STAGING_TABLES
 DIMENSIONS = ("dim_date", "dim_customer", "dim_product", "dim_seller", "dim_order_status",
               "dim_payment_type")
@@ -148,14 +151,24 @@ class Warehouse:
         self._rows: dict[str, int] = {}
         self._raw_versions: dict[str, int] | None = None
         self.last_run_id: int | None = None
+        self.reuse_committed = False
 
     @classmethod
     def for_source(cls, spark: SparkSession, source_dir: str) -> "Warehouse":
-        """The warehouse of this session over `source_dir`, created on first use."""
+        """The warehouse of this session over `source_dir`, created on first use.
+
+        `spark.marketstar.warehouse.root` names a persistent store (otherwise a new
+        folder under the shared checkpoint folder is used); with
+        `spark.marketstar.warehouse.reuse=true` tables already committed there are read
+        instead of rebuilt.
+        """
         key = (id(spark), source_dir.rstrip("/"))
         wh = cls._by_source.get(key)
         if wh is None or wh.spark is not spark:
-            wh = cls(spark, source_dir)
+            root = spark.conf.get(ROOT_CONF, None)
+            store = TableStore(spark, root) if root else None
+            wh = cls(spark, source_dir, store)
+            wh.reuse_committed = (spark.conf.get(REUSE_CONF, "false") or "").lower() == "true"
             cls._by_source[key] = wh
         return wh
 
@@ -191,7 +204,7 @@ class Warehouse:
 
     def table(self, name: str) -> DataFrame:
         """The stored table, built on first use; created_at is not part of the result."""
-        if name not in self._built:
+        if name not in self._built and not self._adopt_committed(name):
             self.build(name)
         df = self.store.read(self.layer_of(name), name, self._built[name])
         return df.drop("created_at") if SPECS[name].stamped else df
@@ -219,9 +232,27 @@ class Warehouse:
             self._rows[name] = rows
         return rows
 
+    def _adopt_committed(self, name: str) -> bool:
+        """Use the committed version of `name` from an earlier run, when reuse is enabled."""
+        if not self.reuse_committed:
+            return False
+        layer = self.layer_of(name)
+        if not self.store.exists(layer, "_manifest"):
+            return False
+        for r in self.store.read(layer, "_manifest").collect():
+            if r.table_name == name:
+                self._built[name] = r.version
+                if r.row_count is not None:
+                    self._rows[name] = r.row_count
+                return True
+        return False
+
     def rows(self, name: str) -> int:
         if name not in self._rows:
-            self.build(name)
+            if name not in self._built:
+                self.table(name)
+            if name not in self._rows:
+                self.build(name)
         return self._rows[name]
 
     def rebuild(self, names, parallel: int = 8) -> dict[str, int]:

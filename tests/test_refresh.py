@@ -49,3 +49,19 @@ def test_staging_refresh_counts_match_queries(spark, data_root):
         assert wh.table(name).count() == n
     again = {r.table_name: r.row_count for r in RF.staging_refresh(wh).collect()}
     assert again == counts
+
+
+def test_persistent_root_reuses_committed_layers(spark, data_root):
+    import tempfile as _tf
+
+    from marketstar.storage import TableStore
+    root = _tf.mkdtemp(prefix="wh-root-")
+    src = os.path.join(data_root, "sf0.001")
+    first = Warehouse(spark, src, TableStore(spark, root))
+    RF.full_refresh(first)
+    version = first.version_of("sales_performance")
+    second = Warehouse(spark, src, TableStore(spark, root))
+    second.reuse_committed = True
+    assert second.table("sales_performance").count() == first.rows("sales_performance")
+    assert second.version_of("sales_performance") == version
+    assert second.rows("fact_order_item") == first.rows("fact_order_item")
