@@ -9,7 +9,6 @@ jobs over one folder computes each layer once.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from marketstar.plans import history as H
 from marketstar.plans import kpis as K
