@@ -1,6 +1,7 @@
 """Facts: order items, payments, reviews and deliveries, keyed to the dimensions.
 
-Every lookup is a left join, so a failed lookup keeps the row with a NULL key, and a
+Order-level keys (customer, status, dates) and delivery measures are resolved once in
+`order_context` and joined to each fact by order_id. Every lookup is a left join, so a failed lookup keeps the row with a NULL key, and a
 key matching several dimension rows multiplies the row, as in the source model. Date
 keys are computed from the dates (yyyymmdd) and need no calendar join. Small lookups
 (status, payment type) are broadcast behind a row-count check; customer, product and
@@ -25,28 +26,44 @@ FACT_ORDER_ITEM_COLUMNS = (
     "delivery_performance_status", "has_invalid_price", "has_invalid_freight")
 
 
-def _orders_for_facts(stg_orders: DataFrame, *cols: str) -> DataFrame:
-    return stg_orders.select(F.col("order_id").alias("_o_order_id"), *cols)
+def order_context(stg_orders: DataFrame, dim_customer: DataFrame, dim_order_status: DataFrame,
+                  status_rows: int | None = None) -> DataFrame:
+    """Order-level keys and measures, resolved once for all facts.
 
-
-def fact_order_item(stg_order_items: DataFrame, stg_orders: DataFrame, dim_customer: DataFrame,
-                    dim_product: DataFrame, dim_seller: DataFrame, dim_order_status: DataFrame,
-                    status_rows: int | None = None) -> DataFrame:
-    orders = _orders_for_facts(
-        stg_orders, "customer_id", "order_status", "order_purchase_date", "order_approved_date",
-        "order_delivered_customer_date_only", "order_estimated_delivery_date_only",
-        "delivery_days", "delay_days", "is_late_delivery", "delivery_performance_status")
-    f = stg_order_items.join(orders, F.col("order_id") == F.col("_o_order_id"), "left").drop("_o_order_id")
-    f = lookup(f, dim_customer, ["customer_id"], ["customer_id"], ["customer_sk"])
-    f = lookup(f, dim_product.where("is_current"), ["product_id"], ["product_id"], ["product_sk"])
-    f = lookup(f, dim_seller.where("is_current"), ["seller_id"], ["seller_id"], ["seller_sk"])
-    f = lookup(f, dim_order_status, ["order_status"], ["order_status"], ["order_status_sk"], status_rows)
-    f = f.select(
-        "order_id", "order_item_id",
+    One row per cleaned order row × matching customer row (the fan-out every fact
+    inherits), with customer and status keys, the five date keys and the delivery
+    measures. The customer join shuffles orders once here instead of shuffling each
+    fact's rows (order lines are the largest table) for it.
+    """
+    o = lookup(stg_orders, dim_customer, ["customer_id"], ["customer_id"], ["customer_sk"])
+    o = lookup(o, dim_order_status, ["order_status"], ["order_status"], ["order_status_sk"], status_rows)
+    return o.select(
+        "order_id", "customer_sk", "order_status_sk",
         X.date_key("order_purchase_date").alias("order_purchase_date_sk"),
         X.date_key("order_approved_date").alias("order_approved_date_sk"),
+        X.date_key("order_delivered_carrier_date_only").alias("order_delivered_carrier_date_sk"),
         X.date_key("order_delivered_customer_date_only").alias("order_delivered_customer_date_sk"),
         X.date_key("order_estimated_delivery_date_only").alias("order_estimated_delivery_date_sk"),
+        "delivery_days", "delay_days", "is_late_delivery", "delivery_performance_status")
+
+
+def _with_order(rows: DataFrame, context: DataFrame, *cols: str) -> DataFrame:
+    """Left join on order_id: an unmatched row keeps NULL order attributes."""
+    ctx = context.select(F.col("order_id").alias("_o_order_id"), *cols)
+    return rows.join(ctx, F.col("order_id") == F.col("_o_order_id"), "left").drop("_o_order_id")
+
+
+def fact_order_item(stg_order_items: DataFrame, context: DataFrame, dim_product: DataFrame,
+                    dim_seller: DataFrame) -> DataFrame:
+    f = _with_order(stg_order_items, context, "customer_sk", "order_status_sk",
+                    "order_purchase_date_sk", "order_approved_date_sk",
+                    "order_delivered_customer_date_sk", "order_estimated_delivery_date_sk",
+                    "delivery_days", "delay_days", "is_late_delivery", "delivery_performance_status")
+    f = lookup(f, dim_product.where("is_current"), ["product_id"], ["product_id"], ["product_sk"])
+    f = lookup(f, dim_seller.where("is_current"), ["seller_id"], ["seller_id"], ["seller_sk"])
+    f = f.select(
+        "order_id", "order_item_id", "order_purchase_date_sk", "order_approved_date_sk",
+        "order_delivered_customer_date_sk", "order_estimated_delivery_date_sk",
         X.date_key("shipping_limit_date").alias("shipping_limit_date_sk"),
         "customer_sk", "product_sk", "seller_sk", "order_status_sk",
         "price", "freight_value", "item_revenue", "item_total_value",
@@ -55,37 +72,25 @@ def fact_order_item(stg_order_items: DataFrame, stg_orders: DataFrame, dim_custo
     return with_unique_key(f, "order_item_sk")
 
 
-def fact_payment(stg_payments: DataFrame, stg_orders: DataFrame, dim_customer: DataFrame,
-                 dim_payment_type: DataFrame, dim_order_status: DataFrame,
-                 payment_type_rows: int | None = None, status_rows: int | None = None) -> DataFrame:
-    orders = _orders_for_facts(stg_orders, "customer_id", "order_status", "order_purchase_date")
-    f = stg_payments.join(orders, F.col("order_id") == F.col("_o_order_id"), "left").drop("_o_order_id")
-    f = lookup(f, dim_customer, ["customer_id"], ["customer_id"], ["customer_sk"])
+def fact_payment(stg_payments: DataFrame, context: DataFrame, dim_payment_type: DataFrame,
+                 payment_type_rows: int | None = None) -> DataFrame:
+    f = _with_order(stg_payments, context, "order_purchase_date_sk", "customer_sk", "order_status_sk")
     f = lookup(f, dim_payment_type, ["payment_type", "installment_band"],
                ["payment_type", "installment_band"], ["payment_type_sk"], payment_type_rows)
-    f = lookup(f, dim_order_status, ["order_status"], ["order_status"], ["order_status_sk"], status_rows)
-    f = f.select(
-        "order_id", "payment_sequential",
-        X.date_key("order_purchase_date").alias("order_purchase_date_sk"),
-        "customer_sk", "payment_type_sk", "order_status_sk",
-        "payment_installments", "payment_value")
+    f = f.select("order_id", "payment_sequential", "order_purchase_date_sk", "customer_sk",
+                 "payment_type_sk", "order_status_sk", "payment_installments", "payment_value")
     return with_unique_key(f, "payment_sk")
 
 
-def fact_review(stg_reviews: DataFrame, stg_orders: DataFrame, dim_customer: DataFrame,
-                dim_order_status: DataFrame, status_rows: int | None = None) -> DataFrame:
-    orders = _orders_for_facts(stg_orders, "customer_id", "order_status", "order_purchase_date")
+def fact_review(stg_reviews: DataFrame, context: DataFrame) -> DataFrame:
     r = stg_reviews.drop("review_comment_title", "review_comment_message")
-    f = r.join(orders, F.col("order_id") == F.col("_o_order_id"), "left").drop("_o_order_id")
-    f = lookup(f, dim_customer, ["customer_id"], ["customer_id"], ["customer_sk"])
-    f = lookup(f, dim_order_status, ["order_status"], ["order_status"], ["order_status_sk"], status_rows)
+    f = _with_order(r, context, "order_purchase_date_sk", "customer_sk", "order_status_sk")
     f = f.select(
         "review_id", "order_id",
         X.date_key("review_creation_date_only").alias("review_creation_date_sk"),
         X.date_key("review_answer_date_only").alias("review_answer_date_sk"),
-        X.date_key("order_purchase_date").alias("order_purchase_date_sk"),
-        "customer_sk", "order_status_sk", "review_score", "review_sentiment",
-        "has_review_comment", "review_response_days")
+        "order_purchase_date_sk", "customer_sk", "order_status_sk", "review_score",
+        "review_sentiment", "has_review_comment", "review_response_days")
     return with_unique_key(f, "review_sk")
 
 
@@ -99,22 +104,16 @@ def order_item_summary(stg_order_items: DataFrame) -> DataFrame:
     )
 
 
-def fact_delivery(stg_orders: DataFrame, summary: DataFrame, dim_customer: DataFrame,
-                  dim_order_status: DataFrame, status_rows: int | None = None) -> DataFrame:
-    f = lookup(stg_orders, dim_customer, ["customer_id"], ["customer_id"], ["customer_sk"])
-    f = lookup(f, dim_order_status, ["order_status"], ["order_status"], ["order_status_sk"], status_rows)
-    f = lookup(f, summary, ["order_id"], ["order_id"],
+def fact_delivery(context: DataFrame, summary: DataFrame) -> DataFrame:
+    """Every cleaned order (× customer rows) with its item summary; no items gives zeros."""
+    f = lookup(context, summary, ["order_id"], ["order_id"],
                ["item_count", "seller_count", "total_order_value", "total_freight_value"])
     zero = F.lit(0)
     f = f.select(
-        "order_id",
-        X.date_key("order_purchase_date").alias("order_purchase_date_sk"),
-        X.date_key("order_approved_date").alias("order_approved_date_sk"),
-        X.date_key("order_delivered_carrier_date_only").alias("order_delivered_carrier_date_sk"),
-        X.date_key("order_delivered_customer_date_only").alias("order_delivered_customer_date_sk"),
-        X.date_key("order_estimated_delivery_date_only").alias("order_estimated_delivery_date_sk"),
-        "customer_sk", "order_status_sk", "delivery_days", "delay_days", "is_late_delivery",
-        "delivery_performance_status",
+        "order_id", "order_purchase_date_sk", "order_approved_date_sk",
+        "order_delivered_carrier_date_sk", "order_delivered_customer_date_sk",
+        "order_estimated_delivery_date_sk", "customer_sk", "order_status_sk", "delivery_days",
+        "delay_days", "is_late_delivery", "delivery_performance_status",
         F.coalesce("item_count", zero).cast("long").alias("item_count"),
         F.coalesce("seller_count", zero).cast("long").alias("seller_count"),
         F.coalesce("total_order_value", zero).cast(DecimalType(28, 2)).alias("total_order_value"),

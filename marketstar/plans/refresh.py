@@ -21,6 +21,8 @@ from marketstar.sources.schemas import (DATA_QUALITY_RESULTS, ETL_RUN_LOG, FILE_
 from marketstar.storage import new_version, path_exists
 
 RAW_PIPELINE = "load_raw_csv"
+# Intermediate warehouse tables rebuilt with the dimensions and facts.
+WAREHOUSE_SUPPORT = ("seller_performance", "order_item_summary", "order_context")
 FULL_PIPELINE = "full_refresh"
 
 
@@ -189,8 +191,7 @@ def staging_refresh(wh) -> DataFrame:
 
 def warehouse_refresh(wh, run_id: int | None = None) -> DataFrame:
     from marketstar.warehouse import WAREHOUSE
-    support = ("seller_performance", "order_item_summary")
-    refresh_layer(wh, "warehouse", support + WAREHOUSE)
+    refresh_layer(wh, "warehouse", WAREHOUSE_SUPPORT + WAREHOUSE)
     report = Q.natural_key_duplicates(wh).checkpoint(eager=True)
     results = report.select(
         "table_name", F.lit("duplicate_natural_key").alias("check_name"),
@@ -225,7 +226,7 @@ def full_refresh(wh) -> DataFrame:
         raw_counts = load_raw_layer(wh)
         log.log_files(run_id, raw_counts)
         stg = refresh_layer(wh, "staging", STAGING)
-        whc = refresh_layer(wh, "warehouse", ("seller_performance", "order_item_summary") + WAREHOUSE)
+        whc = refresh_layer(wh, "warehouse", WAREHOUSE_SUPPORT + WAREHOUSE)
         mart = refresh_layer(wh, "mart", ("seller_sales", "seller_delivery_review") + MARTS)
         quality_check_run(wh, run_id)
     except Exception as e:

@@ -46,11 +46,11 @@ DEPENDS: dict[str, tuple[str, ...]] = {
     "dim_order_status": ("stg_orders",),
     "dim_payment_type": ("stg_payments",),
     "order_item_summary": ("stg_order_items",),
-    "fact_order_item": ("stg_order_items", "stg_orders", "dim_customer", "dim_product", "dim_seller",
-                        "dim_order_status"),
-    "fact_payment": ("stg_payments", "stg_orders", "dim_customer", "dim_payment_type", "dim_order_status"),
-    "fact_review": ("stg_reviews", "stg_orders", "dim_customer", "dim_order_status"),
-    "fact_delivery": ("stg_orders", "order_item_summary", "dim_customer", "dim_order_status"),
+    "order_context": ("stg_orders", "dim_customer", "dim_order_status"),
+    "fact_order_item": ("stg_order_items", "order_context", "dim_product", "dim_seller"),
+    "fact_payment": ("stg_payments", "order_context", "dim_payment_type"),
+    "fact_review": ("stg_reviews", "order_context"),
+    "fact_delivery": ("order_context", "order_item_summary"),
     "sales_performance": ("fact_order_item", "dim_date", "dim_customer", "dim_product"),
     "delivery_performance": ("fact_delivery", "dim_date", "dim_customer"),
     "customer_satisfaction": ("fact_review", "fact_delivery", "dim_date", "dim_customer"),
@@ -95,20 +95,19 @@ SPECS: dict[str, TableSpec] = {
     "dim_payment_type": TableSpec("warehouse", lambda w: D.dim_payment_type(w.table("stg_payments"))),
     "order_item_summary": TableSpec("warehouse", lambda w: FA.order_item_summary(
         w.table("stg_order_items"))),
+    "order_context": TableSpec("warehouse", lambda w: FA.order_context(
+        w.table("stg_orders"), w.table("dim_customer"), w.table("dim_order_status"),
+        status_rows=w.rows("dim_order_status"))),
     "fact_order_item": TableSpec("warehouse", lambda w: FA.fact_order_item(
-        w.table("stg_order_items"), w.table("stg_orders"), w.table("dim_customer"),
-        w.table("dim_product"), w.table("dim_seller"), w.table("dim_order_status"),
-        status_rows=w.rows("dim_order_status")), True),
+        w.table("stg_order_items"), w.table("order_context"), w.table("dim_product"),
+        w.table("dim_seller")), True),
     "fact_payment": TableSpec("warehouse", lambda w: FA.fact_payment(
-        w.table("stg_payments"), w.table("stg_orders"), w.table("dim_customer"),
-        w.table("dim_payment_type"), w.table("dim_order_status"),
-        payment_type_rows=w.rows("dim_payment_type"), status_rows=w.rows("dim_order_status")), True),
+        w.table("stg_payments"), w.table("order_context"), w.table("dim_payment_type"),
+        payment_type_rows=w.rows("dim_payment_type")), True),
     "fact_review": TableSpec("warehouse", lambda w: FA.fact_review(
-        w.table("stg_reviews"), w.table("stg_orders"), w.table("dim_customer"),
-        w.table("dim_order_status"), status_rows=w.rows("dim_order_status")), True),
+        w.table("stg_reviews"), w.table("order_context")), True),
     "fact_delivery": TableSpec("warehouse", lambda w: FA.fact_delivery(
-        w.table("stg_orders"), w.table("order_item_summary"), w.table("dim_customer"),
-        w.table("dim_order_status"), status_rows=w.rows("dim_order_status")), True),
+        w.table("order_context"), w.table("order_item_summary")), True),
     "sales_performance": TableSpec("mart", lambda w: M.mart_sales_performance(
         w.table("fact_order_item"), w.table("dim_date"), w.table("dim_customer"),
         w.table("dim_product"), date_rows=w.rows("dim_date"))),
