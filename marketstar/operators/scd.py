@@ -100,6 +100,19 @@ def scd2_apply(dim: DataFrame, snapshot: DataFrame, key: str, sk: str, tracked:
     return kept.unionByName(fresh.select(*kept.columns)), rejected
 
 
+def scd1_overwrite(dim: DataFrame, snapshot: DataFrame, key: str, attrs: Sequence[str]) -> DataFrame:
+    """Correct `attrs` in place on every version of the keys in `snapshot` (type 1).
+
+    Keys, validity and hashes are unchanged; keys absent from the snapshot keep their
+    values. `snapshot` must hold one row per key (see `scd2_apply` for rejection).
+    """
+    s = snapshot.select(F.col(key).alias("_s_key"), *[F.col(c).alias(f"_s_{c}") for c in attrs])
+    j = dim.join(s, F.col(key) == F.col("_s_key"), "left")
+    matched = F.col("_s_key").isNotNull()
+    return j.select(*[F.when(matched, F.col(f"_s_{c}")).otherwise(F.col(c)).alias(c) if c in attrs
+                      else F.col(c) for c in dim.columns])
+
+
 def as_of_lookup(facts: DataFrame, fact_key: str, fact_date: str, dim: DataFrame, dim_key: str,
                  take: Sequence[str]) -> DataFrame:
     """Attach the dimension version valid on each fact's date.

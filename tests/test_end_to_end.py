@@ -100,3 +100,19 @@ def test_quality_checks_on_clean_keys(spark, src):
     assert len(missing) == 8 and set(missing.values()) == {0}
     wh = Warehouse.for_source(spark, src)
     assert wh.rows("fact_order_item") == 4
+
+
+def test_kpi_filter_context(spark, src):
+    from pyspark.sql import functions as F
+
+    from marketstar.plans import kpis as K
+    wh = Warehouse.for_source(spark, src)
+    mart = wh.table("delivery_performance")
+    by_status = {r.delivery_performance_status: r for r in K.kpi_delivery(
+        mart, by=["delivery_performance_status"]).collect()}
+    assert by_status["delivered_late"].late_delivery_rate == 1.0
+    assert by_status["not_delivered"].delivery_orders == 1
+    southeast = K.kpi_delivery(mart, where=F.col("customer_region") == "Southeast").first()
+    assert (southeast.delivery_orders, southeast.late_orders) == (2, 1)
+    sales = K.kpi_sales(wh.table("sales_performance"), by=["product_category_name_english"]).collect()
+    assert {r.product_category_name_english: r.total_orders for r in sales} == {"health": 2, "unknown": 1}

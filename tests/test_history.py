@@ -123,3 +123,14 @@ def test_seller_sales_as_of_sale_matches_brute_force(spark, wh):
            (r.order_count, r.order_item_count, r.total_revenue)
            for r in jobs.seller_sales_as_of_sale(spark, wh.source_dir).collect()}
     assert got == {k: (len(v[0]), v[1], v[2]) for k, v in want.items()}
+
+
+def test_scd1_overwrite_corrects_all_versions_in_place(spark):
+    from marketstar.operators.scd import scd1_overwrite
+    dim = spark.createDataFrame(
+        [(1, "s1", "old city", False), (2, "s1", "old city", True), (3, "s2", "keep", True)],
+        "seller_sk long, seller_id string, seller_city string, is_current boolean")
+    snap = spark.createDataFrame([("s1", "new city"), ("s9", "ignored")], "seller_id string, seller_city string")
+    got = {r.seller_sk: tuple(r) for r in scd1_overwrite(dim, snap, "seller_id", ["seller_city"]).collect()}
+    assert got == {1: (1, "s1", "new city", False), 2: (2, "s1", "new city", True),
+                   3: (3, "s2", "keep", True)}
