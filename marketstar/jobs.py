@@ -472,3 +472,10 @@ def seller_sales_as_of_sale(spark: SparkSession, source_dir: str) -> DataFrame:
     rows = H.items_with_seller_as_of_sale(wh.table("stg_order_items"), wh.table("stg_orders"),
                                           H.built_history(wh, "seller", replay=True))
     return H.seller_sales_as_of_sale(rows)
+
+
+def payment_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per order: payments total against item and freight total, with a status."""
+    wh = _wh(spark, source_dir)
+    return Q.payment_reconciliation(wh.table("stg_orders"), wh.table("stg_order_items"),
+                                    wh.table("stg_payments"))

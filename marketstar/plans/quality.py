@@ -256,3 +256,32 @@ def natural_key_duplicates(wh) -> DataFrame:
             F.lit(t).alias("table_name"), F.lit(wh.rows(t)).cast("long").alias("row_count"),
             F.col("violation_count").cast("long").alias("duplicate_key_count")))
     return _union(parts)
+
+
+def payment_reconciliation(stg_orders: DataFrame, stg_order_items: DataFrame, stg_payments: DataFrame,
+                           tolerance: str = "0.01") -> DataFrame:
+    """Per order: what was paid against what the items and freight cost.
+
+    One row per distinct order_id of the cleaned orders. Payments and items are each
+    aggregated per order first (map-side combined), so the join is one row per order on
+    each side. Status: no_items, no_payment, incomplete (an amount is unknown), match
+    (within the tolerance), underpaid or overpaid.
+    """
+    orders = stg_orders.select("order_id").distinct()
+    items = stg_order_items.groupBy("order_id").agg(
+        F.count(F.lit(1)).alias("item_count"),
+        F.sum("item_total_value").cast(DecimalType(29, 2)).alias("item_total"))
+    pays = stg_payments.groupBy("order_id").agg(
+        F.count(F.lit(1)).alias("payment_count"),
+        F.sum("payment_value").cast(DecimalType(28, 2)).alias("payment_total"))
+    j = orders.join(items, "order_id", "left").join(pays, "order_id", "left")
+    item_count = F.coalesce(F.col("item_count"), F.lit(0))
+    payment_count = F.coalesce(F.col("payment_count"), F.lit(0))
+    diff = (F.col("payment_total") - F.col("item_total")).cast(DecimalType(30, 2))
+    tol = F.lit(tolerance).cast(DecimalType(10, 2))
+    status = (F.when(item_count == 0, "no_items").when(payment_count == 0, "no_payment")
+              .when(diff.isNull(), "incomplete").when(F.abs(diff) <= tol, "match")
+              .when(diff < 0, "underpaid").otherwise("overpaid"))
+    return j.select("order_id", item_count.cast("long").alias("item_count"), "item_total",
+                    payment_count.cast("long").alias("payment_count"), "payment_total",
+                    diff.alias("difference"), status.alias("reconciliation_status"))
