@@ -72,10 +72,23 @@ def count_when(cond: Column) -> Column:
     return F.count_if(F.coalesce(cond, F.lit(False)))
 
 
-def plain_ratio(num: ColumnOrName, den: ColumnOrName) -> Column:
-    """Unrounded quotient as a double (no intermediate decimal rounding); NULL when den is 0."""
-    n, d = col_(num), col_(den)
-    return F.when(d != 0, n.cast("double") / d.cast("double"))
+def plain_ratio(num: ColumnOrName, den: ColumnOrName, num_scale: int = 0) -> Column:
+    """Unrounded quotient as the double nearest its exact value; NULL when den is 0.
+
+    Both sides are scaled to integers (num has `num_scale` places) and divided as
+    doubles: integers below 2^53 are exact doubles and IEEE division rounds correctly,
+    so the result never depends on summation order or intermediate rounding.
+    """
+    k = F.lit(10 ** num_scale)
+    n = (col_(num) * k).cast("double")
+    d = (col_(den) * k).cast("double")
+    return F.when(d != 0, n / d)
+
+
+def exact_avg(c: ColumnOrName, scale: int = 2) -> Column:
+    """Aggregate: unrounded mean of a decimal column, as the double nearest its exact value."""
+    c = col_(c)
+    return plain_ratio(F.sum(c), F.count(c), num_scale=scale)
 
 
 # ---------------------------------------------------------------- text

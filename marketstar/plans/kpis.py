@@ -27,8 +27,8 @@ def _sum38(c: str) -> Column:
     return F.sum(c).cast(DecimalType(38, 2))
 
 
-def _avg(c: str) -> Column:
-    return F.avg(F.col(c).cast("double"))
+def _avg(c: str, scale: int = 2) -> Column:
+    return X.exact_avg(c, scale)
 
 
 def kpi_sales(sales_performance: DataFrame, by: Sequence[str] = (), where=None) -> DataFrame:
@@ -37,7 +37,7 @@ def kpi_sales(sales_performance: DataFrame, by: Sequence[str] = (), where=None)
         _sum38("total_freight_value").alias("total_freight"),
         F.sum("order_count").cast("long").alias("total_orders"))
     return g.select(*by, "total_revenue", "total_freight", "total_orders",
-                    X.plain_ratio("total_revenue", "total_orders").alias("average_order_value"))
+                    X.plain_ratio("total_revenue", "total_orders", num_scale=2).alias("average_order_value"))
 
 
 def kpi_revenue_by_month(sales_performance: DataFrame) -> DataFrame:
@@ -81,7 +81,7 @@ def kpi_sellers(seller_scorecard: DataFrame, by: Sequence[str] = (), where=None)
         F.count_distinct("seller_id").alias("seller_count"),
         _sum38("total_revenue").alias("seller_total_revenue"),
         _avg("avg_review_score").alias("avg_seller_review_score"),
-        _avg("late_delivery_rate").alias("avg_seller_late_delivery_rate"))
+        _avg("late_delivery_rate", 4).alias("avg_seller_late_delivery_rate"))
 
 
 def kpi_seller_revenue_vs_score(seller_scorecard: DataFrame) -> DataFrame:
