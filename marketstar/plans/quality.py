@@ -285,3 +285,29 @@ def payment_reconciliation(stg_orders: DataFrame, stg_order_items: DataFrame, st
     return j.select("order_id", item_count.cast("long").alias("item_count"), "item_total",
                     payment_count.cast("long").alias("payment_count"), "payment_total",
                     diff.alias("difference"), status.alias("reconciliation_status"))
+
+
+def geolocation_coverage(stg_customers: DataFrame, stg_sellers: DataFrame, stg_geolocation: DataFrame,
+                         geo_rows: int | None = None) -> DataFrame:
+    """Per party type and cleaned state: how many customers and sellers can be located.
+
+    A party is located when a zip prefix of one of its rows has geolocation points. The
+    zip table is one row per prefix, broadcast only when its written row count is small.
+    """
+    from marketstar.functions.expressions import ratio
+    from marketstar.operators.joins import broadcast_if_small
+    parties = (stg_customers.select(F.lit("customer").alias("party"), F.col("customer_id").alias("party_id"),
+                                    F.col("customer_state").alias("state"),
+                                    F.col("customer_zip_code_prefix").alias("zip"))
+               .unionByName(stg_sellers.select(F.lit("seller").alias("party"),
+                                               F.col("seller_id").alias("party_id"),
+                                               F.col("seller_state").alias("state"),
+                                               F.col("seller_zip_code_prefix").alias("zip"))))
+    zips = broadcast_if_small(stg_geolocation.select(F.col("geolocation_zip_code_prefix").alias("_zip"))
+                              .where(F.col("_zip").isNotNull()), geo_rows)
+    located = parties.join(zips, F.col("zip") == F.col("_zip"), "left")
+    g = located.groupBy("party", "state").agg(
+        F.count_distinct("party_id").alias("party_count"),
+        F.count_distinct(F.when(F.col("_zip").isNotNull(), F.col("party_id"))).alias("located_count"))
+    return g.select("party", "state", "party_count", "located_count",
+                    ratio("located_count", "party_count", 4, num_scale=0).alias("coverage_rate"))
