@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
 from marketstar.functions import expressions as X
+from marketstar.operators.joins import broadcast_if_small
 from marketstar.plans.staging import clean_orders
 from marketstar.sources.schemas import ORDER_LINES, ORDER_REVIEWS, PURCHASES
 from marketstar.storage import TableStore
@@ -70,14 +71,20 @@ def daily_sales(spark: SparkSession, lines: DataFrame, purchases: DataFrame, fol
                 timeout_sec: float | None = None) -> DataFrame:
     """Valid-line revenue and distinct orders per purchase day, updated per micro-batch.
 
-    `purchases` is the static order reference: each line joins the distinct purchase
-    dates of its order (a stream-static join, shuffled or broadcast by the planner).
+    `purchases` is the order reference, read again by every batch so orders added to it
+    are seen. A batch first narrows the reference to its own order ids (a semi join,
+    broadcast when the batch's id count is small), so only matching reference rows are
+    deduplicated to (order_id, purchase date) and shuffled, not the whole reference.
     """
-    order_days = purchases.select(
-        "order_id", F.col("order_purchase_timestamp").cast("date").alias("purchase_date")).distinct()
+    reference = purchases.select(
+        "order_id", F.col("order_purchase_timestamp").cast("date").alias("purchase_date"))
 
     def partial(batch: DataFrame) -> DataFrame:
-        return (_valid_lines(batch).join(order_days, "order_id")
+        lines = _valid_lines(batch)
+        ids = lines.select("order_id").distinct().checkpoint(eager=True)
+        order_days = (reference.join(broadcast_if_small(ids, ids.count()), "order_id", "left_semi")
+                      .distinct())
+        return (lines.join(order_days, "order_id")
                 .groupBy("purchase_date", "order_id")
                 .agg(F.count(F.lit(1)).alias("items"), F.sum("price").alias("revenue"),
                      F.sum("freight_value").alias("freight")))
