@@ -137,8 +137,9 @@ def olap_sales_cube(fact_order_item: DataFrame, dim_date: DataFrame, dim_custome
                     dim_product: DataFrame, date_rows: int | None = None) -> DataFrame:
     """Sales with subtotals along the time, place and category hierarchies (18 sets).
 
-    One GROUPING SETS aggregation: Spark expands each row once per set and recomputes
-    the distinct counts at every level, so subtotals are never summed from finer rows.
+    Sums are computed on the finest cells and rolled up; each distinct count is
+    recomputed at every level from its own deduplicated (cell, value) pairs, so distinct
+    subtotals are never summed from finer rows.
     """
     f = fact_order_item.where(~F.col("has_invalid_price") & ~F.col("has_invalid_freight")).select(
         "order_id", "order_purchase_date_sk", "customer_sk", "product_sk", "price", "freight_value")
@@ -158,11 +159,29 @@ def olap_sales_cube(fact_order_item: DataFrame, dim_date: DataFrame, dim_custome
                 cond = F.grouping_id(*CUBE_COLUMNS) == gid
                 lvl = F.lit(6 * ti + 2 * pi + ci)
                 level = F.when(cond, lvl) if level is None else level.when(cond, lvl)
-    g = f.groupingSets(sets, *CUBE_COLUMNS).agg(
-        level.cast("int").alias("grouping_level"),
-        F.count_distinct("order_id").alias("order_count"),
-        F.count_distinct("customer_sk").alias("customer_count"),
-        F.sum("price").cast(DecimalType(38, 2)).alias("total_revenue"),
-        F.sum("freight_value").cast(DecimalType(38, 2)).alias("total_freight_value"))
+    level = level.cast("int").alias("grouping_level")
+
+    # Sums are additive: aggregate to the finest cells first, then roll the cells up.
+    cells = f.groupBy(*CUBE_COLUMNS).agg(F.sum("price").alias("_rev"), F.sum("freight_value").alias("_frt"))
+    sums = cells.groupingSets(sets, *CUBE_COLUMNS).agg(
+        level, F.sum("_rev").cast(DecimalType(38, 2)).alias("total_revenue"),
+        F.sum("_frt").cast(DecimalType(38, 2)).alias("total_freight_value"))
+
+    # Distinct counts are not: each is recomputed per set from its deduplicated pairs,
+    # one distinct column per aggregation instead of a threefold expansion of every row.
+    def distinct_per_set(col: str, name: str) -> DataFrame:
+        pairs = f.select(*CUBE_COLUMNS, col).distinct()
+        return pairs.groupingSets(sets, *CUBE_COLUMNS).agg(level, F.count_distinct(col).alias(name))
+
+    keys = ["grouping_level", *CUBE_COLUMNS]
+
+    def join(a: DataFrame, b: DataFrame) -> DataFrame:
+        cond = [a[k].eqNullSafe(b[k]) for k in keys]
+        return a.join(b, cond).select(*[a[k] for k in keys],
+                                      *[a[c] for c in a.columns if c not in keys],
+                                      *[b[c] for c in b.columns if c not in keys])
+
+    g = join(join(sums, distinct_per_set("order_id", "order_count")),
+             distinct_per_set("customer_sk", "customer_count"))
     return g.select(*CUBE_COLUMNS, "grouping_level", "order_count", "customer_count",
                     "total_revenue", "total_freight_value")
