@@ -74,6 +74,6 @@ def test_raw_load_from_csv_manifest(spark, data_root):
 
 def test_byte_order_mark_in_header_is_ignored(spark):
     from marketstar.sources.schemas import CATEGORY_NAMES
-    path = write("﻿product_category_name,product_category_name_english\nsaude,health\n")
+    path = write("\ufeffproduct_category_name,product_category_name_english\nsaude,health\n")
     rows = read_csv_typed(spark, path, CATEGORY_NAMES).collect()
     assert [tuple(r) for r in rows] == [("saude", "health")]
