@@ -169,7 +169,9 @@ def seller_delivery_review(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def seller_revenue_rank(spark: SparkSession, source_dir: str) -> DataFrame:
     """Current sellers ranked by valid-item revenue; no-revenue sellers rank first."""
-    return _t(spark, source_dir, "seller_scorecard").select(
+    wh = _wh(spark, source_dir)
+    current = wh.table("dim_seller").where("is_current")
+    return M.seller_revenue_rank(current, wh.table("seller_sales")).select(
         "seller_sk", "seller_id", "total_revenue", "revenue_rank")
 
 

@@ -83,3 +83,11 @@ def test_scorecard_by_seller_id(spark, data_root, folder):
         "total_revenue", "avg_review_score", "late_delivery_rate", "negative_review_rate",
         "revenue_rank", "seller_scorecard_segment")
     assert_same_rows(rows_of(got), duck_rows(duck(src), O.SELLER_SCORECARD_BY_ID_SQL))
+
+
+def test_revenue_rank_job_agrees_with_scorecard(spark, data_root):
+    src = os.path.join(data_root, "odd")
+    rank = {r.seller_sk: (r.total_revenue, r.revenue_rank) for r in jobs.seller_revenue_rank(spark, src).collect()}
+    card = {r.seller_sk: (r.total_revenue, r.revenue_rank)
+            for r in jobs.mart_seller_scorecard(spark, src).collect()}
+    assert rank == card
