@@ -488,3 +488,9 @@ def geolocation_coverage(spark: SparkSession, source_dir: str) -> DataFrame:
     wh = _wh(spark, source_dir)
     return Q.geolocation_coverage(wh.table("stg_customers"), wh.table("stg_sellers"),
                                   wh.table("stg_geolocation"), geo_rows=wh.rows("stg_geolocation"))
+
+
+def delivery_routes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Delivery days, delay days and late rate per seller-state to customer-state route."""
+    wh = _wh(spark, source_dir)
+    return M.delivery_routes(wh.table("fact_order_item"), wh.table("dim_seller"), wh.table("dim_customer"))

@@ -236,3 +236,28 @@ def approx_sales_performance(fact_order_item: DataFrame, dim_date: DataFrame, di
         F.count(F.lit(1)).alias("order_item_count"),
         F.sum("price").cast(DecimalType(28, 2)).alias("total_revenue"),
         F.sum("freight_value").cast(DecimalType(28, 2)).alias("total_freight_value"))
+
+
+def delivery_routes(fact_order_item: DataFrame, dim_seller: DataFrame, dim_customer: DataFrame) -> DataFrame:
+    """Delivery outcomes per route from seller state to customer state.
+
+    A route's unit is a distinct (order, seller state, customer state) with the order's
+    delivery measures, so an order with several items from one seller counts once.
+    Means are exact and rounded half away from zero; the late rate is late orders over
+    orders on the route, 4 places.
+    """
+    f = fact_order_item.select("order_id", "seller_sk", "customer_sk", "delivery_days", "delay_days",
+                               "is_late_delivery")
+    f = lookup(f, dim_seller, ["seller_sk"], ["seller_sk"], ["seller_state"])
+    f = lookup(f, dim_customer, ["customer_sk"], ["customer_sk"], ["customer_state"])
+    legs = f.select("seller_state", "customer_state", "order_id", "delivery_days", "delay_days",
+                    "is_late_delivery").distinct()
+    g = legs.groupBy("seller_state", "customer_state").agg(
+        F.count_distinct("order_id").alias("order_count"),
+        F.count("delivery_days").alias("delivered_count"),
+        X.exact_mean("delivery_days").alias("avg_delivery_days"),
+        X.exact_mean("delay_days").alias("avg_delay_days"),
+        X.count_when(F.col("is_late_delivery")).alias("late_count"))
+    return g.select("seller_state", "customer_state", "order_count", "delivered_count",
+                    "avg_delivery_days", "avg_delay_days",
+                    X.ratio("late_count", "order_count", 4, num_scale=0).alias("late_delivery_rate"))
