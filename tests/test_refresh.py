@@ -65,3 +65,25 @@ def test_persistent_root_reuses_committed_layers(spark, data_root):
     assert second.table("sales_performance").count() == first.rows("sales_performance")
     assert second.version_of("sales_performance") == version
     assert second.rows("fact_order_item") == first.rows("fact_order_item")
+
+
+def test_refreshes_append_audit_rows(spark, data_root):
+    wh = Warehouse(spark, os.path.join(data_root, "sf0.001"))
+    out = RF.full_refresh(wh).collect()
+    assert len(out) == 31
+    assert {r.layer for r in out} == {"raw", "staging", "warehouse", "mart"}
+    log = RF.RunLog(wh)
+    run = log.runs().where(F.col("run_id") == wh.last_run_id).first()
+    assert (run.pipeline_name, run.status, run.error_message) == ("full_refresh", "SUCCESS", None)
+    files = log.files().where(F.col("run_id") == wh.last_run_id).count()
+    assert files == 9
+    checks = log.quality().where(F.col("run_id") == wh.last_run_id).collect()
+    assert len(checks) == 16
+    assert all(c.check_status == ("PASS" if c.failed_rows == 0 else "FAIL") for c in checks)
+    assert all(c.checked_at is not None for c in checks)
+
+    report = {r.table_name: r for r in RF.warehouse_refresh(wh).collect()}
+    assert len(report) == 10
+    natural = log.quality().where(F.col("check_name") == "duplicate_natural_key").collect()
+    assert {r.table_name for r in natural} == set(report)
+    assert all(r.failed_rows == report[r.table_name].duplicate_key_count for r in natural)
