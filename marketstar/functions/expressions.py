@@ -79,9 +79,9 @@ def plain_ratio(num: ColumnOrName, den: ColumnOrName, num_scale: int = 0) -> Col
     doubles: integers below 2^53 are exact doubles and IEEE division rounds correctly,
     so the result never depends on summation order or intermediate rounding.
     """
-    k = F.lit(10 ** num_scale)
-    n = (col_(num) * k).cast("double")
-    d = (col_(den) * k).cast("double")
+    k = 10 ** num_scale
+    n = (col_(num) * F.lit(k)).cast("double")   # exact decimal product, one conversion
+    d = col_(den).cast("double") * float(k)     # integer count: no long overflow
     return F.when(d != 0, n / d)
 
 
