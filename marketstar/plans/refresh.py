@@ -184,24 +184,36 @@ def refresh_layer(wh, layer: str, names) -> dict[str, int]:
 
 
 def staging_refresh(wh) -> DataFrame:
+    """Rebuild the eight staging tables from the raw layer; (table_name, row_count)."""
     from marketstar.warehouse import STAGING
     counts = refresh_layer(wh, "staging", STAGING)
     return _counts_frame(wh, counts)
 
 
-def warehouse_refresh(wh, run_id: int | None = None) -> DataFrame:
-    from marketstar.warehouse import WAREHOUSE
-    refresh_layer(wh, "warehouse", WAREHOUSE_SUPPORT + WAREHOUSE)
+def _log_key_checks(wh, run_id: int) -> DataFrame:
+    """Record natural-key uniqueness of the warehouse tables; the per-table report."""
     report = Q.natural_key_duplicates(wh).checkpoint(eager=True)
     results = report.select(
         "table_name", F.lit("duplicate_natural_key").alias("check_name"),
         F.col("duplicate_key_count").alias("failed_rows"),
         F.when(F.col("duplicate_key_count") == 0, "PASS").otherwise("FAIL").alias("check_status"))
-    RunLog(wh).log_quality(run_id if run_id is not None else new_version(), results)
+    RunLog(wh).log_quality(run_id, results)
     return report
 
 
+def warehouse_refresh(wh, run_id: int | None = None) -> DataFrame:
+    """Rebuild dimensions and facts; rows and duplicate natural keys per table.
+
+    Duplicate keys are recorded as failed checks in the quality results; they do not
+    stop the build, every table is still written.
+    """
+    from marketstar.warehouse import WAREHOUSE
+    refresh_layer(wh, "warehouse", WAREHOUSE_SUPPORT + WAREHOUSE)
+    return _log_key_checks(wh, run_id if run_id is not None else new_version())
+
+
 def mart_refresh(wh) -> DataFrame:
+    """Rebuild the four marts from the warehouse; (table_name, row_count)."""
     from marketstar.warehouse import MARTS
     support = ("seller_sales", "seller_delivery_review")
     counts = refresh_layer(wh, "mart", support + MARTS)
@@ -209,11 +221,12 @@ def mart_refresh(wh) -> DataFrame:
 
 
 def quality_check_run(wh, run_id: int | None = None) -> DataFrame:
+    """Run the quality checks, append them (run id, check time) to the results table."""
     run_id = run_id if run_id is not None else new_version()
     results = Q.quality_checks(wh)
     log = RunLog(wh)
     log.log_quality(run_id, results)
-    return (log.quality().where(F.col("run_id") == run_id)
+    return (log.quality().where((F.col("run_id") == run_id) & (F.col("check_name") != "duplicate_natural_key"))
             .select("table_name", "check_name", "failed_rows", "check_status"))
 
 
@@ -227,6 +240,7 @@ def full_refresh(wh) -> DataFrame:
         log.log_files(run_id, raw_counts)
         stg = refresh_layer(wh, "staging", STAGING)
         whc = refresh_layer(wh, "warehouse", WAREHOUSE_SUPPORT + WAREHOUSE)
+        _log_key_checks(wh, run_id)
         mart = refresh_layer(wh, "mart", ("seller_sales", "seller_delivery_review") + MARTS)
         quality_check_run(wh, run_id)
     except Exception as e:

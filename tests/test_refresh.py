@@ -78,7 +78,7 @@ def test_refreshes_append_audit_rows(spark, data_root):
     files = log.files().where(F.col("run_id") == wh.last_run_id).count()
     assert files == 9
     checks = log.quality().where(F.col("run_id") == wh.last_run_id).collect()
-    assert len(checks) == 16
+    assert len(checks) == 16 + 10  # quality checks plus one natural-key check per warehouse table
     assert all(c.check_status == ("PASS" if c.failed_rows == 0 else "FAIL") for c in checks)
     assert all(c.checked_at is not None for c in checks)
 
