@@ -67,3 +67,23 @@ def test_fact_scan_prunes_columns(spark, data_root):
     plan = _plan(wh.table("fact_order_item").where(~F.col("has_invalid_price")).select("price"))
     assert "ReadSchema: struct<price:decimal(18,2),has_invalid_price:boolean>" in plan
     assert "PushedFilters" in plan
+
+
+def test_item_fact_reads_customer_keys_from_order_context(spark, data_root):
+    from marketstar.warehouse import SPECS
+    src = os.path.join(data_root, "sf0.001")
+    wh = Warehouse.for_source(spark, src)
+    jobs.fact_order_item(spark, src).collect()
+    import contextlib
+    import io
+    import re
+    buf = io.StringIO()
+    with contextlib.redirect_stdout(buf):
+        SPECS["fact_order_item"].build(wh).explain(mode="formatted")
+    schemas = re.findall(r"ReadSchema: (struct<.*>)", buf.getvalue())
+    # items, order context, current products, current sellers; no customer lookup by id
+    assert len(schemas) == 4, schemas
+    assert not any("customer_id" in sch for sch in schemas)
+    assert any("customer_sk" in sch and "order_purchase_date_sk" in sch for sch in schemas)
+    mart = SPECS["sales_performance"].build(wh)._jdf.queryExecution().executedPlan().toString()
+    assert "PushedFilters: [IsNotNull(has_invalid_price), IsNotNull(has_invalid_freight)" in mart
