@@ -134,3 +134,45 @@ def test_scd1_overwrite_corrects_all_versions_in_place(spark):
     got = {r.seller_sk: tuple(r) for r in scd1_overwrite(dim, snap, "seller_id", ["seller_city"]).collect()}
     assert got == {1: (1, "s1", "new city", False), 2: (2, "s1", "new city", True),
                    3: (3, "s2", "keep", True)}
+
+
+def test_seller_snapshot_apply_rules(spark):
+    from marketstar.functions.expressions import record_hash
+    from marketstar.operators.scd import scd2_apply
+    # made-up sellers for the test
+    start, d = dt.date(2021, 5, 1), dt.date(2024, 1, 31)
+    dim = spark.createDataFrame(
+        [(1, "s1", 100, "Campinas", "SP", "Southeast", "Top Seller", start, OPEN, True),
+         (2, "s2", 200, "Recife", "PE", "Northeast", "No Sales", start, OPEN, True),
+         (3, "s3", 300, "Belem", "PA", "North", "Standard Seller", start, OPEN, True)],
+        "seller_sk long, seller_id string, seller_zip_code_prefix int, seller_city string, "
+        "seller_state string, seller_region string, seller_performance_segment string, "
+        "valid_from date, valid_to date, is_current boolean")
+    dim = dim.withColumn("record_hash", record_hash("seller_region", "seller_performance_segment"))
+    snap = spark.createDataFrame(
+        [("s1", 101, "Curitiba", "PR", "South"),       # moved region: new version
+         ("s2", 201, "Olinda", "PE", "Northeast"),     # same region: corrected in place
+         ("s3", 301, "Manaus", "AM", "North"),         # two differing rows: rejected
+         ("s3", 302, "Manaus", "AM", "North"),
+         ("s9", 900, "Natal", "RN", "Northeast")],     # new seller
+        "seller_id string, seller_zip_code_prefix int, seller_city string, seller_state string, "
+        "seller_region string")
+    args = ("seller_id", "seller_sk", ("seller_region", "seller_performance_segment"),
+            ("seller_zip_code_prefix", "seller_city", "seller_state"), d)
+    carry = {"seller_performance_segment": "No Sales"}
+    new, rejected = scd2_apply(dim, snap, *args, carry_current=carry)
+    rows = {(r.seller_id, r.valid_from): r for r in new.collect()}
+    old_s1, new_s1 = rows[("s1", start)], rows[("s1", d)]
+    assert (old_s1.valid_to, old_s1.is_current, old_s1.seller_city) == (d, False, "Campinas")
+    assert (new_s1.seller_region, new_s1.seller_performance_segment, new_s1.is_current) == (
+        "South", "Top Seller", True)
+    assert new_s1.seller_sk == 4 or new_s1.seller_sk == 5
+    s2 = rows[("s2", start)]
+    assert (s2.seller_sk, s2.seller_city, s2.seller_zip_code_prefix, s2.is_current) == (2, "Olinda", 201, True)
+    assert ("s2", d) not in rows
+    assert rows[("s3", start)].seller_city == "Belem"
+    s9 = rows[("s9", d)]
+    assert (s9.seller_performance_segment, s9.is_current, s9.seller_sk > 3) == ("No Sales", True, True)
+    assert sorted(r.seller_zip_code_prefix for r in rejected.collect()) == [301, 302]
+    again, _ = scd2_apply(new, snap, *args, carry_current=carry)
+    assert sorted(map(tuple, again.collect())) == sorted(map(tuple, new.collect()))
