@@ -81,7 +81,7 @@ def daily_sales(spark: SparkSession, lines: DataFrame, purchases: DataFrame, fol
 
     def partial(batch: DataFrame) -> DataFrame:
         lines = _valid_lines(batch)
-        ids = lines.select("order_id").distinct().checkpoint(eager=True)
+        ids = lines.select("order_id").distinct()
         order_days = (reference.join(broadcast_if_small(ids, ids.count()), "order_id", "left_semi")
                       .distinct())
         return (lines.join(order_days, "order_id")
