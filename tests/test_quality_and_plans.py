@@ -87,3 +87,20 @@ def test_item_fact_reads_customer_keys_from_order_context(spark, data_root):
     assert any("customer_sk" in sch and "order_purchase_date_sk" in sch for sch in schemas)
     mart = SPECS["sales_performance"].build(wh)._jdf.queryExecution().executedPlan().toString()
     assert "PushedFilters: [IsNotNull(has_invalid_price), IsNotNull(has_invalid_freight)" in mart
+
+
+@pytest.mark.parametrize("name", ["sales_performance", "delivery_performance", "customer_satisfaction",
+                                  "seller_sales", "seller_delivery_review", "fact_order_item",
+                                  "order_context", "seller_performance"])
+def test_table_builds_never_funnel_into_one_partition(spark, data_root, name):
+    import contextlib
+    import io
+
+    from marketstar.warehouse import SPECS
+    src = os.path.join(data_root, "sf0.001")
+    wh = Warehouse.for_source(spark, src)
+    wh.table(name)
+    buf = io.StringIO()
+    with contextlib.redirect_stdout(buf):
+        SPECS[name].build(wh).explain(mode="formatted")
+    assert "SinglePartition" not in buf.getvalue()
