@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketstar.llm import decontamination, mixing, near_dedup, quality
+from marketstar.llm import chat, decontamination, mixing, near_dedup, pii, quality, url_filter, warc
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -37,3 +37,37 @@ def benchmark_hits(spark: SparkSession, folder: str) -> DataFrame:
     return found.select("doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
                         F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), "contaminated",
                         F.size("near_items").cast("long").alias("n_near_items"))
+
+
+#: Site policy: the longest rule that fits a page decides.
+URL_RULES = (("allow", "com/"), ("block", "example.com/en/"), ("allow", "www.example.com/en/"),
+             ("block", "net/es/"), ("block", "net/fr/"))
+
+
+def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether every page may be used, by site policy or by its address."""
+    model = url_filter.train(url_filter.labelled_urls(spark))
+    return url_filter.judge(_table(spark, folder, "pages"), URL_RULES, model)
+
+
+def conversation_digests(conversations: DataFrame) -> DataFrame:
+    """Format conversations as tokens and digest what reads back from them."""
+    tokenizer = chat.read_tokenizer()
+    return chat.digests(chat.format_conversations(conversations, tokenizer), tokenizer)
+
+
+def web_archive(spark: SparkSession, folder: str) -> DataFrame:
+    """Archive every page, and report its record as read back."""
+    return warc.archived_pages(_table(spark, folder, "pages"))
+
+
+def private_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Where every document holds personal data or credentials."""
+    found = pii.find_private_data(_table(spark, folder, "documents"))
+    listed = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(
+        ":", s["kind"], s["start"].cast("string"), s["end"].cast("string"))), ",")
+    of = lambda kind: F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long")
+    return found.select(
+        "doc_id", *[of(k).alias(f"n_{k}") for k in pii.PATTERNS],
+        F.sha2(listed(F.filter("spans", lambda s: s["kind"] != "secret")), 256).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"))
