@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketstar.llm import chat, decontamination, mixing, near_dedup, pii, quality, url_filter, warc
+from marketstar.llm import chat, decontamination, mixing, near_dedup, pii, quality, repeats, url_filter, warc
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -71,3 +71,9 @@ def private_data(spark: SparkSession, folder: str) -> DataFrame:
         "doc_id", *[of(k).alias(f"n_{k}") for k in pii.PATTERNS],
         F.sha2(listed(F.filter("spans", lambda s: s["kind"] != "secret")), 256).alias("base_sha256"),
         listed(F.col("spans")).alias("spans"))
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document without passages of 50 bytes that an earlier one has."""
+    found = repeats.remove_repeats(_table(spark, folder, "documents"), length=50)
+    return found.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
