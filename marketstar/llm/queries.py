@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketstar.llm import chat, decontamination, mixing, near_dedup, pii, quality, repeats, url_filter, warc
+from marketstar.llm import chat, decontamination, mixing, near_dedup, page_text, pii, quality, repeats, url_filter, warc
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -77,3 +77,9 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of every document without passages of 50 bytes that an earlier one has."""
     found = repeats.remove_repeats(_table(spark, folder, "documents"), length=50)
     return found.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def page_main_text(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every page and its length."""
+    found = page_text.extract(_table(spark, folder, "pages"))
+    return found.withColumn("n_chars", F.length("text").cast("long"))
