@@ -205,8 +205,10 @@ class BlockLabeller:
         return found
 
 
-def train(n_pages: int = 4000, rounds: int = 4, at_once: int = 50, seed: int = 1) -> BlockLabeller:
-    """Train a labeller on invented pages with Adam; takes some ten seconds and no input."""
+@cache
+def train(n_pages: int = 1500, rounds: int = 3, at_once: int = 50, seed: int = 1) -> BlockLabeller:
+    """Train a labeller on invented pages with Adam; needs no input. The same
+    arguments give the same model, which a process trains once."""
     rng = random.Random(seed)
     model = BlockLabeller(seed)
     pages = []
