@@ -206,7 +206,7 @@ class BlockLabeller:
 
 
 @cache
-def train(n_pages: int = 1500, rounds: int = 3, at_once: int = 50, seed: int = 1) -> BlockLabeller:
+def train(n_pages: int = 2500, rounds: int = 3, at_once: int = 50, seed: int = 1) -> BlockLabeller:
     """Train a labeller on invented pages with Adam; needs no input. The same
     arguments give the same model, which a process trains once."""
     rng = random.Random(seed)
