@@ -227,13 +227,15 @@ def normalise(records: DataFrame, folder: str, least_bytes: int = 0) -> DataFram
     copy = F.coalesce(F.col("first") != place, F.lit(False))
     marked = (records.join(firsts, F.col("payload_digest") == F.col("of"), "left")
               .select("archive", "ordinal", F.col("first.page_id").alias("first"), copy.alias("copy")))
-    return stored(marked.repartition("archive").sortWithinPartitions("archive", "ordinal")
+    # Rows are small, but each archive is work: a task each, whatever the rows' size.
+    n = records.select("archive").distinct().count()
+    return stored(marked.repartition(max(1, n), "archive").sortWithinPartitions("archive", "ordinal")
                   .mapInArrow(_normalise(folder), "archive string, n_records long"), "archives")
 
 
 def read_archives(archives: DataFrame, folder: str) -> DataFrame:
     """Read every record of normalised archives through their indexes."""
-    return archives.select("archive").repartition("archive").mapInArrow(
+    return archives.select("archive").repartition(max(1, archives.count()), "archive").mapInArrow(
         _read(folder), "page_id long, payload_bytes long, payload_digest string, record_type string, refers_to long")
 
 
