@@ -487,7 +487,7 @@ def geolocation_coverage(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per party type and state: customers and sellers whose zip prefix has geolocation points."""
     wh = _wh(spark, source_dir)
     return Q.geolocation_coverage(wh.table("stg_customers"), wh.table("stg_sellers"),
-                                  wh.table("stg_geolocation"), geo_rows=wh.rows("stg_geolocation"))
+                                  wh.table("stg_geolocation"))
 
 
 def delivery_routes(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -157,19 +157,18 @@ def items_with_seller_as_of_sale(stg_order_items: DataFrame, stg_orders: DataFra
     items = stg_order_items.select("order_id", "order_item_id", "seller_id", "price", "freight_value")
     with_date = items.join(orders, F.col("order_id") == F.col("_o_order_id"), "left").drop("_o_order_id")
     return as_of_lookup(with_date, "seller_id", "order_purchase_date", seller_history_df, "seller_id",
-                        ["seller_sk", "seller_region", "seller_performance_segment"])
+                        ["seller_sk", "seller_region"])
 
 
 def seller_sales_as_of_sale(as_of_items: DataFrame) -> DataFrame:
-    """Monthly valid-item revenue per seller region and segment as they were at the sale.
+    """Monthly valid-item revenue per seller region as it was at the sale.
 
     A seller that moved keeps its old region for earlier sales; reports on current
     seller rows would move those sales too.
     """
     valid = as_of_items.where((F.col("price") >= 0) & (F.col("freight_value") >= 0))
     d = F.col("order_purchase_date")
-    return (valid.groupBy(F.year(d).alias("year"), F.month(d).alias("month"), "seller_region",
-                          "seller_performance_segment")
+    return (valid.groupBy(F.year(d).alias("year"), F.month(d).alias("month"), "seller_region")
             .agg(F.count_distinct("order_id").alias("order_count"),
                  F.count(F.lit(1)).alias("order_item_count"),
                  F.sum("price").cast(DecimalType(28, 2)).alias("total_revenue")))

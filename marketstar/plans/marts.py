@@ -216,23 +216,24 @@ def mart_seller_scorecard(dim_seller: DataFrame, sales: DataFrame, service: Data
 
 def approx_sales_performance(fact_order_item: DataFrame, dim_date: DataFrame, dim_customer: DataFrame,
                              dim_product: DataFrame, date_rows: int | None = None,
-                             relative_sd: float = 0.02) -> DataFrame:
-    """The monthly sales mart with HyperLogLog++ distinct counts.
+                             sketch_bits: int = 12) -> DataFrame:
+    """The monthly sales mart with sketched distinct counts.
 
     Exact distinct counts expand every row once per distinct column before the shuffle;
     sketches combine map-side in fixed memory, so each group ships one small buffer per
-    task. With `relative_sd` 0.02 (4096 registers) the estimates stay within a few percent.
+    task. With 2^12 registers the estimates stay within a few percent; small groups come out exact.
     """
+    distinct = lambda c: F.hll_sketch_estimate(F.hll_sketch_agg(c, sketch_bits))
     f = _valid(fact_order_item).select("order_id", "order_purchase_date_sk", "customer_sk",
                                        "product_sk", "seller_sk", "price", "freight_value")
     f = with_month_and_place(f, "order_purchase_date_sk", dim_date, dim_customer, date_rows)
     f = lookup(f, dim_product, ["product_sk"], ["product_sk"], ["product_category_name_english"])
     keys = ("year", "month", "customer_state", "customer_region", "product_category_name_english")
     return f.groupBy(*keys).agg(
-        F.approx_count_distinct("order_id", relative_sd).alias("order_count"),
-        F.approx_count_distinct("customer_sk", relative_sd).alias("customer_count"),
-        F.approx_count_distinct("product_sk", relative_sd).alias("product_count"),
-        F.approx_count_distinct("seller_sk", relative_sd).alias("seller_count"),
+        distinct("order_id").alias("order_count"),
+        distinct("customer_sk").alias("customer_count"),
+        distinct("product_sk").alias("product_count"),
+        distinct("seller_sk").alias("seller_count"),
         F.count(F.lit(1)).alias("order_item_count"),
         F.sum("price").cast(DecimalType(28, 2)).alias("total_revenue"),
         F.sum("freight_value").cast(DecimalType(28, 2)).alias("total_freight_value"))

@@ -267,13 +267,15 @@ def payment_reconciliation(stg_orders: DataFrame, stg_order_items: DataFrame, st
     each side. Status: no_items, no_payment, incomplete (an amount is unknown), match
     (within the tolerance), underpaid or overpaid.
     """
+    # A total is known only if all of its amounts are.
+    known_total = lambda c: F.when(F.count(c) == F.count(F.lit(1)), F.sum(c))
     orders = stg_orders.select("order_id").distinct()
     items = stg_order_items.groupBy("order_id").agg(
         F.count(F.lit(1)).alias("item_count"),
-        F.sum("item_total_value").cast(DecimalType(29, 2)).alias("item_total"))
+        known_total("item_total_value").cast(DecimalType(29, 2)).alias("item_total"))
     pays = stg_payments.groupBy("order_id").agg(
         F.count(F.lit(1)).alias("payment_count"),
-        F.sum("payment_value").cast(DecimalType(28, 2)).alias("payment_total"))
+        known_total("payment_value").cast(DecimalType(28, 2)).alias("payment_total"))
     j = orders.join(items, "order_id", "left").join(pays, "order_id", "left")
     item_count = F.coalesce(F.col("item_count"), F.lit(0))
     payment_count = F.coalesce(F.col("payment_count"), F.lit(0))
@@ -287,15 +289,12 @@ def payment_reconciliation(stg_orders: DataFrame, stg_order_items: DataFrame, st
                     diff.alias("difference"), status.alias("reconciliation_status"))
 
 
-def geolocation_coverage(stg_customers: DataFrame, stg_sellers: DataFrame, stg_geolocation: DataFrame,
-                         geo_rows: int | None = None) -> DataFrame:
+def geolocation_coverage(stg_customers: DataFrame, stg_sellers: DataFrame, stg_geolocation: DataFrame) -> DataFrame:
     """Per party type and cleaned state: how many customers and sellers can be located.
 
-    A party is located when a zip prefix of one of its rows has geolocation points. The
-    zip table is one row per prefix, broadcast only when its written row count is small.
+    A party is located when a zip prefix of one of its rows has geolocation points.
     """
     from marketstar.functions.expressions import ratio
-    from marketstar.operators.joins import broadcast_if_small
     parties = (stg_customers.select(F.lit("customer").alias("party"), F.col("customer_id").alias("party_id"),
                                     F.col("customer_state").alias("state"),
                                     F.col("customer_zip_code_prefix").alias("zip"))
@@ -303,8 +302,8 @@ def geolocation_coverage(stg_customers: DataFrame, stg_sellers: DataFrame, stg_g
                                                F.col("seller_id").alias("party_id"),
                                                F.col("seller_state").alias("state"),
                                                F.col("seller_zip_code_prefix").alias("zip"))))
-    zips = broadcast_if_small(stg_geolocation.select(F.col("geolocation_zip_code_prefix").alias("_zip"))
-                              .where(F.col("_zip").isNotNull()), geo_rows)
+    zips = (stg_geolocation.select(F.col("geolocation_zip_code_prefix").alias("_zip"))
+            .where(F.col("_zip").isNotNull()))
     located = parties.join(zips, F.col("zip") == F.col("_zip"), "left")
     g = located.groupBy("party", "state").agg(
         F.count_distinct("party_id").alias("party_count"),

@@ -158,7 +158,7 @@ def raw_load(wh, run_id: int | None = None, manifest: dict[str, str] | None = No
         counts = load_raw_layer(wh, manifest)
     except Exception as e:
         if own_run:
-            log.finish(run_id, RAW_PIPELINE, started, False, error=f"{type(e).__name__}: {e}"[:4000])
+            log.finish(run_id, RAW_PIPELINE, started, False, error=f"{type(e).__name__}: {e}")
         raise
     log.log_files(run_id, counts)
     if own_run:
@@ -178,8 +178,11 @@ def etl_run_log(wh) -> DataFrame:
 
 
 def refresh_layer(wh, layer: str, names) -> dict[str, int]:
-    counts = wh.rebuild(names)
-    wh.commit_layer(layer, {n: wh.version_of(n) for n in names}, counts)
+    """Rebuild and commit a layer; if that fails, the tables served before stay in place."""
+    with wh.all_or_nothing():
+        counts = wh.rebuild(names)
+        wh.commit_layer(layer, {n: wh.version_of(n) for n in names}, counts)
+    wh.outdate_dependants(names)
     return counts
 
 
@@ -236,15 +239,16 @@ def full_refresh(wh) -> DataFrame:
     log = RunLog(wh)
     run_id, started = log.start(FULL_PIPELINE)
     try:
-        raw_counts = load_raw_layer(wh)
-        log.log_files(run_id, raw_counts)
-        stg = refresh_layer(wh, "staging", STAGING)
-        whc = refresh_layer(wh, "warehouse", WAREHOUSE_SUPPORT + WAREHOUSE)
-        _log_key_checks(wh, run_id)
-        mart = refresh_layer(wh, "mart", ("seller_sales", "seller_delivery_review") + MARTS)
-        quality_check_run(wh, run_id)
+        with wh.previous_kept():
+            raw_counts = load_raw_layer(wh)
+            log.log_files(run_id, raw_counts)
+            stg = refresh_layer(wh, "staging", STAGING)
+            whc = refresh_layer(wh, "warehouse", WAREHOUSE_SUPPORT + WAREHOUSE)
+            _log_key_checks(wh, run_id)
+            mart = refresh_layer(wh, "mart", ("seller_sales", "seller_delivery_review") + MARTS)
+            quality_check_run(wh, run_id)
     except Exception as e:
-        log.finish(run_id, FULL_PIPELINE, started, False, error=f"{type(e).__name__}: {e}"[:4000])
+        log.finish(run_id, FULL_PIPELINE, started, False, error=f"{type(e).__name__}: {e}")
         raise
     log.finish(run_id, FULL_PIPELINE, started, True, rows=sum(raw_counts.values()))
     wh.last_run_id = run_id

@@ -7,9 +7,9 @@ Catalyst push filters into the scan.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DecimalType, StringType, StructField, StructType
 
 from marketstar.sources.schemas import ALL_TABLES
 
@@ -18,9 +18,26 @@ def table_path(source_dir: str, name: str) -> str:
     return f"{source_dir.rstrip('/')}/{name}.parquet"
 
 
+def _unchanged(df: DataFrame, field: StructField) -> Column:
+    """A column in its declared type; a value that the type cannot hold as it is, a decimal
+    with more places for instance, fails the read."""
+    given, value = df.schema[field.name].dataType, F.col(field.name)
+    if given == field.dataType:
+        return value
+    typed = value.try_cast(field.dataType)
+    if isinstance(given, StringType):
+        exact = DecimalType(38, 18)
+        same = typed.cast(exact) == value.try_cast(exact) if isinstance(field.dataType, DecimalType) else typed.isNotNull()
+    else:
+        same = typed.try_cast(given) == value
+    problem = F.concat(F.lit(f"{field.name} does not fit {field.dataType.simpleString()}: "), value.cast("string"))
+    return F.when(value.isNull() | F.coalesce(same, F.lit(False)), typed).otherwise(
+        F.raise_error(problem).cast(field.dataType))
+
+
 def conform(df: DataFrame, schema: StructType) -> DataFrame:
-    """Select the declared columns in declared order, cast to the declared types."""
-    return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
+    """Select the declared columns in declared order and in the declared types."""
+    return df.select(*[_unchanged(df, f).alias(f.name) for f in schema.fields])
 
 
 def read_source(spark: SparkSession, source_dir: str, name: str,
@@ -38,7 +55,10 @@ def read_csv_typed(spark: SparkSession, path: str, schema: StructType,
     that does not fit its type fails the read. Quoted newlines need `free_text=True`,
     which makes the file unsplittable, so only sources with free text set it.
     """
-    return (spark.read.schema(schema)
+    # Decimals are read as text, because the CSV reader would round further places away.
+    as_text = StructType([StructField(f.name, StringType() if isinstance(f.dataType, DecimalType) else f.dataType)
+                          for f in schema.fields])
+    return conform(spark.read.schema(as_text)
             .option("header", True)
             .option("encoding", "UTF-8")
             .option("quote", '"')
@@ -50,4 +70,4 @@ def read_csv_typed(spark: SparkSession, path: str, schema: StructType,
             .option("ignoreLeadingWhiteSpace", False)
             .option("ignoreTrailingWhiteSpace", False)
             .option("enforceSchema", True)
-            .csv(path))
+            .csv(path), schema)

@@ -66,6 +66,16 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def file_states(spark: SparkSession, paths: list[str]) -> tuple:
+    """Name, size and time of the files at `paths` and right below them, where they exist."""
+    out = []
+    for path in paths:
+        fs, p = _hadoop_fs(spark, path)
+        if fs.exists(p):
+            out += [(str(f.getPath()), f.getLen(), f.getModificationTime()) for f in fs.listStatus(p)]
+    return tuple(out)
+
+
 def new_version() -> int:
     """Increasing version numbers: milliseconds since the epoch, then a process counter."""
     return int(time.time() * 1000) * 1000 + next(_counter) % 1000

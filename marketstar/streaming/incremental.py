@@ -1,8 +1,8 @@
 """Streaming plumbing: file-table streams, exactly-once batch logs and daily tables.
 
 A daily table is maintained with `foreachBatch`: each micro-batch writes its partial
-aggregates to a log partitioned by (day, batch_id), then recomputes only the days it
-touched and replaces those day partitions of the daily table. A batch replayed after a
+aggregates to a log partitioned by (month, batch_id), then recomputes only the months it
+touched and replaces those partitions of the daily table. A batch replayed after a
 restart rewrites its own log partitions, so nothing is lost or counted twice, and the
 state lives in shared storage rather than executor memory.
 """
@@ -36,8 +36,15 @@ def table_stream(spark: SparkSession, source_dir: str, name: str, schema: Struct
 
 
 def run_until_caught_up(query: StreamingQuery, timeout_sec: float | None = None) -> None:
-    """Wait for an `availableNow` query to process everything present at its start."""
-    query.awaitTermination(timeout_sec)
+    """Wait for an `availableNow` query to process everything present at its start.
+
+    A query that is not done in time is stopped and raises TimeoutError; run again with the
+    same folder, it goes on where it stopped.
+    """
+    done = query.awaitTermination(timeout_sec)
+    if timeout_sec is not None and not done:
+        query.stop()
+        raise TimeoutError(f"the stream had not caught up after {timeout_sec} seconds")
     if query.exception() is not None:
         raise query.exception()
 

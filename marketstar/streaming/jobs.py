@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
 from marketstar.functions import expressions as X
-from marketstar.operators.joins import broadcast_if_small
 from marketstar.plans.staging import clean_orders
 from marketstar.sources.schemas import ORDER_LINES, ORDER_REVIEWS, PURCHASES
 from marketstar.storage import TableStore
@@ -41,14 +40,15 @@ def stage_orders(spark: SparkSession, purchases: DataFrame, folder: str,
     """Clean streamed order rows and append one copy of each distinct cleaned row.
 
     Deduplication keys on an MD5 of the whole cleaned row, all of its columns and not only
-    the ones kept (JSON, so NULL and '' differ),
+    the ones kept (JSON of the columns as text, so NULL and '' differ and timestamps keep their microseconds),
     so the state holds 32 characters per distinct row, in RocksDB, whatever the row
     width. No watermark: a repeat arriving much later is still recognised.
     """
     _use_rocksdb(spark)
     cleaned = clean_orders(purchases)
     keyed = cleaned.select(*STAGED_ORDER_COLUMNS,
-                           F.md5(F.to_json(F.struct(*cleaned.columns))).alias("_row_md5"))
+                           F.md5(F.to_json(F.struct(*[F.col(c).cast("string").alias(c) for c in cleaned.columns])))
+                           .alias("_row_md5"))
     q = (keyed.dropDuplicates(["_row_md5"]).drop("_row_md5")
          .writeStream.format("parquet").outputMode("append")
          .option("path", f"{folder}/stg_orders_stream")
@@ -72,9 +72,8 @@ def daily_sales(spark: SparkSession, lines: DataFrame, purchases: DataFrame, fol
     """Valid-line revenue and distinct orders per purchase day, updated per micro-batch.
 
     `purchases` is the order reference, read again by every batch so orders added to it
-    are seen. A batch first narrows the reference to its own order ids (a semi join,
-    broadcast when the batch's id count is small), so only matching reference rows are
-    deduplicated to (order_id, purchase date) and shuffled, not the whole reference.
+    are seen. A batch first narrows the reference to its own order ids by a semi join, so
+    only matching reference rows are deduplicated to (order_id, purchase date).
     """
     reference = purchases.select(
         "order_id", F.col("order_purchase_timestamp").cast("date").alias("purchase_date"))
@@ -82,7 +81,7 @@ def daily_sales(spark: SparkSession, lines: DataFrame, purchases: DataFrame, fol
     def partial(batch: DataFrame) -> DataFrame:
         lines = _valid_lines(batch)
         ids = lines.select("order_id").distinct()
-        order_days = (reference.join(broadcast_if_small(ids, ids.count()), "order_id", "left_semi")
+        order_days = (reference.join(ids, "order_id", "left_semi")
                       .distinct())
         return (lines.join(order_days, "order_id")
                 .groupBy("purchase_date", "order_id")

@@ -9,8 +9,10 @@ per refresh however many reports read it. Row counts are taken while writing.
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Callable
+import hashlib
+from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -20,9 +22,9 @@ from marketstar.plans import dimensions as D
 from marketstar.plans import facts as FA
 from marketstar.plans import marts as M
 from marketstar.plans import staging as S
-from marketstar.sources.reader import read_source
+from marketstar.sources.reader import read_source, table_path
 from marketstar.sources.schemas import ALL_TABLES
-from marketstar.storage import TableStore
+from marketstar.storage import TableStore, file_states
 
 
 @dataclass(frozen=True)
@@ -60,6 +62,16 @@ DEPENDS: dict[str, tuple[str, ...]] = {
 }
 
 
+# Raw tables that staging tables are cleaned from.
+RAW_INPUTS = {"stg_customers": ("buyers",), "stg_sellers": ("merchants",), "stg_products": ("products", "category_names"),
+              "stg_orders": ("purchases",), "stg_order_items": ("order_lines",), "stg_payments": ("order_payments",),
+              "stg_reviews": ("order_reviews",), "stg_geolocation": ("zip_points",)}
+
+
+def inputs_of(name: str) -> tuple[str, ...]:
+    return DEPENDS.get(name, ()) + RAW_INPUTS.get(name, ())
+
+
 def waves(names) -> list[list[str]]:
     """Group `names` into successive sets whose members depend only on earlier sets."""
     pending, done, out = list(names), set(), []
@@ -74,14 +86,7 @@ def waves(names) -> list[list[str]]:
 
 
 SPECS: dict[str, TableSpec] = {
-    "stg_customers": TableSpec("staging", _stg(S.stg_customers, "buyers")),
-    "stg_sellers": TableSpec("staging", _stg(S.stg_sellers, "merchants")),
-    "stg_products": TableSpec("staging", _stg(S.stg_products, "products", "category_names")),
-    "stg_orders": TableSpec("staging", _stg(S.stg_orders, "purchases")),
-    "stg_order_items": TableSpec("staging", _stg(S.stg_order_items, "order_lines")),
-    "stg_payments": TableSpec("staging", _stg(S.stg_payments, "order_payments")),
-    "stg_reviews": TableSpec("staging", _stg(S.stg_reviews, "order_reviews")),
-    "stg_geolocation": TableSpec("staging", _stg(S.stg_geolocation, "zip_points")),
+    **{name: TableSpec("staging", _stg(getattr(S, name), *sources)) for name, sources in RAW_INPUTS.items()},
     "seller_performance": TableSpec("warehouse", lambda w: D.seller_performance(
         w.table("stg_sellers"), w.table("stg_order_items"), w.table("stg_orders"))),
     "dim_date": TableSpec("warehouse", lambda w: D.dim_date(
@@ -149,6 +154,8 @@ class Warehouse:
         self._built: dict[str, int] = {}   # table -> version written by this object
         self._rows: dict[str, int] = {}
         self._raw_versions: dict[str, int] | None = None
+        self._outdated: set[str] = set()   # committed versions that newer inputs have overtaken
+        self._source_state: tuple | None = None
         self.last_run_id: int | None = None
         self.reuse_committed = False
 
@@ -157,20 +164,68 @@ class Warehouse:
         """The warehouse of this session over `source_dir`, created on first use.
 
         `spark.marketstar.warehouse.root` names a persistent store (otherwise a new
-        folder under the shared checkpoint folder is used); with
+        folder under the shared checkpoint folder is used), in which every source folder
+        has a folder of its own; with
         `spark.marketstar.warehouse.reuse=true` tables already committed there are read
-        instead of rebuilt.
+        instead of rebuilt. When source files have changed since the last call, nothing
+        built from them before is served again.
         """
         key = (id(spark), source_dir.rstrip("/"))
         wh = cls._by_source.get(key)
         if wh is None or wh.spark is not spark:
             root = spark.conf.get(ROOT_CONF, None)
-            store = TableStore(spark, root) if root else None
+            own = hashlib.sha256(source_dir.rstrip("/").encode()).hexdigest()[:16]
+            store = TableStore(spark, f"{root.rstrip('/')}/source-{own}") if root else None
             wh = cls(spark, source_dir, store)
             wh.reuse_committed = (spark.conf.get(REUSE_CONF, "false") or "").lower() == "true"
             cls._by_source[key] = wh
+        state = file_states(spark, [table_path(source_dir, t) for t in ALL_TABLES])
+        if wh._source_state not in (None, state):
+            wh.forget()
+        wh._source_state = state
         return wh
 
+    def forget(self) -> None:
+        """Serve nothing built so far; tables are built again from the sources as they are."""
+        self._outdated |= set(SPECS)
+        self._built.clear()
+        self._rows.clear()
+        self._raw_versions = {}
+        self.__dict__.pop("_history", None)
+
+    @contextmanager
+    def all_or_nothing(self) -> Iterator[None]:
+        """Serve the tables from before again if the block fails."""
+        built, rows, outdated = dict(self._built), dict(self._rows), set(self._outdated)
+        try:
+            yield
+        except BaseException:
+            self._built, self._rows, self._outdated = built, rows, outdated
+            raise
+
+    @contextmanager
+    def previous_kept(self) -> Iterator[None]:
+        """If the block fails, go on serving the earlier tables of the layers it did not reach."""
+        built, rows = dict(self._built), dict(self._rows)
+        try:
+            yield
+        except BaseException:
+            self._outdated -= set(built)
+            self._built, self._rows = built | self._built, rows | self._rows
+            raise
+
+    def outdate_dependants(self, names) -> None:
+        """Have every other table that was built from the named ones rebuilt on its next use."""
+        stale, new = set(names), set(names)
+        while new:
+            new = {n for n in SPECS if n not in stale and new & set(inputs_of(n))}
+            stale |= new
+        for n in stale - set(names):
+            self._built.pop(n, None)
+            self._rows.pop(n, None)
+            self._outdated.add(n)
+        self.__dict__.pop("_history", None)
+
     # ------------------------------------------------------------ sources
     def raw(self, name: str) -> DataFrame:
         """A raw table: the committed raw layer if one was loaded, else the source as declared."""
@@ -188,6 +243,7 @@ class Warehouse:
         self.store.write(manifest.coalesce(1), layer, "_manifest")
         if layer == "raw":
             self._raw_versions = dict(versions)
+            self.outdate_dependants(versions)
 
     def committed_layer(self, layer: str) -> dict[str, int]:
         if not self.store.exists(layer, "_manifest"):
@@ -229,23 +285,32 @@ class Warehouse:
         if layer != "raw":
             self._built[name] = version
             self._rows[name] = rows
+            self._outdated.discard(name)
         return rows
 
     def _adopt_committed(self, name: str) -> bool:
         """Use the committed version of `name` from an earlier run, when reuse is enabled."""
-        if not self.reuse_committed:
+        if not self.reuse_committed or name in self._outdated:
             return False
         layer = self.layer_of(name)
         if not self.store.exists(layer, "_manifest"):
             return False
         for r in self.store.read(layer, "_manifest").collect():
             if r.table_name == name:
+                if any(v > r.version for v in self._input_versions(name)):
+                    return False  # built before its inputs were
                 self._built[name] = r.version
                 if r.row_count is not None:
                     self._rows[name] = r.row_count
                 return True
         return False
 
+    def _input_versions(self, name: str) -> list[int]:
+        """The committed versions of a table's inputs."""
+        committed = {n: v for layer in ("raw", "staging", "warehouse", "mart")
+                     for n, v in self.committed_layer(layer).items()}
+        return [committed[n] for n in inputs_of(name) if n in committed]
+
     def rows(self, name: str) -> int:
         if name not in self._rows:
             if name not in self._built:

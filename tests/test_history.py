@@ -114,12 +114,12 @@ def test_seller_sales_as_of_sale_matches_brute_force(spark, wh):
                                        (v.valid_from <= d < v.valid_to or (v.valid_from == first and d < first)))]
             for v in match or [None]:
                 key = (d.year if d else None, d.month if d else None,
-                       v.seller_region if v else None, v.seller_performance_segment if v else None)
+                       v.seller_region if v else None)
                 agg = want.setdefault(key, [set(), 0, Decimal(0)])
                 agg[0].add(it.order_id)
                 agg[1] += 1
                 agg[2] += it.price
-    got = {(r.year, r.month, r.seller_region, r.seller_performance_segment):
+    got = {(r.year, r.month, r.seller_region):
            (r.order_count, r.order_item_count, r.total_revenue)
            for r in jobs.seller_sales_as_of_sale(spark, wh.source_dir).collect()}
     assert got == {k: (len(v[0]), v[1], v[2]) for k, v in want.items()}

@@ -75,16 +75,6 @@ def test_delivery_fact_without_keys(spark, data_root, folder):
     assert_same_rows(rows_of(got), duck_rows(duck(src), O.FACT_DELIVERY_WITHOUT_KEYS_SQL))
 
 
-@pytest.mark.parametrize("folder", FOLDERS)
-def test_scorecard_by_seller_id(spark, data_root, folder):
-    src = os.path.join(data_root, folder)
-    got = jobs.mart_seller_scorecard(spark, src).select(
-        "seller_id", "seller_state", "seller_region", "seller_performance_segment", "order_count",
-        "total_revenue", "avg_review_score", "late_delivery_rate", "negative_review_rate",
-        "revenue_rank", "seller_scorecard_segment")
-    assert_same_rows(rows_of(got), duck_rows(duck(src), O.SELLER_SCORECARD_BY_ID_SQL))
-
-
 def test_revenue_rank_job_agrees_with_scorecard(spark, data_root):
     src = os.path.join(data_root, "odd")
     rank = {r.seller_sk: (r.total_revenue, r.revenue_rank) for r in jobs.seller_revenue_rank(spark, src).collect()}

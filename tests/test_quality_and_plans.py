@@ -25,7 +25,7 @@ def test_checks_find_planted_faults(spark):
 
 
 def test_approximate_mart_within_bounds(spark, data_root):
-    src = os.path.join(data_root, "sf0.01")
+    src = os.path.join(data_root, "sf0.1")
     exact = {tuple(r[:5]): r for r in jobs.mart_sales_performance(spark, src).select(
         "year", "month", "customer_state", "customer_region", "product_category_name_english",
         "order_count", "customer_count", "product_count", "seller_count", "total_revenue").collect()}
