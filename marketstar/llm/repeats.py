@@ -37,7 +37,7 @@ _CHUNK = 2 << 20
 def anchored_runs(data: np.ndarray, bounds: np.ndarray, length: int) -> Iterator[tuple[np.ndarray, ...]]:
     """Runs of neighbouring strings with the same anchor: anchors, first and last + 1 start,
     and the texts' numbers. Strings stay within one text."""
-    gram = length // 2
+    gram = length // 3 + 1  # shorter ones are shared by chance, longer ones make more runs
     width = length - gram + 1
     for a in range(0, len(data), SLICE):
         part = data[a:a + SLICE + length - 1]
