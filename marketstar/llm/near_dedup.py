@@ -15,11 +15,14 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from marketstar.llm.blocks import BLOCK, by_block, read_block, write_block
 from marketstar.llm.components import connected_components
-from marketstar.llm.scratch import stored
+from marketstar.llm.scratch import new_folder, stored
+from marketstar.llm.warc import open_fs
 from marketstar.llm.words import WHITE_SPACE, hashed_words, mixed, pieces
 
 N_HASHES = 64
@@ -28,6 +31,7 @@ DEPTH = 12          # signature positions in an order's sort key
 LEAST_DEPTH = 3     # shared positions that make two documents candidates
 REGION_DOCS = 1000
 REGION_SHINGLES = 2_000_000
+_ROW_BITS = 24  # a place's low bits: the row in its block
 
 _rng = np.random.default_rng(20240501)
 _FACTORS = _rng.integers(1, 2 ** 63, N_HASHES, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -59,9 +63,14 @@ def signature(shingles: np.ndarray) -> np.ndarray:
     return (mixed(least) >> np.uint64(48)).astype(">u2")
 
 
-def _features(width: int):
+def _features(width: int, folder: str):
+    """Pack the texts as blocks; give each document's place, set size and hash, and signature."""
     def run(batches):
-        for batch in pieces(batches, 1):
+        where, root = open_fs(folder)
+        block = (TaskContext.get().partitionId() << 16) - 1
+        for batch in pieces(batches, 1, BLOCK):
+            block += 1
+            write_block(where, root, block, batch)
             n, lo, hi, signatures = [], [], [], []
             for s in shingle_sets(batch.column(1), width):
                 n.append(len(s))
@@ -70,8 +79,9 @@ def _features(width: int):
                 signatures.append(signature(s).tobytes() if len(s) else None)
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array(n, pa.int64()), pa.array(lo, pa.int64()),
-                 pa.array(hi, pa.int64()), pa.array(signatures, pa.binary())],
-                ["doc_id", "n_shingles", "lo", "hi", "signature"])
+                 pa.array(hi, pa.int64()), pa.array(signatures, pa.binary()),
+                 pa.array((block << _ROW_BITS) + np.arange(len(batch)))],
+                ["doc_id", "n_shingles", "lo", "hi", "signature", "place"])
     return run
 
 
@@ -86,8 +96,8 @@ def _orders(batches):
             keys = np.ascontiguousarray(s[:, own])
             yield pa.RecordBatch.from_arrays(
                 [pa.array(np.full(len(s), order, np.int32)),
-                 pa.array([k.tobytes() for k in keys], pa.binary()), batch.column(0), batch.column(2)],
-                ["order", "key", "doc_id", "n_shingles"])
+                 pa.array([k.tobytes() for k in keys], pa.binary()), batch.column(0), batch.column(2), batch.column(3)],
+                ["order", "key", "doc_id", "n_shingles", "place"])
 
 
 def _regions_of(common: np.ndarray, sizes: np.ndarray, depth: int) -> Iterator[tuple[int, int]]:
@@ -119,7 +129,7 @@ def _regions(batches):
     stretch's ends, by its prefix, so that both parts of a region cut there meet again."""
     key_type = np.dtype((">u2", DEPTH))
 
-    def run_regions(orders, keys, ids, sizes, border):
+    def run_regions(orders, keys, ids, sizes, places, border):
         common = np.cumprod(keys[1:] == keys[:-1], axis=1).sum(axis=1)
         for a, b in _regions_of(common, sizes, LEAST_DEPTH):
             if border:
@@ -129,18 +139,18 @@ def _regions(batches):
                 name = mixed(ids[a:b].astype(np.uint64)).sum()
             else:
                 continue
-            yield np.full(b - a, name.view(np.int64)), ids[a:b]
+            yield np.full(b - a, name.view(np.int64)), ids[a:b], places[a:b]
 
     def packed(found):
         return pa.RecordBatch.from_arrays(
-            [pa.array(np.concatenate([f[k] for f in found])) for k in (0, 1)], ["region", "doc_id"])
+            [pa.array(np.concatenate([f[k] for f in found])) for k in range(3)], ["region", "doc_id", "place"])
 
     held, first = None, True
     for batch in batches:
         if not len(batch):
             continue
         now = [batch.column(0).to_numpy(), np.frombuffer(b"".join(batch.column(1).to_pylist()), key_type.base)
-               .reshape(-1, DEPTH), batch.column(2).to_numpy(), batch.column(3).to_numpy()]
+               .reshape(-1, DEPTH), *[batch.column(k).to_numpy() for k in (2, 3, 4)]]
         if held is not None:
             now = [np.concatenate(x) for x in zip(held, now)]
         orders, keys = now[0], now[1]
@@ -161,12 +171,18 @@ def _regions(batches):
         yield packed(found)
 
 
-def _packed_sets(width: int):
+def _sets(width: int, folder: str):
+    """For rows of (block, row, region, doc_id): the region, the document and its shingles."""
     def run(batches):
-        for batch in pieces(batches, 1):
-            sets = [s.tobytes() for s in shingle_sets(batch.column(1), width)]
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(sets, pa.large_binary())],
-                                             ["member", "shingles"])
+        where, root = open_fs(folder)
+        for block, (row, region, doc_id) in by_block(batches):
+            needed, at = np.unique(row, return_inverse=True)
+            texts = read_block(where, root, block).column(1).take(pa.array(needed))
+            sets = [s.tobytes() for s in shingle_sets(texts, width)]
+            for a in range(0, len(row), 500):
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(region[a:a + 500]), pa.array(doc_id[a:a + 500]),
+                     pa.array([sets[i] for i in at[a:a + 500].tolist()], pa.binary())], ["region", "doc_id", "shingles"])
     return run
 
 
@@ -235,23 +251,28 @@ def near_duplicates(docs: DataFrame, width: int = 5, similarity: float = 0.8) ->
     component and is kept. Other columns of `docs` are not read.
     """
     docs = docs.select("doc_id", "text")
+    folder = new_folder(docs.sparkSession, "texts")
+    where, root = open_fs(folder)
+    where.create_dir(root)
     features = stored(docs.mapInArrow(
-        _features(width), "doc_id long, n_shingles long, lo long, hi long, signature binary"), "features")
+        _features(width, folder),
+        "doc_id long, n_shingles long, lo long, hi long, signature binary, place long"), "features")
     alike = ["n_shingles", "lo", "hi"]
     # One document stands for all with the same set.
     classes = stored(features.filter("n_shingles > 0 and doc_id is not null").groupBy(*alike)
-                     .agg(F.min("doc_id").alias("first"), F.min("signature").alias("signature")), "classes")
-    orders = (classes.select("first", "signature", "n_shingles")
-              .mapInArrow(_orders, "order int, key binary, doc_id long, n_shingles long"))
+                     .agg(F.min(F.struct("doc_id", "place")).alias("one"), F.min("signature").alias("signature"))
+                     .select(*alike, "one.*", "signature").withColumnRenamed("doc_id", "first"), "classes")
+    orders = (classes.select("first", "signature", "n_shingles", "place")
+              .mapInArrow(_orders, "order int, key binary, doc_id long, n_shingles long, place long"))
     regions = stored(orders.repartitionByRange("order", "key", "doc_id")
                      .sortWithinPartitions("order", "key", "doc_id")
-                     .mapInArrow(_regions, "region long, doc_id long").distinct(), "regions")
+                     .mapInArrow(_regions, "region long, doc_id long, place long").distinct(), "regions")
     regions = regions.join(regions.groupBy("region").count().filter("count > 1"), "region", "left_semi")
-    members = regions.select(F.col("doc_id").alias("id")).distinct()
-    sets = stored(docs.join(members, F.col("doc_id") == F.col("id"), "left_semi")
-                  .mapInArrow(_packed_sets(width), "member long, shingles binary"), "shingles")
-    links = (regions.join(sets, F.col("doc_id") == F.col("member"))
-             .select("region", "doc_id", "shingles").repartition("region")
+    sets = (regions.select(F.shiftright("place", _ROW_BITS).alias("block"),
+                           F.col("place").bitwiseAND((1 << _ROW_BITS) - 1).alias("row"), "region", "doc_id")
+            .repartition("block").sortWithinPartitions("block", "row")
+            .mapInArrow(_sets(width, folder), "region long, doc_id long, shingles binary"))
+    links = (sets.repartition("region")
              .sortWithinPartitions("region", "doc_id").mapInArrow(_links(similarity), "a long, b long"))
     roots = connected_components(links, "a", "b")
     groups = stored(classes.join(roots, F.col("first") == F.col("node"), "left")

@@ -15,8 +15,6 @@ and read the blocks they need, so no text is shuffled.
 
 from __future__ import annotations
 
-import hashlib
-import uuid
 from collections.abc import Iterator
 
 import numpy as np
@@ -25,11 +23,11 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from marketstar.llm.blocks import BLOCK, by_block, read_block, write_block
 from marketstar.llm.scratch import new_folder, stored
 from marketstar.llm.warc import open_fs
 from marketstar.llm.words import SLICE, mixed, pieces, powers, text_bytes
 
-BLOCK = 2 << 20
 _RUN_BITS = 24  # a position's low bits: the run's number in its block
 _CHUNK = 2 << 20
 
@@ -71,11 +69,6 @@ def _runs(column: pa.Array, length: int) -> tuple[np.ndarray, ...]:
     return tuple(np.concatenate(x) for x in zip(*runs)) if runs else (none.astype(np.uint64), none, none, none)
 
 
-def _read_block(where, root: str, block: int) -> pa.RecordBatch:
-    with where.open_input_stream(f"{root}/{block}", compression=None) as f:
-        return pa.ipc.open_stream(f).read_next_batch()
-
-
 def _pack(folder: str, length: int):
     """Write the texts as blocks; give each document's distinct anchors with their places, and
     a row without anchor for the block."""
@@ -83,11 +76,7 @@ def _pack(folder: str, length: int):
         where, root = open_fs(folder)
         block = TaskContext.get().partitionId() << 16
         for batch in pieces(batches, 1, BLOCK):
-            name = f"{root}/{uuid.uuid4().hex}"
-            with where.open_output_stream(name, compression=None) as f, pa.ipc.new_stream(
-                    f, batch.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as out:
-                out.write_batch(batch)
-            where.move(name, f"{root}/{block}")  # whole or not at all; a repeated task writes the same
+            write_block(where, root, block, batch)
             anchors, _, _, text = _runs(batch.column(1), length)
             number = np.arange(len(anchors))
             known = ~np.asarray(batch.column(0).is_null())[text] if len(text) else text > 0
@@ -127,30 +116,12 @@ def _shared(batches):
                                           pa.array(np.concatenate(out) & ((1 << _RUN_BITS) - 1))], ["block", "run"])
 
 
-def _by_block(batches) -> Iterator[tuple[int, list[np.ndarray]]]:
-    """The rows of each block, from batches sorted by block (the first column)."""
-    held: list[list[np.ndarray]] = []
-    now = None
-    for batch in batches:
-        columns = [c.to_numpy() for c in batch.columns]
-        cut = np.flatnonzero(np.diff(columns[0], prepend=-1, append=-1))
-        for a, b in zip(cut[:-1], cut[1:]):
-            block = int(columns[0][a])
-            if block != now and held:
-                yield now, [np.concatenate(x) for x in zip(*held)]
-                held = []
-            now = block
-            held.append([c[a:b] for c in columns[1:]])
-    if held:
-        yield now, [np.concatenate(x) for x in zip(*held)]
-
-
 def _contexts(folder: str, length: int):
     """For every run with a shared anchor, the bytes that its strings cover."""
     def run(batches):
         where, root = open_fs(folder)
-        for block, (wanted,) in _by_block(batches):
-            batch = _read_block(where, root, block)
+        for block, (wanted,) in by_block(batches):
+            batch = read_block(where, root, block)
             data, _ = text_bytes(batch.column(1))
             anchors, first, last, text = _runs(batch.column(1), length)
             # A document's other runs with the same anchor belong to it too.
@@ -265,8 +236,8 @@ def _kept(folder: str):
 
     def run(batches):
         where, root = open_fs(folder)
-        for block, (start, end) in _by_block(batches):
-            batch = _read_block(where, root, block)
+        for block, (start, end) in by_block(batches):
+            batch = read_block(where, root, block)
             data, bounds = text_bytes(batch.column(1))
             change = np.zeros(len(data) + 1, np.int32)
             np.add.at(change, start, 1)
