@@ -7,6 +7,10 @@ that share their longest common prefixes form a region; where many share a prefi
 region is taken deeper, until it is small enough to compare. Every pair within a region is
 then confirmed on the full sets, so a region costs one bounded task however many copies a
 text has, and links are exact. Regions met again in another order are compared once.
+
+A region taken deeper parts some similar documents. All documents of such crowded places are
+therefore sorted in further orders, and regions that hold more than one group found so far
+are compared, which joins documents that resemble only a few members of a very large group.
 """
 
 from __future__ import annotations
@@ -26,7 +30,8 @@ from marketstar.llm.warc import open_fs
 from marketstar.llm.words import WHITE_SPACE, hashed_words, mixed, pieces
 
 N_HASHES = 64
-N_ORDERS = 16
+STARTS = np.arange(0, N_HASHES, 4)       # where each order starts in the signature
+MORE_STARTS = np.arange(1, N_HASHES, 2)  # further orders for crowded places
 DEPTH = 12          # signature positions in an order's sort key
 LEAST_DEPTH = 3     # shared positions that make two documents candidates
 REGION_DOCS = 1000
@@ -85,19 +90,20 @@ def _features(width: int, folder: str):
     return run
 
 
-def _orders(batches):
+def _orders(starts: np.ndarray):
     """Every signature in each of the orders: its hashes from another start on."""
-    places = (np.arange(N_ORDERS)[:, None] * (N_HASHES // N_ORDERS) + np.arange(DEPTH)) % N_HASHES
-    for batch in batches:
-        if not len(batch):
-            continue
-        s = np.frombuffer(b"".join(batch.column(1).to_pylist()), ">u2").reshape(-1, N_HASHES)
-        for order, own in enumerate(places):
-            keys = np.ascontiguousarray(s[:, own])
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(np.full(len(s), order, np.int32)),
-                 pa.array([k.tobytes() for k in keys], pa.binary()), batch.column(0), batch.column(2), batch.column(3)],
-                ["order", "key", "doc_id", "n_shingles", "place"])
+    def run(batches):
+        for batch in batches:
+            if not len(batch):
+                continue
+            s = np.frombuffer(b"".join(batch.column(1).to_pylist()), ">u2").reshape(-1, N_HASHES)
+            for start in starts:
+                keys = np.ascontiguousarray(s[:, (start + np.arange(DEPTH)) % N_HASHES])
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(np.full(len(s), start, np.int32)), pa.array([k.tobytes() for k in keys], pa.binary()),
+                     batch.column(0), batch.column(2), batch.column(3)],
+                    ["order", "key", "doc_id", "n_shingles", "place"])
+    return run
 
 
 def _regions_of(common: np.ndarray, sizes: np.ndarray, depth: int) -> Iterator[tuple[int, int]]:
@@ -126,26 +132,29 @@ def _regions_of(common: np.ndarray, sizes: np.ndarray, depth: int) -> Iterator[t
 def _regions(batches):
     """Regions of two or more documents in one sorted stretch of the orders. A region is
     named by its members, so that it has the same name in every order; one that touches the
-    stretch's ends, by its prefix, so that both parts of a region cut there meet again."""
+    stretch's ends, by its prefix, so that both parts of a region cut there meet again.
+    Rows are `parted` if documents with the same least prefix may be in another region."""
     key_type = np.dtype((">u2", DEPTH))
 
-    def run_regions(orders, keys, ids, sizes, places, border):
+    def run_regions(orders, keys, ids, sizes, places, border, parted):
         common = np.cumprod(keys[1:] == keys[:-1], axis=1).sum(axis=1)
         for a, b in _regions_of(common, sizes, LEAST_DEPTH):
+            parted = parted or border or b - a < len(ids)
             if border:
                 head = np.concatenate(([orders[0]], keys[a, :LEAST_DEPTH if b - a == len(ids) else DEPTH]))
                 name = mixed(head.astype(np.uint64) * _PLACES[:len(head)]).sum()
-            elif b - a > 1:
+            elif b - a > 1 or parted:
                 name = mixed(ids[a:b].astype(np.uint64)).sum()
             else:
                 continue
-            yield np.full(b - a, name.view(np.int64)), ids[a:b], places[a:b]
+            yield np.full(b - a, name.view(np.int64)), ids[a:b], places[a:b], np.full(b - a, parted)
 
     def packed(found):
         return pa.RecordBatch.from_arrays(
-            [pa.array(np.concatenate([f[k] for f in found])) for k in range(3)], ["region", "doc_id", "place"])
+            [pa.array(np.concatenate([f[k] for f in found])) for k in range(4)],
+            ["region", "doc_id", "place", "parted"])
 
-    held, first = None, True
+    held, first, rest = None, True, False
     for batch in batches:
         if not len(batch):
             continue
@@ -159,15 +168,15 @@ def _regions(batches):
         cut = [0, *new]
         found = []
         for a, b in zip(cut[:-1], cut[1:]):
-            found += run_regions(*[x[a:b] for x in now], border=first)
-            first = False
+            found += run_regions(*[x[a:b] for x in now], border=first, parted=rest)
+            first = rest = False
         held = [x[cut[-1]:] for x in now]
         if len(held[0]) > 20 * REGION_DOCS:  # a prefix shared by very many: compare what is here
-            found += run_regions(*held, border=False)
-            held, first = None, False
+            found += run_regions(*held, border=first, parted=True)
+            held, first, rest = None, False, True
         if found:
             yield packed(found)
-    if held is not None and (found := list(run_regions(*held, border=True))):
+    if held is not None and (found := list(run_regions(*held, border=True, parted=rest))):
         yield packed(found)
 
 
@@ -242,6 +251,26 @@ def _links(similarity: float):
     return run
 
 
+def _neighbours(classes: DataFrame, starts: np.ndarray) -> DataFrame:
+    """The regions of the orders with these starts: region, doc_id, place, parted."""
+    orders = (classes.select("first", "signature", "n_shingles", "place")
+              .mapInArrow(_orders(starts), "order int, key binary, doc_id long, n_shingles long, place long"))
+    return stored(orders.repartitionByRange("order", "key", "doc_id")
+                  .sortWithinPartitions("order", "key", "doc_id")
+                  .mapInArrow(_regions, "region long, doc_id long, place long, parted boolean")
+                  .groupBy("region", "doc_id", "place").agg(F.max("parted").alias("parted")), "regions")
+
+
+def _confirmed(regions: DataFrame, width: int, folder: str, similarity: float) -> DataFrame:
+    """Links (a, b) from documents to the smallest one they reach within their region."""
+    sets = (regions.select(F.shiftright("place", _ROW_BITS).alias("block"),
+                           F.col("place").bitwiseAND((1 << _ROW_BITS) - 1).alias("row"), "region", "doc_id")
+            .repartition("block").sortWithinPartitions("block", "row")
+            .mapInArrow(_sets(width, folder), "region long, doc_id long, shingles binary"))
+    return (sets.repartition("region").sortWithinPartitions("region", "doc_id")
+            .mapInArrow(_links(similarity), "a long, b long"))
+
+
 def near_duplicates(docs: DataFrame, width: int = 5, similarity: float = 0.8) -> DataFrame:
     """Per document: doc_id, n_shingles, component_id (the smallest doc_id reachable over
     near-duplicate links, its own included) and kept (whether it is that one).
@@ -262,19 +291,17 @@ def near_duplicates(docs: DataFrame, width: int = 5, similarity: float = 0.8) ->
     classes = stored(features.filter("n_shingles > 0 and doc_id is not null").groupBy(*alike)
                      .agg(F.min(F.struct("doc_id", "place")).alias("one"), F.min("signature").alias("signature"))
                      .select(*alike, "one.*", "signature").withColumnRenamed("doc_id", "first"), "classes")
-    orders = (classes.select("first", "signature", "n_shingles", "place")
-              .mapInArrow(_orders, "order int, key binary, doc_id long, n_shingles long, place long"))
-    regions = stored(orders.repartitionByRange("order", "key", "doc_id")
-                     .sortWithinPartitions("order", "key", "doc_id")
-                     .mapInArrow(_regions, "region long, doc_id long, place long").distinct(), "regions")
-    regions = regions.join(regions.groupBy("region").count().filter("count > 1"), "region", "left_semi")
-    sets = (regions.select(F.shiftright("place", _ROW_BITS).alias("block"),
-                           F.col("place").bitwiseAND((1 << _ROW_BITS) - 1).alias("row"), "region", "doc_id")
-            .repartition("block").sortWithinPartitions("block", "row")
-            .mapInArrow(_sets(width, folder), "region long, doc_id long, shingles binary"))
-    links = (sets.repartition("region")
-             .sortWithinPartitions("region", "doc_id").mapInArrow(_links(similarity), "a long, b long"))
-    roots = connected_components(links, "a", "b")
+    regions = _neighbours(classes, STARTS)
+    several = regions.groupBy("region").count().filter("count > 1")
+    roots = connected_components(_confirmed(regions.join(several, "region", "left_semi"), width, folder, similarity),
+                                 "a", "b")
+    crowded = regions.filter("parted").select(F.col("doc_id").alias("first")).distinct()
+    regions = _neighbours(classes.join(crowded, "first", "left_semi"), MORE_STARTS)
+    root = F.coalesce("root", "doc_id")
+    apart = (regions.join(roots, F.col("doc_id") == F.col("node"), "left").groupBy("region")
+             .agg(F.min(root).alias("least"), F.max(root).alias("most")).filter("least < most"))
+    links = _confirmed(regions.join(apart, "region", "left_semi"), width, folder, similarity)
+    roots = connected_components(roots.toDF("a", "b").unionByName(links), "a", "b")
     groups = stored(classes.join(roots, F.col("first") == F.col("node"), "left")
                     .select(*[F.col(c).alias(f"of_{c}") for c in alike],
                             F.coalesce("root", "first").alias("least")), "groups")

@@ -59,6 +59,26 @@ def test_groups_equal_all_pairs(docs, rows):
     assert all(r.kept == (r.doc_id == r.component_id) for r in got if r.doc_id is not None)
 
 
+def test_documents_like_one_member_of_a_large_group(spark):
+    """Each of the last 60 documents is close enough to very few of the 3,000 copies."""
+    rng = random.Random(5)
+    base = [f"w{i}" for i in range(200)]
+    copies = []
+    for i in range(3000):
+        copy = list(base)
+        for place in rng.sample(range(5, 195), 2):
+            copy[place] = f"c{i}"
+        copies.append(copy)
+    for i in range(60):
+        near = list(rng.choice(copies))
+        for place in (20 + i, 90 + i, 199 - i // 2):
+            near[place] = f"n{i}"
+        copies.append(near)
+    docs = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(copies)], "doc_id long, text string")
+    got = near_dedup.near_duplicates(docs.repartition(8)).groupBy("component_id").count().collect()
+    assert [tuple(r) for r in got] == [(0, len(copies))]
+
+
 def test_large_regions_are_cut_between_distant_neighbours(monkeypatch):
     monkeypatch.setattr(near_dedup, "REGION_DOCS", 4)
     common = np.array([9, 9, 3, 9, 9, 9, 9, 4, 9])
