@@ -494,3 +494,24 @@ def delivery_routes(spark: SparkSession, source_dir: str) -> DataFrame:
     """Delivery days, delay days and late rate per seller-state to customer-state route."""
     wh = _wh(spark, source_dir)
     return M.delivery_routes(wh.table("fact_order_item"), wh.table("dim_seller"), wh.table("dim_customer"))
+
+
+def repeat_customer_cohorts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Share of customers who order again within 30, 90 and 365 days, by first-purchase month."""
+    wh = _wh(spark, source_dir)
+    return K.repeat_customer_cohorts(wh.raw("buyers"), wh.raw("purchases"))
+
+
+def mart_payment_methods(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Monthly payments by customer place, payment type and installment band, stored as a mart."""
+    wh = _wh(spark, source_dir)
+    mart = M.mart_payment_methods(wh.table("fact_payment"), wh.table("dim_date"), wh.table("dim_customer"),
+                                  wh.table("dim_payment_type"), wh.rows("dim_date"), wh.rows("dim_payment_type"))
+    layer = wh.layer_of("sales_performance")
+    return wh.store.read(layer, "payment_methods", wh.store.write(mart, layer, "payment_methods"))
+
+
+def seller_late_dispatch(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How often each seller's orders reach the carrier late, and their late deliveries."""
+    wh = _wh(spark, source_dir)
+    return M.seller_late_dispatch(wh.table("stg_order_items"), wh.table("stg_orders"))

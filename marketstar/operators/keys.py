@@ -42,13 +42,13 @@ def with_dense_key(df: DataFrame, name: str, start: int | Column = 1) -> DataFra
     return keyed.select(name, *df.columns)
 
 
-def with_unique_key(df: DataFrame, name: str) -> DataFrame:
-    """Add `name`: unique LongType keys without an extra pass (gaps between partitions).
+def with_unique_key(df: DataFrame, name: str, start: int = 0) -> DataFrame:
+    """Add `name`: unique LongType keys from `start` on, with gaps between partitions.
 
-    For large facts that are written once: uniqueness comes from the partition index,
-    so it holds even when a task is recomputed.
+    For tables that are written once: there is no extra pass, and uniqueness comes from
+    the partition index, so it holds even when a task is recomputed.
     """
-    return df.select(F.monotonically_increasing_id().alias(name), *df.columns)
+    return df.select((F.monotonically_increasing_id() + F.lit(start)).alias(name), *df.columns)
 
 
 def with_global_rank(df: DataFrame, value: str, name: str, descending: bool = True,

@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketstar.functions.expressions import record_hash
-from marketstar.operators.keys import with_dense_key
+from marketstar.operators.keys import with_unique_key
 
 OPEN_END = dt.date(9999, 12, 31)
 
@@ -41,16 +41,20 @@ def scd2_apply(dim: DataFrame, snapshot: DataFrame, key: str, sk: str, tracked:
     keep the key's current value, or the given default for a new key. New surrogate keys
     continue above the highest existing one.
 
-    Dimension rows and distinct snapshot rows are unioned and every decision is taken
-    by one window partitioned by the natural key, so the whole apply shuffles once and
-    a key's rows (its few versions and snapshot rows) meet in one task.
+    Only versions of the snapshot's keys are worked on; all other rows pass straight to
+    the result. Those versions and the distinct snapshot rows are unioned and every decision
+    is taken by one window partitioned by the natural key, so a key's rows (its few versions
+    and snapshot rows) meet in one task.
     """
     d = F.lit(change_date)
     carry_current = carry_current or {}
     attrs = [key, *tracked, *untracked]
     from_snapshot = [c for c in attrs if c not in carry_current]
     snap = snapshot.select(*from_snapshot).distinct().withColumn("_is_snap", F.lit(True))
-    u = dim.withColumn("_is_snap", F.lit(False)).unionByName(snap, allowMissingColumns=True)
+    keys = snapshot.select(F.col(key).alias("_touched")).distinct()
+    is_touched = F.col(key).eqNullSafe(F.col("_touched"))
+    touched = dim.join(keys, is_touched, "left_semi")
+    u = touched.withColumn("_is_snap", F.lit(False)).unionByName(snap, allowMissingColumns=True)
 
     w = Window.partitionBy(key)
     is_snap = F.col("_is_snap")
@@ -96,8 +100,9 @@ def scd2_apply(dim: DataFrame, snapshot: DataFrame, key: str, sk: str, tracked:
                      d.alias("valid_from"), F.lit(OPEN_END).alias("valid_to"),
                      F.lit(True).alias("is_current"), F.col("_s_hash").alias("record_hash")))
     top = dim.agg(F.max(sk).alias("m")).first()["m"]
-    fresh = with_dense_key(fresh, sk, start=(top or 0) + 1)
-    return kept.unionByName(fresh.select(*kept.columns)), rejected
+    fresh = with_unique_key(fresh, sk, start=(top or 0) + 1)
+    untouched = dim.join(keys, is_touched, "left_anti").select(*kept.columns)
+    return untouched.unionByName(kept).unionByName(fresh.select(*kept.columns)), rejected
 
 
 def scd1_overwrite(dim: DataFrame, snapshot: DataFrame, key: str, attrs: Sequence[str]) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
 from marketstar.functions import expressions as X
-from marketstar.operators.keys import with_dense_key
+from marketstar.operators.keys import with_dense_key, with_unique_key
 
 FIRST_VALID_FROM = dt.date(2016, 1, 1)
 OPEN_END = dt.date(9999, 12, 31)
@@ -62,7 +62,7 @@ def dim_date(stg_orders: DataFrame, stg_order_items: DataFrame, stg_reviews: Dat
 
 
 def dim_customer(stg_customers: DataFrame) -> DataFrame:
-    return with_dense_key(stg_customers, "customer_sk")
+    return with_unique_key(stg_customers, "customer_sk")
 
 
 def order_profile(stg_orders: DataFrame) -> DataFrame:
@@ -143,7 +143,7 @@ def dim_product(stg_products: DataFrame, stg_order_items: DataFrame, stg_orders:
     """First product version: valid from the first sale (2016-01-01 without one)."""
     first = first_sale_by_product(stg_order_items, stg_orders)
     rows = stg_products.join(first, "product_id", "left")
-    return with_dense_key(_history(rows, "_first_sale", PRODUCT_TRACKED), "product_sk")
+    return with_unique_key(_history(rows, "_first_sale", PRODUCT_TRACKED), "product_sk")
 
 
 def dim_seller(stg_sellers: DataFrame, performance: DataFrame) -> DataFrame:
@@ -153,7 +153,7 @@ def dim_seller(stg_sellers: DataFrame, performance: DataFrame) -> DataFrame:
     rows = stg_sellers.join(perf, "seller_id", "left")
     cols = ["seller_id", "seller_zip_code_prefix", "seller_city", "seller_state", "seller_region",
             "seller_performance_segment", "_first_sale"]
-    return with_dense_key(_history(rows.select(*cols), "_first_sale", SELLER_TRACKED), "seller_sk")
+    return with_unique_key(_history(rows.select(*cols), "_first_sale", SELLER_TRACKED), "seller_sk")
 
 
 def dim_order_status(stg_orders: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
@@ -185,3 +185,34 @@ def olap_sales_cube(fact_order_item: DataFrame, dim_date: DataFrame, dim_custome
              distinct_per_set("customer_sk", "customer_count"))
     return g.select(*CUBE_COLUMNS, "grouping_level", "order_count", "customer_count",
                     "total_revenue", "total_freight_value")
+
+
+def repeat_customer_cohorts(buyers: DataFrame, purchases: DataFrame) -> DataFrame:
+    """Per month of first purchase: customers, and the share that order again within 30, 90
+    and 365 days.
+
+    A customer is a customer_unique_id; an order counts once, at its earliest purchase time,
+    for every customer that its customer_ids belong to. A rate leaves out customers whose days
+    are not yet over at the latest purchase. Only a customer's first two orders are kept
+    before the shuffle by customer, so very frequent buyers cost no more than others.
+    """
+    at = "order_purchase_timestamp"
+    orders = purchases.groupBy("order_id").agg(F.min(at).alias("ordered_at")).where("ordered_at IS NOT NULL")
+    owners = (purchases.select("order_id", "customer_id").distinct()
+              .join(buyers.select("customer_id", "customer_unique_id").distinct(), "customer_id")
+              .where("customer_unique_id IS NOT NULL").select("order_id", "customer_unique_id").distinct())
+    nth = F.row_number().over(Window.partitionBy("customer_unique_id").orderBy("ordered_at", "order_id"))
+    firsts = (owners.join(orders, "order_id").withColumn("nth", nth).where("nth <= 2")
+              .groupBy("customer_unique_id")
+              .agg(F.min("ordered_at").alias("first"),
+                   F.max(F.when(F.col("nth") == 2, F.col("ordered_at"))).alias("second"))
+              .withColumn("latest", purchases.select(F.max(at)).scalar()))
+    rates = []
+    for days in (30, 90, 365):
+        span = days * X.MICROS_PER_DAY
+        over = F.timestamp_diff("MICROSECOND", F.col("first"), F.col("latest")) >= span
+        again = F.timestamp_diff("MICROSECOND", F.col("first"), F.col("second")) <= span
+        rates.append(X.ratio(X.count_when(over & again), F.count_if(over), 4, num_scale=0)
+                     .alias(f"repeat_rate_{days}d"))
+    return (firsts.groupBy(F.year("first").alias("year"), F.month("first").alias("month"))
+            .agg(F.count(F.lit(1)).alias("customer_count"), *rates))

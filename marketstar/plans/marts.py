@@ -262,3 +262,46 @@ def delivery_routes(fact_order_item: DataFrame, dim_seller: DataFrame, dim_custo
     return g.select("seller_state", "customer_state", "order_count", "delivered_count",
                     "avg_delivery_days", "avg_delay_days",
                     X.ratio("late_count", "order_count", 4, num_scale=0).alias("late_delivery_rate"))
+
+
+def mart_payment_methods(fact_payment: DataFrame, dim_date: DataFrame, dim_customer: DataFrame,
+                         dim_payment_type: DataFrame, date_rows: int | None = None,
+                         payment_type_rows: int | None = None) -> DataFrame:
+    """Monthly payments by customer place, payment type and installment band.
+
+    Every payment counts, whatever its order's status; an order paid in several ways counts
+    in each of their groups.
+    """
+    f = fact_payment.select("order_id", "order_purchase_date_sk", "customer_sk", "payment_type_sk", "payment_value")
+    f = with_month_and_place(f, "order_purchase_date_sk", dim_date, dim_customer, date_rows)
+    f = lookup(f, dim_payment_type, ["payment_type_sk"], ["payment_type_sk"],
+               ["payment_type", "installment_band"], payment_type_rows)
+    return f.groupBy(*MONTH_KEYS, "payment_type", "installment_band").agg(
+        F.count(F.lit(1)).alias("payment_count"),
+        F.count_distinct("order_id").alias("order_count"),
+        F.sum("payment_value").cast(DecimalType(28, 2)).alias("total_payment_value"),
+        X.exact_mean("payment_value").alias("avg_payment_value"))
+
+
+def seller_late_dispatch(stg_order_items: DataFrame, stg_orders: DataFrame) -> DataFrame:
+    """Per seller: orders handed to the carrier after the shipping limit, and late deliveries
+    with and without such a late dispatch.
+
+    Only orders with a carrier date count, each once per seller. An order is dispatched late
+    if its latest carrier date is after the seller's earliest limit in it, so lines and orders
+    are reduced to one row each before they are joined.
+    """
+    orders = (stg_orders.where("order_delivered_carrier_date IS NOT NULL").groupBy("order_id")
+              .agg(F.max("order_delivered_carrier_date").alias("dispatched"),
+                   F.max("is_late_delivery").alias("late_delivery")))
+    late = F.col("dispatched") > F.col("limit")
+    return (stg_order_items.where("seller_id IS NOT NULL").groupBy("seller_id", "order_id")
+            .agg(F.min("shipping_limit_date").alias("limit"))
+            .join(orders, "order_id").groupBy("seller_id")
+            .agg(F.count(F.lit(1)).alias("order_count"),
+                 X.count_when(late).alias("late_dispatch_count"),
+                 X.count_when(F.col("late_delivery")).alias("late_delivery_count"),
+                 X.count_when(late & F.col("late_delivery")).alias("late_delivery_after_late_dispatch_count"))
+            .select("seller_id", "order_count", "late_dispatch_count",
+                    X.ratio("late_dispatch_count", "order_count", 4, num_scale=0).alias("late_dispatch_rate"),
+                    "late_delivery_count", "late_delivery_after_late_dispatch_count"))

@@ -166,7 +166,7 @@ def test_seller_snapshot_apply_rules(spark):
     assert (old_s1.valid_to, old_s1.is_current, old_s1.seller_city) == (d, False, "Campinas")
     assert (new_s1.seller_region, new_s1.seller_performance_segment, new_s1.is_current) == (
         "South", "Top Seller", True)
-    assert new_s1.seller_sk == 4 or new_s1.seller_sk == 5
+    assert new_s1.seller_sk > 3 and new_s1.seller_sk != rows[("s9", d)].seller_sk
     s2 = rows[("s2", start)]
     assert (s2.seller_sk, s2.seller_city, s2.seller_zip_code_prefix, s2.is_current) == (2, "Olinda", 201, True)
     assert ("s2", d) not in rows
