@@ -10,7 +10,8 @@ text has, and links are exact. Regions met again in another order are compared o
 
 A region taken deeper parts some similar documents. All documents of such crowded places are
 therefore sorted in further orders, and regions that hold more than one group found so far
-are compared, which joins documents that resemble only a few members of a very large group.
+are compared. A document that resembles only a few members of a very large group is then less
+likely to be missed, but it still can be.
 """
 
 from __future__ import annotations
