@@ -444,6 +444,12 @@ def sales_by_category_as_of_purchase(spark: SparkSession, source_dir: str) -> Da
     return H.sales_by_category_as_of_purchase(rows)
 
 
+def seller_segment_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    """When each seller was in which performance segment, as known on each day."""
+    wh = _wh(spark, source_dir)
+    return H.seller_segment_history(wh.table("stg_sellers"), wh.table("stg_order_items"), wh.table("stg_orders"))
+
+
 # ------------------------------------------------------------------ streams and approximations
 def orders_stream_staging(spark: SparkSession, source_dir: str) -> DataFrame:
     """Orders cleaned as they stream in, one copy of each distinct cleaned row."""
@@ -469,7 +475,7 @@ def approx_sales_performance(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def seller_sales_as_of_sale(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Monthly valid-item revenue per seller region and segment as classified at sale time."""
+    """Monthly valid-item revenue per seller region as it was at the sale."""
     wh = _wh(spark, source_dir)
     rows = H.items_with_seller_as_of_sale(wh.table("stg_order_items"), wh.table("stg_orders"),
                                           H.built_history(wh, "seller", replay=True))

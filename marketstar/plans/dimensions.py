@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
@@ -21,9 +21,6 @@ OPEN_END = dt.date(9999, 12, 31)
 PRODUCT_TRACKED = ("product_category_name_english", "product_weight_band", "product_size_band")
 SELLER_TRACKED = ("seller_region", "seller_performance_segment")
 
-DIM_DATE_COLUMNS = ("date_sk", "full_date", "year", "quarter", "month", "month_name", "day",
-                    "day_of_week", "weekday_name", "is_weekend")
-
 
 def calendar_rows(dates: DataFrame, column: str = "full_date") -> DataFrame:
     d = F.col(column)
@@ -88,9 +85,18 @@ def items_with_orders(stg_order_items: DataFrame, stg_orders: DataFrame) -> Data
                     F.coalesce("late_rows", F.lit(0)).alias("w_late")))
 
 
-def seller_performance(stg_sellers: DataFrame, stg_order_items: DataFrame,
-                       stg_orders: DataFrame, top_revenue: float = 50000,
-                       top_late_rate: float = 0.15, standard_revenue: float = 10000) -> DataFrame:
+def performance_segment(revenue: Column, late: Column, rows: Column, top_revenue: float = 50000,
+                        top_late_rate: float = 0.15, standard_revenue: float = 10000) -> Column:
+    """A seller's segment by its revenue and the share of its rows that were late."""
+    # rate <= t  <=>  late <= t * rows, tested exactly on decimals
+    late_ok = late.cast(DecimalType(38, 6)) <= F.lit(top_late_rate).cast(DecimalType(10, 6)) * rows
+    return (F.when((revenue >= top_revenue) & late_ok, "Top Seller")
+            .when(revenue >= standard_revenue, "Standard Seller")
+            .when(revenue.isNull(), "No Sales")
+            .otherwise("Low Volume Seller"))
+
+
+def seller_performance(stg_sellers: DataFrame, stg_order_items: DataFrame, stg_orders: DataFrame) -> DataFrame:
     """Revenue, orders, per-item late rate and segment of every seller_id.
 
     The rows are those of sellers ⟕ items ⟕ orders, but each aggregate is computed
@@ -109,18 +115,12 @@ def seller_performance(stg_sellers: DataFrame, stg_order_items: DataFrame,
     revenue = (F.col("_rev") * F.col("_k")).cast(DecimalType(28, 2))
     rows = F.coalesce(F.col("_rows"), F.lit(1))
     late = F.coalesce(F.col("_late"), F.lit(0))
-    # rate <= t  <=>  late <= t * rows, tested exactly on decimals
-    late_ok = late.cast(DecimalType(38, 6)) <= F.lit(top_late_rate).cast(DecimalType(10, 6)) * rows
-    segment = (F.when((revenue >= top_revenue) & late_ok, "Top Seller")
-               .when(revenue >= standard_revenue, "Standard Seller")
-               .when(revenue.isNull(), "No Sales")
-               .otherwise("Low Volume Seller"))
     return m.select(
         "seller_id",
         revenue.alias("seller_revenue"),
         F.coalesce(F.col("_orders"), F.lit(0)).cast("long").alias("seller_order_count"),
         (late / rows).cast("double").alias("late_delivery_rate"),
-        segment.alias("seller_performance_segment"),
+        performance_segment(revenue, late, rows).alias("seller_performance_segment"),
         "first_sale_date",
     )
 

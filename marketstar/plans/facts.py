@@ -18,13 +18,6 @@ from marketstar.functions import expressions as X
 from marketstar.operators.joins import lookup
 from marketstar.operators.keys import with_unique_key
 
-FACT_ORDER_ITEM_COLUMNS = (
-    "order_item_sk", "order_id", "order_item_id", "order_purchase_date_sk", "order_approved_date_sk",
-    "order_delivered_customer_date_sk", "order_estimated_delivery_date_sk", "shipping_limit_date_sk",
-    "customer_sk", "product_sk", "seller_sk", "order_status_sk", "price", "freight_value",
-    "item_revenue", "item_total_value", "delivery_days", "delay_days", "is_late_delivery",
-    "delivery_performance_status", "has_invalid_price", "has_invalid_freight")
-
 
 def order_context(stg_orders: DataFrame, dim_customer: DataFrame, dim_order_status: DataFrame,
                   status_rows: int | None = None) -> DataFrame:

@@ -9,13 +9,14 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
 from marketstar.functions import expressions as X
 from marketstar.operators.scd import as_of_lookup, scd2_apply
-from marketstar.plans.dimensions import PRODUCT_TRACKED, SELLER_TRACKED
+from marketstar.plans.dimensions import (FIRST_VALID_FROM, OPEN_END, PRODUCT_TRACKED, SELLER_TRACKED,
+                                         performance_segment)
 from marketstar.plans.staging import clean_products
 
 PRODUCT_UNTRACKED = ("product_category_name", "product_name_length", "product_description_length",
@@ -172,3 +173,35 @@ def seller_sales_as_of_sale(as_of_items: DataFrame) -> DataFrame:
             .agg(F.count_distinct("order_id").alias("order_count"),
                  F.count(F.lit(1)).alias("order_item_count"),
                  F.sum("price").cast(DecimalType(28, 2)).alias("total_revenue")))
+
+
+def seller_segment_history(stg_sellers: DataFrame, stg_order_items: DataFrame, stg_orders: DataFrame) -> DataFrame:
+    """Each seller's performance segment over time: one row per run of days with the same one.
+
+    A day's segment counts orders purchased up to that day, and an order as late only once it
+    has been delivered, so later events never change it. Items without order have no day and
+    do not count; a seller without others is 'No Sales' throughout. Sales are summed per
+    seller and day before the running totals, so a seller has at most one row per day there.
+    """
+    bought, delivered = F.col("order_purchase_date"), F.col("order_delivered_customer_date_only")
+    event = lambda day, rows, late: F.struct(day.alias("day"), F.lit(rows).alias("rows"), F.lit(late).alias("late"))
+    events = F.array(event(bought, 1, 0), F.when(F.col("is_late_delivery"), event(F.greatest(bought, delivered), 0, 1)))
+    orders = (stg_orders.select("order_id", F.explode(events).alias("e")).where("e.day IS NOT NULL")
+              .groupBy("order_id", "e.day").agg(F.sum("e.rows").alias("rows"), F.sum("e.late").alias("late")))
+    items = (stg_order_items.groupBy("seller_id", "order_id")
+             .agg(F.sum("price").alias("price"), F.count(F.lit(1)).alias("n")))
+    per_day = (items.join(orders, "order_id").groupBy("seller_id", "day")
+               .agg(F.sum(F.col("price") * F.col("rows")).alias("revenue"),
+                    F.sum(F.col("n") * F.col("rows")).alias("rows"), F.sum(F.col("n") * F.col("late")).alias("late")))
+    sellers = stg_sellers.groupBy("seller_id").agg(F.count(F.lit(1)).alias("seller_rows"))
+    by_day = Window.partitionBy("seller_id").orderBy("day")
+    so_far = lambda c: F.sum(c).over(by_day.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    segment = performance_segment(so_far("revenue") * F.col("seller_rows"), so_far("late"), so_far("rows"))
+    starts = (sellers.join(per_day, "seller_id", "left").withColumn("seller_performance_segment", segment)
+              .withColumn("before", F.lag("seller_performance_segment").over(by_day))
+              .where("before IS NULL OR before <> seller_performance_segment"))
+    next_start = F.lead("day").over(by_day)
+    return starts.select("seller_id", "seller_performance_segment",
+                         F.coalesce("day", F.lit(FIRST_VALID_FROM)).alias("valid_from"),
+                         F.coalesce(next_start, F.lit(OPEN_END)).alias("valid_to"),
+                         next_start.isNull().alias("is_current"))
