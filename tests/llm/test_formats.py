@@ -46,6 +46,12 @@ def test_blocks_of_untidy_html():
     assert list(blocks("")) == list(blocks("<p> </p>")) == []
 
 
+@pytest.mark.parametrize("tag", ["<svg-icon></svg-icon>", "<title-bar>", "<template-x name='a'></template-x>", "<svg/>",
+                                 "<svg class='a>b' />", "<SVG\nwidth='1'/>", "<svg><path d='M0'/><text>no</text></svg>"])
+def test_text_after_icons_and_custom_elements_stays(tag):
+    assert [t for _, t, _ in blocks(f"<p>a</p>{tag}<p>b</p>")] == ["a", "b"]
+
+
 def test_held_out_pages(spark):
     model, rng, wrong, total = page_text.train(), random.Random(77), 0, 0
     for _ in range(200):
