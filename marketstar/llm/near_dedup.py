@@ -6,7 +6,9 @@ several orders, each starting at another position. Documents next to each other
 that share their longest common prefixes form a region; where many share a prefix, the
 region is taken deeper, until it is small enough to compare. Every pair within a region is
 then confirmed on the full sets, so a region costs one bounded task however many copies a
-text has, and links are exact. Regions met again in another order are compared once.
+text has, and links are exact. Where a region's sets are too large for one task, each task
+compares a slice of the shingles' range, and the counts are added up; how long texts are never
+decides what is compared. Regions met again in another order are compared once.
 
 A region taken deeper parts some similar documents. All documents of such crowded places are
 therefore sorted in further orders, and regions that hold more than one group found so far
@@ -21,7 +23,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketstar.llm.blocks import BLOCK, by_block, read_block, write_block
@@ -36,7 +38,7 @@ MORE_STARTS = np.arange(1, N_HASHES, 2)  # further orders for crowded places
 DEPTH = 12          # signature positions in an order's sort key
 LEAST_DEPTH = 3     # shared positions that make two documents candidates
 REGION_DOCS = 1000
-REGION_SHINGLES = 2_000_000
+SLICE_SHINGLES = 2_000_000  # what one task compares at once
 _ROW_BITS = 24  # a place's low bits: the row in its block
 
 _rng = np.random.default_rng(20240501)
@@ -107,26 +109,25 @@ def _orders(starts: np.ndarray):
     return run
 
 
-def _regions_of(common: np.ndarray, sizes: np.ndarray, depth: int) -> Iterator[tuple[int, int]]:
+def _regions_of(common: np.ndarray, ids: np.ndarray, depth: int) -> Iterator[tuple[int, int]]:
     """Bounds of regions in a run of neighbours; common[i] is the prefix that rows i and
-    i + 1 share. A run too large is cut where neighbours share least, and short pieces stay
+    i + 1 share. A run of too many is cut where neighbours share least, and short pieces stay
     with the piece before them."""
-    if len(sizes) <= REGION_DOCS and sizes.sum() <= REGION_SHINGLES:
-        yield 0, len(sizes)
+    if len(ids) <= REGION_DOCS:
+        yield 0, len(ids)
         return
     if depth >= DEPTH:
-        pieces = [(i, i + 1) for i in range(len(sizes))]
+        pieces = [(i, i + 1) for i in range(len(ids))]
     else:
-        cut = [0, *(np.flatnonzero(common <= depth) + 1), len(sizes)]
+        cut = [0, *(np.flatnonzero(common <= depth) + 1), len(ids)]
         pieces = [(a + x, a + y) for a, b in zip(cut[:-1], cut[1:])
-                  for x, y in _regions_of(common[a:b - 1], sizes[a:b], depth + 1)]
-    start, end, total = 0, 0, 0
+                  for x, y in _regions_of(common[a:b - 1], ids[a:b], depth + 1)]
+    start, end = 0, 0
     for a, b in pieces:
-        more = int(sizes[a:b].sum())
-        if end > start and (b - start > REGION_DOCS or total + more > REGION_SHINGLES):
+        if end > start and b - start > REGION_DOCS:
             yield start, end
-            start, total = a, 0
-        end, total = b, total + more
+            start = a
+        end = b
     yield start, end
 
 
@@ -134,26 +135,29 @@ def _regions(batches):
     """Regions of two or more documents in one sorted stretch of the orders. A region is
     named by its members, so that it has the same name in every order; one that touches the
     stretch's ends, by its prefix, so that both parts of a region cut there meet again.
-    Rows are `parted` if documents with the same least prefix may be in another region."""
+    Where a run is cut, the last document before the cut is in both regions. Rows are `parted`
+    if documents with the same least prefix may be in another region."""
     key_type = np.dtype((">u2", DEPTH))
 
     def run_regions(orders, keys, ids, sizes, places, border, parted):
         common = np.cumprod(keys[1:] == keys[:-1], axis=1).sum(axis=1)
-        for a, b in _regions_of(common, sizes, LEAST_DEPTH):
-            parted = parted or border or b - a < len(ids)
+        for a, b in _regions_of(common, ids, LEAST_DEPTH):
+            whole = b - a == len(ids)
+            parted = parted or border or not whole
+            a = max(a - 1, 0)
             if border:
-                head = np.concatenate(([orders[0]], keys[a, :LEAST_DEPTH if b - a == len(ids) else DEPTH]))
+                head = np.concatenate(([orders[0]], keys[a, :LEAST_DEPTH if whole else DEPTH]))
                 name = mixed(head.astype(np.uint64) * _PLACES[:len(head)]).sum()
             elif b - a > 1 or parted:
                 name = mixed(ids[a:b].astype(np.uint64)).sum()
             else:
                 continue
-            yield np.full(b - a, name.view(np.int64)), ids[a:b], places[a:b], np.full(b - a, parted)
+            yield np.full(b - a, name.view(np.int64)), ids[a:b], sizes[a:b], places[a:b], np.full(b - a, parted)
 
     def packed(found):
         return pa.RecordBatch.from_arrays(
-            [pa.array(np.concatenate([f[k] for f in found])) for k in range(4)],
-            ["region", "doc_id", "place", "parted"])
+            [pa.array(np.concatenate([f[k] for f in found])) for k in range(5)],
+            ["region", "doc_id", "n_shingles", "place", "parted"])
 
     held, first, rest = None, True, False
     for batch in batches:
@@ -174,7 +178,7 @@ def _regions(batches):
         held = [x[cut[-1]:] for x in now]
         if len(held[0]) > 20 * REGION_DOCS:  # a prefix shared by very many: compare what is here
             found += run_regions(*held, border=first, parted=True)
-            held, first, rest = None, False, True
+            held, first, rest = [x[-1:] for x in held], False, True
         if found:
             yield packed(found)
     if held is not None and (found := list(run_regions(*held, border=True, parted=rest))):
@@ -182,29 +186,42 @@ def _regions(batches):
 
 
 def _sets(width: int, folder: str):
-    """For rows of (block, row, region, doc_id): the region, the document and its shingles."""
+    """For rows of (block, row, region, slices, doc_id, place): the document's shingles, in as
+    many slices of their range as its region has."""
+    names = ["region", "slice", "slices", "doc_id", "place", "n_shingles", "shingles"]
+
     def run(batches):
         where, root = open_fs(folder)
-        for block, (row, region, doc_id) in by_block(batches):
+        for block, (row, *columns) in by_block(batches):
             needed, at = np.unique(row, return_inverse=True)
             texts = read_block(where, root, block).column(1).take(pa.array(needed))
-            sets = [s.tobytes() for s in shingle_sets(texts, width)]
-            for a in range(0, len(row), 500):
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(region[a:a + 500]), pa.array(doc_id[a:a + 500]),
-                     pa.array([sets[i] for i in at[a:a + 500].tolist()], pa.binary())], ["region", "doc_id", "shingles"])
+            sets = list(shingle_sets(texts, width))
+            data = [s.tobytes() for s in sets]
+            rows, size = [], 0
+            for i, region, slices, doc_id, place in zip(at.tolist(), *[c.tolist() for c in columns]):
+                n = len(sets[i])
+                ends = np.arange(1, slices, dtype=np.uint64) * np.uint64((1 << 64) // slices) if slices > 1 else ()
+                cut = [0, *np.searchsorted(sets[i], ends).tolist(), n] if slices > 1 else [0, n]
+                for k, (a, b) in enumerate(zip(cut[:-1], cut[1:])):
+                    rows.append((region, k, slices, doc_id, place, n, data[i][8 * a:8 * b]))
+                    size += b - a
+                    if len(rows) == 500 or size > SLICE_SHINGLES:
+                        yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*rows)], names)
+                        rows, size = [], 0
+            if rows:
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*rows)], names)
     return run
 
 
-def linked_groups(ids: np.ndarray, sets: list[np.ndarray], similarity: float) -> np.ndarray:
-    """Each document's smallest id reachable over links among the given ones. Two are linked
-    if their sets' intersection is at least `similarity` times their union."""
+def shared_counts(sets: list[np.ndarray]) -> np.ndarray:
+    """How many hashes each two of the sets share, as a matrix."""
     n = np.array([len(s) for s in sets], np.int64)
     hashes = np.concatenate(sets)
     owner = np.repeat(np.arange(len(sets)), n)
     order = np.argsort(hashes, kind="stable")
     hashes, owner = hashes[order], owner[order]
-    new = np.concatenate(([True], hashes[1:] != hashes[:-1]))
+    new = np.ones(len(hashes), bool)
+    new[1:] = hashes[1:] != hashes[:-1]
     shared = ~(new & np.concatenate((new[1:], [True])))
     column = np.cumsum(new)[shared]
     owner = owner[shared]
@@ -215,6 +232,14 @@ def linked_groups(ids: np.ndarray, sets: list[np.ndarray], similarity: float) ->
         has = np.zeros((len(sets), 2048), np.float32)
         has[owner[a:b], column[a:b] - 2048 * k] = 1
         both += has @ has.T
+    return both
+
+
+def linked_groups(ids: np.ndarray, sets: list[np.ndarray], similarity: float) -> np.ndarray:
+    """Each document's smallest id reachable over links among the given ones. Two are linked
+    if their sets' intersection is at least `similarity` times their union."""
+    n = np.array([len(s) for s in sets], np.int64)
+    both = shared_counts(sets)
     union = n[:, None] + n[None, :] - both.astype(np.float64)
     linked = (both.astype(np.float64) >= similarity * union - 1e-6) & (n[:, None] > 0) & (n[None, :] > 0)
     np.fill_diagonal(linked, True)
@@ -227,49 +252,78 @@ def linked_groups(ids: np.ndarray, sets: list[np.ndarray], similarity: float) ->
 
 
 def _links(similarity: float):
-    def compared(ids, sets):
-        for a in range(0, len(ids), 2 * REGION_DOCS):
-            own = np.array(ids[a:a + 2 * REGION_DOCS])
-            roots = linked_groups(own, sets[a:a + 2 * REGION_DOCS], similarity)
-            yield from ((i, r) for i, r in zip(own.tolist(), roots.tolist()) if i != r)
+    """Links within regions. Of a region in slices: what each two documents share in a slice,
+    if their sizes allow a link, and the sum of their sizes; of others, which count as
+    confirmed, zeros."""
+    most = 2 * (REGION_DOCS + 1)
+
+    def compared(region, slices, rows):
+        for a in range(0, len(rows), most):
+            ids, places, n = (np.array(c, np.int64) for c in list(zip(*rows[a:a + most]))[:3])
+            sets = [np.frombuffer(r[3], np.uint64) for r in rows[a:a + most]]
+            if slices == 1:
+                roots = linked_groups(ids, sets, similarity)
+                x = np.flatnonzero(ids != roots)
+                none = np.zeros(len(x), np.int64)
+                yield np.full(len(x), region), ids[x], roots[x], none, none, none, none
+            else:
+                both = np.triu(shared_counts(sets), 1)
+                both[np.minimum(n[:, None], n) < similarity * np.maximum(n[:, None], n) - 1e-6] = 0
+                x, y = np.nonzero(both)
+                yield (np.full(len(x), region), ids[x], ids[y], places[x], places[y], n[x] + n[y],
+                       both[x, y].astype(np.int64))
+
+    def packed(found):
+        return pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in zip(*found)],
+                                          ["region", "a", "b", "place_a", "place_b", "sizes", "shared"])
 
     def run(batches):
-        region, ids, sets, found = None, [], [], []
+        now, rows = None, []
         for batch in batches:
-            for r, i, s in zip(*[batch.column(k).to_pylist() for k in range(3)]):
-                if r != region:
-                    found += compared(ids, sets)
-                    region, ids, sets = r, [], []
-                ids.append(i)
-                sets.append(np.frombuffer(s, np.uint64))
+            found = []
+            for region, k, slices, *row in zip(*[c.to_pylist() for c in batch.columns]):
+                if (region, k, slices) != now:
+                    if rows:
+                        found += compared(now[0], now[2], rows)
+                    now, rows = (region, k, slices), []
+                rows.append(row)
             if found:
-                yield pa.RecordBatch.from_pylist([{"a": i, "b": r} for i, r in found],
-                                                 pa.schema([("a", pa.int64()), ("b", pa.int64())]))
-                found = []
-        if found := list(compared(ids, sets)):
-            yield pa.RecordBatch.from_pylist([{"a": i, "b": r} for i, r in found],
-                                             pa.schema([("a", pa.int64()), ("b", pa.int64())]))
+                yield packed(found)
+        if rows:
+            yield packed(list(compared(now[0], now[2], rows)))
     return run
 
 
 def _neighbours(classes: DataFrame, starts: np.ndarray) -> DataFrame:
-    """The regions of the orders with these starts: region, doc_id, place, parted."""
+    """The regions of the orders with these starts: region, doc_id, n_shingles, place, parted."""
     orders = (classes.select("first", "signature", "n_shingles", "place")
               .mapInArrow(_orders(starts), "order int, key binary, doc_id long, n_shingles long, place long"))
     return stored(orders.repartitionByRange("order", "key", "doc_id")
                   .sortWithinPartitions("order", "key", "doc_id")
-                  .mapInArrow(_regions, "region long, doc_id long, place long, parted boolean")
-                  .groupBy("region", "doc_id", "place").agg(F.max("parted").alias("parted")), "regions")
+                  .mapInArrow(_regions, "region long, doc_id long, n_shingles long, place long, parted boolean")
+                  .groupBy("region", "doc_id", "n_shingles", "place").agg(F.max("parted").alias("parted")), "regions")
+
+
+def _slices() -> Column:
+    """Into how many slices a region's shingles go."""
+    return F.ceil(F.sum("n_shingles") / SLICE_SHINGLES).alias("slices")
 
 
 def _confirmed(regions: DataFrame, width: int, folder: str, similarity: float) -> DataFrame:
-    """Links (a, b) from documents to the smallest one they reach within their region."""
+    """Links (a, b) between documents of a region: to the smallest one they reach within it or,
+    where it has several `slices`, all."""
     sets = (regions.select(F.shiftright("place", _ROW_BITS).alias("block"),
-                           F.col("place").bitwiseAND((1 << _ROW_BITS) - 1).alias("row"), "region", "doc_id")
+                           F.col("place").bitwiseAND((1 << _ROW_BITS) - 1).alias("row"),
+                           "region", "slices", "doc_id", "place")
             .repartition("block").sortWithinPartitions("block", "row")
-            .mapInArrow(_sets(width, folder), "region long, doc_id long, shingles binary"))
-    return (sets.repartition("region").sortWithinPartitions("region", "doc_id")
-            .mapInArrow(_links(similarity), "a long, b long"))
+            .mapInArrow(_sets(width, folder), "region long, slice long, slices long, doc_id long, place long, "
+                                              "n_shingles long, shingles binary"))
+    shared = F.col("shared")
+    return (sets.repartition("region", "slice").sortWithinPartitions("region", "slice", "doc_id", "place")
+            .mapInArrow(_links(similarity), "region long, a long, b long, place_a long, place_b long, sizes long, "
+                                            "shared long")
+            .groupBy("region", "a", "b", "place_a", "place_b", "sizes").agg(F.sum("shared").alias("shared"))
+            .filter(shared >= similarity * (F.col("sizes") - shared) - 1e-6).select("a", "b"))
 
 
 def near_duplicates(docs: DataFrame, width: int = 5, similarity: float = 0.8) -> DataFrame:
@@ -293,15 +347,14 @@ def near_duplicates(docs: DataFrame, width: int = 5, similarity: float = 0.8) ->
                      .agg(F.min(F.struct("doc_id", "place")).alias("one"), F.min("signature").alias("signature"))
                      .select(*alike, "one.*", "signature").withColumnRenamed("doc_id", "first"), "classes")
     regions = _neighbours(classes, STARTS)
-    several = regions.groupBy("region").count().filter("count > 1")
-    roots = connected_components(_confirmed(regions.join(several, "region", "left_semi"), width, folder, similarity),
-                                 "a", "b")
+    several = regions.groupBy("region").agg(F.count(F.lit(1)).alias("n"), _slices()).filter("n > 1")
+    roots = connected_components(_confirmed(regions.join(several, "region"), width, folder, similarity), "a", "b")
     crowded = regions.filter("parted").select(F.col("doc_id").alias("first")).distinct()
     regions = _neighbours(classes.join(crowded, "first", "left_semi"), MORE_STARTS)
     root = F.coalesce("root", "doc_id")
     apart = (regions.join(roots, F.col("doc_id") == F.col("node"), "left").groupBy("region")
-             .agg(F.min(root).alias("least"), F.max(root).alias("most")).filter("least < most"))
-    links = _confirmed(regions.join(apart, "region", "left_semi"), width, folder, similarity)
+             .agg(F.min(root).alias("least"), F.max(root).alias("most"), _slices()).filter("least < most"))
+    links = _confirmed(regions.join(apart, "region"), width, folder, similarity)
     roots = connected_components(roots.toDF("a", "b").unionByName(links), "a", "b")
     groups = stored(classes.join(roots, F.col("first") == F.col("node"), "left")
                     .select(*[F.col(c).alias(f"of_{c}") for c in alike],

@@ -38,7 +38,9 @@ def docs(spark, rows):
     return spark.createDataFrame([(*r, 7) for r in rows], "doc_id long, text string, component_id int")
 
 
-def test_groups_equal_all_pairs(docs, rows):
+@pytest.mark.parametrize("at_once", [near_dedup.SLICE_SHINGLES, 100])
+def test_groups_equal_all_pairs(docs, rows, monkeypatch, at_once):
+    monkeypatch.setattr(near_dedup, "SLICE_SHINGLES", at_once)
     sets = {}
     for i, t in rows:
         w = (t or "").lower().split()
@@ -79,6 +81,14 @@ def test_documents_like_one_member_of_a_large_group(spark):
     assert [tuple(r) for r in got] == [(0, len(copies))]
 
 
+def test_near_copies_of_very_long_texts(spark):
+    """Two texts of over a million words each share nine tenths of their shingles."""
+    text = lambda start, changed: " ".join(map(str, [*range(start, start + 1_000_000), *range(changed, changed + 60_000)]))
+    texts = [text(0, 2_000_000), text(0, 3_000_000), text(5_000_000, 4_000_000)]
+    got = near_dedup.near_duplicates(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert {r.doc_id: r.component_id for r in got} == {0: 0, 1: 0, 2: 2}
+
+
 def test_large_regions_are_cut_between_distant_neighbours(monkeypatch):
     monkeypatch.setattr(near_dedup, "REGION_DOCS", 4)
     common = np.array([9, 9, 3, 9, 9, 9, 9, 4, 9])
