@@ -48,8 +48,9 @@ def budgets(sources: DataFrame, weights: Sequence[float], max_epochs: float) ->
 
 
 def mix(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), max_epochs: float = 3.0,
-        size: Column | None = None, seed: int = 17) -> DataFrame:
-    """How much of each document the mix takes: doc_id, source, size, source_size, target, taken.
+        size: Column | None = None, seed: int = 17, keep: Sequence[str] = ()) -> DataFrame:
+    """How much of each document the mix takes: doc_id, source, size, source_size, target, taken,
+    and the columns of `docs` to `keep`, which tell rows with the same id and text apart.
 
     `size` counts a document's tokens; by default its words. `taken` counts repeats: with a
     budget of 2.3 times the source, every document is taken twice and those in the first 30%
@@ -59,7 +60,7 @@ def mix(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), max_epochs: float
     """
     size = F.regexp_count("text", F.lit(NOT_SPACE)) if size is None else size
     sized = stored(docs.select("doc_id", "source", F.coalesce(size, F.lit(0)).cast("long").alias("size"),
-                               F.xxhash64("doc_id", "text", F.lit(seed)).alias("key")), "sizes")
+                               F.xxhash64("doc_id", "text", F.lit(seed)).alias("key"), *keep), "sizes")
     sources = sized.groupBy("source").agg(F.sum("size").alias("source_size"), F.count(F.lit(1)).alias("n"))
     plan = stored(budgets(sources.drop("n"), weights, max_epochs)
                   .join(sources.select(F.col("source").alias("s"), "n"), F.col("source").eqNullSafe(F.col("s")))
@@ -74,7 +75,8 @@ def mix(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), max_epochs: float
     offsets = stored(totals.select(F.col("source").alias("of"), F.col("slice").alias("at"),
                                    F.coalesce(F.sum("slice_size").over(earlier), F.lit(0)).alias("offset")),
                      "offsets")
-    within = (Window.partitionBy("source", "slice").orderBy(F.shiftrightunsigned("key", 12), "key", "doc_id", "size")
+    within = (Window.partitionBy("source", "slice")
+              .orderBy(F.shiftrightunsigned("key", 12), "key", "doc_id", "size", *keep)
               .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     before = F.col("offset") + F.col("running") - F.col("size")
     budget = F.floor("target")
@@ -85,4 +87,4 @@ def mix(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), max_epochs: float
             .join(offsets, F.col("source").eqNullSafe(F.col("of")) & (F.col("slice") == F.col("at")))
             .withColumn("budget", budget).withColumn("epochs", epochs)
             .select("doc_id", "source", "size", "source_size", "target",
-                    (F.col("epochs") * F.col("size") + rest).cast("long").alias("taken")))
+                    (F.col("epochs") * F.col("size") + rest).cast("long").alias("taken"), *keep))
