@@ -1,16 +1,18 @@
 """Benchmark decontamination with a distributed positional inverted index.
 
-The corpus is indexed block by block: for every benchmark term, the positions at which it
-stands in the block's documents. Blocks are stored, so several benchmarks or benchmark
-slices can be looked up without reading the corpus again. A phrase is looked up from its
-rarest term in the block: its positions are the candidates, and each further term keeps
-those that its own positions, moved by the terms' distance, confirm. With a tolerance, the
-same intersection also finds phrases whose words were moved apart a little.
+`index_documents` indexes the corpus once, block by block: for every word, the positions at
+which it stands in the block's documents. The stored index serves any number of benchmarks. A
+phrase is looked up from its rarest term in the block: its positions are the candidates, and
+each further term keeps those that its own positions, moved by the terms' distance, confirm.
+With a tolerance, the same intersection also finds phrases whose words were moved apart a little.
+
+The benchmark is packed into files of bounded size in the shared folder, which the tasks that
+hold the index read one after the other; it may be larger than any single machine's memory.
 """
 
 from __future__ import annotations
 
-import math
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -18,24 +20,23 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marketstar.llm.scratch import stored
+from marketstar.llm.blocks import read_block, write_block
+from marketstar.llm.scratch import new_folder, stored
+from marketstar.llm.warc import open_fs
 from marketstar.llm.words import NOT_ALPHANUMERIC, hashed_words, pieces
 
-#: Benchmark text held at once by the driver and each task; larger benchmarks go in slices.
-SLICE_CHARS = 20_000_000
-_BLOCK = pa.schema([("block", pa.int64()), ("doc_ids", pa.list_(pa.int64())),
-                    ("first", pa.list_(pa.int64())), ("n_words", pa.list_(pa.int64())),
-                    ("terms", pa.binary()), ("counts", pa.binary()), ("positions", pa.large_binary())])
-_BLOCK_DDL = ("block long, doc_ids array<long>, first array<long>, n_words array<long>, "
+PACK = 8 << 20  # bytes of benchmark text that a task holds at once
+MOST_SLACK = 16  # how far `slack` may go: unused positions on either side of a document
+_BLOCK_DDL = ("block long, doc_ids array<{}>, first array<long>, n_words array<long>, "
               "terms binary, counts binary, positions binary")
 _HITS_DDL = ("block long, row int, spans array<struct<start:long,end:long>>, items array<string>, "
              "near_items array<string>")
 
 
-def phrases(texts: list[str | None], width: int) -> dict[int, tuple[np.ndarray, np.ndarray]]:
+def phrases(texts: pa.Array, width: int) -> dict[int, tuple[np.ndarray, np.ndarray]]:
     """Each text's windows of `width` words, or the whole text if shorter: by number of words,
     a matrix of word hashes and the texts' numbers."""
-    words, bounds = hashed_words(pa.array(texts, pa.string()), NOT_ALPHANUMERIC)
+    words, bounds = hashed_words(texts, NOT_ALPHANUMERIC)
     found: dict[int, list] = {}
     for i, (a, b) in enumerate(zip(bounds[:-1], bounds[1:])):
         n = min(width, b - a)
@@ -45,26 +46,43 @@ def phrases(texts: list[str | None], width: int) -> dict[int, tuple[np.ndarray,
     return {n: tuple(np.concatenate(x) for x in zip(*parts)) for n, parts in found.items()}
 
 
-def _index(terms: np.ndarray, gap: int):
-    """Postings of `terms` for each block of documents. Positions run on through the block,
-    with `gap` unused ones between documents."""
-    def run(batches):
-        block = TaskContext.get().partitionId() << 32
-        for batch in pieces(batches, 1):
-            words, bounds = hashed_words(batch.column(1), NOT_ALPHANUMERIC)
-            first = bounds[:-1] + gap * np.arange(len(batch))
-            at = np.searchsorted(terms, words)
-            known = np.flatnonzero(terms[np.minimum(at, len(terms) - 1)] == words) if len(terms) else at[:0]
-            places = known + gap * (np.searchsorted(bounds, known, side="right") - 1)
-            order = np.argsort(at[known], kind="stable")
-            own, counts = np.unique(at[known], return_counts=True)
-            yield pa.RecordBatch.from_pylist([{
-                "block": block, "doc_ids": batch.column(0).to_pylist(), "first": first.tolist(),
-                "n_words": np.diff(bounds).tolist(), "terms": terms[own].tobytes(),
-                "counts": counts.astype(np.uint32).tobytes(),
-                "positions": places[order].astype(np.uint32).tobytes()}], _BLOCK)
-            block += 1
-    return run
+def _packed(values: np.ndarray) -> bytes:
+    """Ascending runs of 32-bit numbers as compressed differences, high bytes apart from low ones."""
+    gaps = np.diff(values.astype(np.uint32), prepend=np.uint32(0))
+    return pa.compress(gaps.view(np.uint8).reshape(-1, 4).T.tobytes(), codec="zstd", asbytes=True)
+
+
+def _unpacked(data: bytes, n: int) -> np.ndarray:
+    planes = np.frombuffer(pa.decompress(data, 4 * n, codec="zstd", asbytes=True), np.uint8)
+    return np.cumsum(np.ascontiguousarray(planes.reshape(4, n).T).view(np.uint32).ravel(), dtype=np.uint32)
+
+
+def _postings(batches):
+    """The positions of all words for each block of documents. Positions run on through the
+    block, with unused ones between documents."""
+    block = TaskContext.get().partitionId() << 32
+    for batch in pieces(batches, 1):
+        schema = pa.schema([("block", pa.int64()), ("doc_ids", pa.list_(batch.column(0).type)),
+                            ("first", pa.list_(pa.int64())), ("n_words", pa.list_(pa.int64())),
+                            ("terms", pa.binary()), ("counts", pa.binary()), ("positions", pa.binary())])
+        words, bounds = hashed_words(batch.column(1), NOT_ALPHANUMERIC)
+        n_words = np.diff(bounds)
+        gaps = (2 * MOST_SLACK + 1) * np.arange(len(batch))
+        places = np.arange(len(words)) + np.repeat(gaps, n_words)
+        order = np.argsort(words, kind="stable")
+        terms, counts = np.unique(words, return_counts=True)
+        yield pa.RecordBatch.from_pylist([{
+            "block": block, "doc_ids": batch.column(0).to_pylist(), "first": (bounds[:-1] + gaps).tolist(),
+            "n_words": n_words.tolist(), "terms": terms.tobytes(), "counts": counts.astype(np.uint32).tobytes(),
+            "positions": _packed(places[order])}], schema)
+        block += 1
+
+
+def index_documents(docs: DataFrame) -> DataFrame:
+    """The stored positional index of every text's words: a row for each block of documents.
+    doc_id may be of any type; null and empty texts have no words."""
+    of_block = _BLOCK_DDL.format(docs.schema["doc_id"].dataType.simpleString())
+    return stored(docs.select("doc_id", "text").mapInArrow(_postings, of_block), "postings")
 
 
 def phrase_positions(windows: np.ndarray, terms: np.ndarray, counts: np.ndarray, positions: np.ndarray,
@@ -111,76 +129,83 @@ def _merged(starts: np.ndarray, width: np.ndarray) -> list[dict]:
     return spans
 
 
-def _lookup(wanted: dict[int, tuple[np.ndarray, np.ndarray]], names: list[str | None], slack: int):
+def _pack_items(folder: str):
+    def run(batches):
+        where, root = open_fs(folder)
+        pack = TaskContext.get().partitionId() << 32
+        for batch in pieces(batches, 1, PACK):
+            write_block(where, root, pack, batch)
+            yield pa.RecordBatch.from_arrays([pa.array([pack])], ["pack"])
+            pack += 1
+    return run
+
+
+def _lookup(folder: str, packs: list[int], width: int, slack: int):
+    """For blocks of the index: what their documents hold of the packed benchmark."""
     schema = pa.schema([("block", pa.int64()), ("row", pa.int32()),
                         ("spans", pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))),
                         ("items", pa.list_(pa.string())), ("near_items", pa.list_(pa.string()))])
 
+    def found_in(block: int, first, terms, counts, positions, wanted, names):
+        parts = []
+        for n, (windows, items) in wanted.items():
+            w, start, exact = phrase_positions(windows, terms, counts, positions, slack)
+            parts.append((items[w], start, np.full(len(w), n), exact))
+        item, start, n, exact = (np.concatenate(x) for x in zip(*parts))
+        row = np.searchsorted(first, start, side="right") - 1
+        # A moved phrase may begin just before its document's first word.
+        row = np.where(exact, row, np.searchsorted(first, start + slack, side="right") - 1)
+        order = np.argsort(row, kind="stable")
+        cut = np.flatnonzero(np.diff(row[order], prepend=-1, append=-1)) if len(row) else []
+        for x, y in zip(cut[:-1], cut[1:]):
+            own = order[x:y]
+            whole = own[exact[own]]
+            named = lambda at: sorted({names[i] for i in item[at].tolist()} - {None})
+            yield {"block": block, "row": int(row[own[0]]),
+                   "spans": _merged(start[whole] - first[row[own[0]]], n[whole]),
+                   "items": named(whole), "near_items": named(own)}
+
     def run(batches):
+        where, root = open_fs(folder)
+
+        @lru_cache(maxsize=2)
+        def pack_of(pack: int):
+            items = read_block(where, root, pack)
+            wanted = phrases(items.column(1), width)
+            known = np.unique(np.concatenate([w.ravel() for w, _ in wanted.values()])) if wanted else None
+            return wanted, known, items.column(0).to_pylist()
+
         for batch in batches:
-            for b in range(len(batch)):
-                block, first, terms, counts, positions = (batch.column(k)[b] for k in (0, 2, 4, 5, 6))
+            for block, first, *postings in zip(*[batch.column(k) for k in (0, 2, 4, 5, 6)]):
                 first = first.values.to_numpy()
-                terms, counts, positions = (np.frombuffer(x.as_py(), t) for x, t in (
-                    (terms, np.uint64), (counts, np.uint32), (positions, np.uint32)))
-                parts = []
-                for n, (windows, items) in wanted.items():
-                    w, start, exact = phrase_positions(windows, terms, counts.astype(np.int64),
-                                                       positions.astype(np.int64), slack)
-                    parts.append((items[w], start, np.full(len(w), n), exact))
-                item, start, n, exact = (np.concatenate(x) for x in zip(*parts))
-                row = np.searchsorted(first, start, side="right") - 1
-                # A moved phrase may begin just before its document's first word.
-                row = np.where(exact, row, np.searchsorted(first, start + slack, side="right") - 1)
-                order = np.argsort(row, kind="stable")
-                cut = np.flatnonzero(np.diff(row[order], prepend=-1, append=-1)) if len(row) else []
-                found = []
-                for x, y in zip(cut[:-1], cut[1:]):
-                    own = order[x:y]
-                    whole = own[exact[own]]
-                    named = lambda at: sorted({names[i] for i in item[at].tolist()} - {None})
-                    found.append({"block": block.as_py(), "row": int(row[own[0]]),
-                                  "spans": _merged(start[whole] - first[row[own[0]]], n[whole]),
-                                  "items": named(whole), "near_items": named(own)})
-                if found:
-                    yield pa.RecordBatch.from_pylist(found, schema)
+                terms, counts = (np.frombuffer(x.as_py(), t) for x, t in zip(postings, (np.uint64, np.uint32)))
+                ends = np.cumsum(counts, dtype=np.int64)
+                positions = _unpacked(postings[2].as_py(), int(ends[-1]) if len(ends) else 0)
+                for pack in packs:
+                    wanted, known, names = pack_of(pack)
+                    if not wanted or not len(terms):
+                        continue
+                    own = np.flatnonzero(known[np.minimum(np.searchsorted(known, terms), len(known) - 1)] == terms)
+                    n = counts[own].astype(np.int64)
+                    at = np.arange(n.sum()) + np.repeat(ends[own] - np.cumsum(n), n)
+                    found = list(found_in(block.as_py(), first, terms[own], n, positions[at].astype(np.int64),
+                                          wanted, names))
+                    if found:
+                        yield pa.RecordBatch.from_pylist(found, schema)
     return run
 
 
-def _benchmark_slices(benchmark: DataFrame):
-    """The benchmark's items, as many at once as SLICE_CHARS holds."""
-    size = benchmark.agg(F.sum(F.length("text"))).first()[0] or 0
-    n = math.ceil(size / SLICE_CHARS) or 1
-    for k in range(n):
-        yield benchmark.filter(F.pmod(F.xxhash64("item_id", "text"), F.lit(n)) == k).collect()
-
-
-def find_benchmark_text(docs: DataFrame, benchmark: DataFrame, width: int = 13, slack: int = 2,
-                        contaminated_share: float = 0.05) -> DataFrame:
-    """Per document: doc_id, n_words, n_hit (words inside an occurrence of a benchmark phrase),
-    items (ids of the items that occur, sorted as strings), near_items (also those that occur
-    with words up to `slack` places off) and contaminated (at least that share is hit).
-
-    Phrases are `width` consecutive words of an item, or the whole of a shorter one. Null and
-    empty texts have no words and are clean. Items without id hit words but are not listed.
-    Every row of `docs` gives a row, repeated and null doc_ids included.
-    """
-    benchmark = benchmark.select("item_id", "text").filter("text is not null")
-    docs = docs.select("doc_id", "text")
-    hits = counts = None
-    for items in _benchmark_slices(benchmark):
-        wanted = phrases([r["text"] for r in items], width)
-        terms = np.unique(np.concatenate([w.ravel() for w, _ in wanted.values()])) if wanted else np.empty(0, np.uint64)
-        index = stored(docs.mapInArrow(_index(terms, width + 2 * slack), _BLOCK_DDL), "postings")
-        if counts is None:
-            counts = (index.select("block", F.posexplode(F.arrays_zip("doc_ids", "n_words")).alias("row", "doc"))
-                      .select("block", "row", "doc.doc_ids", "doc.n_words"))
-        if wanted:
-            names = [None if r["item_id"] is None else str(r["item_id"]) for r in items]
-            found = index.mapInArrow(_lookup(wanted, names, slack), _HITS_DDL)
-            hits = found if hits is None else hits.unionByName(found)
-    if hits is None:
-        hits = counts.sparkSession.createDataFrame([], _HITS_DDL)
+def look_up(index: DataFrame, benchmark: DataFrame, width: int = 13, slack: int = 2,
+            contaminated_share: float = 0.05) -> DataFrame:
+    """What the indexed documents hold of a benchmark; see `find_benchmark_text`."""
+    if slack > MOST_SLACK:
+        raise ValueError(f"slack may be {MOST_SLACK} at most")
+    folder = new_folder(index.sparkSession, "benchmark")
+    where, root = open_fs(folder)
+    where.create_dir(root)
+    items = benchmark.select(F.col("item_id").cast("string"), "text").filter("text is not null")
+    packs = sorted({r.pack for r in items.mapInArrow(_pack_items(folder), "pack long").collect()})
+    hits = index.mapInArrow(_lookup(folder, packs, width, slack), _HITS_DDL)
     together = lambda c: F.sort_array(F.array_distinct(F.flatten(F.collect_list(c))))
     hits = (hits.groupBy(F.col("block").alias("b"), F.col("row").alias("r"))
             .agg(F.sort_array(F.flatten(F.collect_list("spans"))).alias("spans"),
@@ -191,8 +216,34 @@ def find_benchmark_text(docs: DataFrame, benchmark: DataFrame, width: int = 13,
         (acc["n"] + F.greatest(F.lit(0), s["end"] - F.greatest(acc["end"], s["start"]))).alias("n")),
         lambda acc: acc["n"])
     none = F.array().cast("array<string>")
+    counts = (index.select("block", F.posexplode(F.arrays_zip("doc_ids", "n_words")).alias("row", "doc"))
+              .select("block", "row", "doc.doc_ids", "doc.n_words"))
     return (counts.join(hits, (F.col("block") == F.col("b")) & (F.col("row") == F.col("r")), "left")
             .select(F.col("doc_ids").alias("doc_id"), "n_words", F.coalesce(n_hit, F.lit(0)).alias("n_hit"),
                     F.coalesce("items", none).alias("items"), F.coalesce("near_items", none).alias("near_items"))
             .withColumn("contaminated", F.coalesce(
                 F.try_divide("n_hit", "n_words") >= contaminated_share, F.lit(False)) & (F.col("n_hit") > 0)))
+
+
+def find_benchmark_text(docs: DataFrame, benchmark: DataFrame, **rules) -> DataFrame:
+    """Per document: doc_id, n_words, n_hit (words inside an occurrence of a benchmark phrase),
+    items (ids of the items that occur, sorted as strings), near_items (also those that occur
+    with words up to `slack` places off) and contaminated (at least `contaminated_share` is hit).
+
+    Phrases are `width` consecutive words of an item, or the whole of a shorter one. Null and
+    empty texts have no words and are clean. Items without id hit words but are not listed.
+    Every row of `docs` gives a row, repeated and null doc_ids included; an empty table gives
+    none, and an empty benchmark no hits. `rules` are those of `look_up`.
+    """
+    return look_up(index_documents(docs), benchmark, **rules)
+
+
+def without_benchmark_text(docs: DataFrame, benchmark: DataFrame, **rules) -> DataFrame:
+    """`docs` without contaminated documents, as `find_benchmark_text` with these `rules` finds
+    them. A text's digest stands for the row, so missing and repeated ids are safe; null and
+    empty texts stay. The digests to drop are stored first: Spark then knows how many they are,
+    and sends them to the documents if they are few, instead of shuffling texts."""
+    digest = F.unhex(F.md5(F.col("text").cast("binary")))
+    found = find_benchmark_text(docs.select(digest.alias("doc_id"), "text"), benchmark, **rules)
+    dropped = stored(found.filter("contaminated").select(F.col("doc_id").alias("_dropped")).distinct(), "contaminated")
+    return docs.join(dropped, digest == dropped["_dropped"], "left_anti")

@@ -47,44 +47,66 @@ def budgets(sources: DataFrame, weights: Sequence[float], max_epochs: float) ->
     return s.select("source", "source_size", target.alias("target"))
 
 
+def _sized(docs: DataFrame, size: Column | None, seed: int, keep: Sequence[str]) -> DataFrame:
+    size = F.regexp_count("text", F.lit(NOT_SPACE)) if size is None else size
+    return docs.select(*keep, "doc_id", "source", F.coalesce(size, F.lit(0)).cast("long").alias("size"),
+                       F.shiftrightunsigned(F.xxhash64("doc_id", "text", F.lit(seed)), 1).alias("key"))
+
+
+def source_cuts(sized: DataFrame, weights: Sequence[float], max_epochs: float) -> DataFrame:
+    """Per source: source_size, target, the whole `epochs` that its budget holds, and where the
+    rest of the budget ends: documents up to `cut_key` in key order are taken once more, and
+    each document at that key gives only `cut_words` of its own.
+
+    Sizes are summed by ranges of keys first; only the range in which a budget ends is looked
+    at key by key. Rows with one key are copies of one row and share what is left evenly.
+    """
+    sources = sized.groupBy("source").agg(F.sum("size").alias("source_size"), F.count(F.lit(1)).alias("n"))
+    budget = F.floor("target")
+    epochs = F.when(F.col("source_size") > 0, F.floor(budget / F.col("source_size"))).otherwise(0)
+    plan = stored(budgets(sources.drop("n"), weights, max_epochs)
+                  .join(sources.select(F.col("source").alias("s"), "n"), F.col("source").eqNullSafe(F.col("s")))
+                  .select("source", "source_size", "target", epochs.cast("long").alias("epochs"),
+                          (budget - epochs * F.col("source_size")).cast("long").alias("rest"),
+                          F.ceil(F.col("n") / DOCS_PER_SLICE + 8).alias("slices")), "budgets")
+    of = plan.select(F.col("source").alias("of"), "rest", "slices")
+    # Slices are equal ranges of the random keys, in order.
+    keyed = (sized.join(of, F.col("source").eqNullSafe(F.col("of"))).drop("of")
+             .withColumn("slice", F.floor(F.col("key") / F.lit(float(2 ** 63)) * F.col("slices"))))
+    earlier = lambda order: (Window.partitionBy("source").orderBy(order)
+                             .rowsBetween(Window.unboundedPreceding, -1))
+    before = lambda size, order: F.coalesce(F.sum(size).over(earlier(order)), F.lit(0))
+    ends_here = (F.col("before") <= F.col("rest")) & (F.col("rest") < F.col("before") + F.col("sum"))
+    last = stored(keyed.groupBy("source", "slice", "rest").agg(F.sum("size").alias("sum"))
+                  .withColumn("before", before("sum", "slice")).filter(ends_here)
+                  .select(F.col("source").alias("of"), F.col("slice").alias("at"), F.col("before").alias("offset")),
+                  "last-slices")
+    cuts = (keyed.join(last, F.col("source").eqNullSafe(F.col("of")) & (F.col("slice") == F.col("at")))
+            .groupBy("source", "key", "rest", "offset").agg(F.sum("size").alias("sum"), F.count(F.lit(1)).alias("copies"))
+            .withColumn("before", F.col("offset") + before("sum", "key")).filter(ends_here)
+            .select(F.col("source").alias("of"), F.col("key").alias("cut_key"),
+                    F.floor((F.col("rest") - F.col("before")) / F.col("copies")).alias("cut_words")))
+    return (plan.join(cuts, F.col("source").eqNullSafe(F.col("of")), "left")
+            .select("source", "source_size", "target", "epochs", "cut_key", "cut_words"))
+
+
 def mix(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), max_epochs: float = 3.0,
         size: Column | None = None, seed: int = 17, keep: Sequence[str] = ()) -> DataFrame:
     """How much of each document the mix takes: doc_id, source, size, source_size, target, taken,
-    and the columns of `docs` to `keep`, which tell rows with the same id and text apart.
+    and the columns of `docs` to `keep`.
 
     `size` counts a document's tokens; by default its words. `taken` counts repeats: with a
     budget of 2.3 times the source, every document is taken twice and those in the first 30%
     of the key order once more; the document at the cut gives only its first tokens. The
     order depends on doc_id, the text and the seed alone, so reruns agree. Empty and null
-    texts have size 0 and give nothing; null sources form one source.
+    texts have size 0 and give nothing; null sources form one source; an empty table gives no
+    rows. Each row is decided by its source's cut, so documents are neither joined nor shuffled.
     """
-    size = F.regexp_count("text", F.lit(NOT_SPACE)) if size is None else size
-    sized = stored(docs.select("doc_id", "source", F.coalesce(size, F.lit(0)).cast("long").alias("size"),
-                               F.xxhash64("doc_id", "text", F.lit(seed)).alias("key"), *keep), "sizes")
-    sources = sized.groupBy("source").agg(F.sum("size").alias("source_size"), F.count(F.lit(1)).alias("n"))
-    plan = stored(budgets(sources.drop("n"), weights, max_epochs)
-                  .join(sources.select(F.col("source").alias("s"), "n"), F.col("source").eqNullSafe(F.col("s")))
-                  .select(F.col("source").alias("of"), "source_size", "target",
-                          F.ceil(F.col("n") / DOCS_PER_SLICE + 8).alias("slices")), "budgets")
-    # Slices are equal ranges of the random keys, in order.
-    keyed = (sized.join(plan, F.col("source").eqNullSafe(F.col("of"))).drop("of")
-             .withColumn("slice", F.floor((F.shiftrightunsigned("key", 12) / F.lit(float(2 ** 52)))
-                                          * F.col("slices"))))
-    totals = keyed.groupBy("source", "slice").agg(F.sum("size").alias("slice_size"))
-    earlier = Window.partitionBy("source").orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = stored(totals.select(F.col("source").alias("of"), F.col("slice").alias("at"),
-                                   F.coalesce(F.sum("slice_size").over(earlier), F.lit(0)).alias("offset")),
-                     "offsets")
-    within = (Window.partitionBy("source", "slice")
-              .orderBy(F.shiftrightunsigned("key", 12), "key", "doc_id", "size", *keep)
-              .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    before = F.col("offset") + F.col("running") - F.col("size")
-    budget = F.floor("target")
-    epochs = F.when(F.col("source_size") > 0, F.floor(budget / F.col("source_size"))).otherwise(0)
-    rest = F.greatest(F.lit(0), F.least(F.col("size"), F.col("budget")
-                                        - F.col("epochs") * F.col("source_size") - before))
-    return (keyed.withColumn("running", F.sum("size").over(within))
-            .join(offsets, F.col("source").eqNullSafe(F.col("of")) & (F.col("slice") == F.col("at")))
-            .withColumn("budget", budget).withColumn("epochs", epochs)
+    sized = stored(_sized(docs, size, seed, ()), "sizes")
+    cuts = stored(source_cuts(sized, weights, max_epochs).withColumnRenamed("source", "_of"), "cuts")
+    rows = _sized(docs, size, seed, [f"`{c}`" for c in keep]) if keep else sized
+    more = (F.when(F.col("key") < F.col("cut_key"), F.col("size")).when(F.col("key") == F.col("cut_key"), F.col("cut_words"))
+            .otherwise(0))
+    return (rows.join(cuts, F.col("source").eqNullSafe(F.col("_of")))
             .select("doc_id", "source", "size", "source_size", "target",
-                    (F.col("epochs") * F.col("size") + rest).cast("long").alias("taken"), *keep))
+                    (F.col("epochs") * F.col("size") + more).cast("long").alias("taken"), *[f"`{c}`" for c in keep]))

@@ -25,6 +25,7 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from marketstar.llm.blocks import BLOCK, by_block, read_block, write_block
 from marketstar.llm.components import connected_components
@@ -326,21 +327,18 @@ def _confirmed(regions: DataFrame, width: int, folder: str, similarity: float) -
             .filter(shared >= similarity * (F.col("sizes") - shared) - 1e-6).select("a", "b"))
 
 
-def near_duplicates(docs: DataFrame, width: int = 5, similarity: float = 0.8) -> DataFrame:
-    """Per document: doc_id, n_shingles, component_id (the smallest doc_id reachable over
-    near-duplicate links, its own included) and kept (whether it is that one).
-
-    Null and empty texts have no shingles and are linked with nothing. Rows that share a
-    doc_id count as one node. A row without doc_id is linked with nothing, has a null
-    component and is kept. Other columns of `docs` are not read.
-    """
-    docs = docs.select("doc_id", "text")
+def _features_of(docs: DataFrame, width: int) -> tuple[DataFrame, str]:
+    """The stored features of every row, and the folder with its block files."""
     folder = new_folder(docs.sparkSession, "texts")
     where, root = open_fs(folder)
     where.create_dir(root)
-    features = stored(docs.mapInArrow(
+    return stored(docs.mapInArrow(
         _features(width, folder),
-        "doc_id long, n_shingles long, lo long, hi long, signature binary, place long"), "features")
+        "doc_id long, n_shingles long, lo long, hi long, signature binary, place long"), "features"), folder
+
+
+def _with_components(features: DataFrame, width: int, folder: str, similarity: float) -> DataFrame:
+    """`features` with component_id, the smallest doc_id reachable over near-duplicate links."""
     alike = ["n_shingles", "lo", "hi"]
     # One document stands for all with the same set.
     classes = stored(features.filter("n_shingles > 0 and doc_id is not null").groupBy(*alike)
@@ -361,6 +359,48 @@ def near_duplicates(docs: DataFrame, width: int = 5, similarity: float = 0.8) ->
                             F.coalesce("root", "first").alias("least")), "groups")
     same = [F.col(c) == F.col(f"of_{c}") for c in alike]
     component = F.when(F.col("doc_id").isNotNull(), F.coalesce("least", "doc_id"))
-    return (features.join(groups, same, "left")
-            .select("doc_id", "n_shingles", component.alias("component_id"))
+    return features.join(groups, same, "left").withColumn("component_id", component)
+
+
+def near_duplicates(docs: DataFrame, width: int = 5, similarity: float = 0.8) -> DataFrame:
+    """Per document: doc_id, n_shingles, component_id (the smallest doc_id reachable over
+    near-duplicate links, its own included) and kept (whether it is that one).
+
+    Null and empty texts have no shingles and are linked with nothing. Rows that share a
+    doc_id count as one node. A row without doc_id is linked with nothing, has a null
+    component and is kept. An empty table gives no rows. Other columns of `docs` are not read.
+    """
+    features, folder = _features_of(docs.select("doc_id", "text"), width)
+    return (_with_components(features, width, folder, similarity).select("doc_id", "n_shingles", "component_id")
             .withColumn("kept", F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(True))))
+
+
+def _rows_at(folder: str, schema: pa.Schema):
+    """For places (block, row) sorted by block: the rows packed there."""
+    def run(batches):
+        where, root = open_fs(folder)
+        for block, (row,) in by_block(batches):
+            found = read_block(where, root, block).take(pa.array(np.sort(row)))
+            yield pa.RecordBatch.from_arrays(found.columns, schema.names)
+    return run
+
+
+def without_near_duplicates(docs: DataFrame, width: int = 5, similarity: float = 0.8) -> DataFrame:
+    """`docs` with one document of each group of near duplicates, all columns kept.
+
+    The one with the smallest doc_id stays; one without doc_id only if none has an id. Rows are
+    told apart by their places, so missing and repeated ids are safe: of rows with the same id,
+    the content and then the place decides. Null and empty texts all stay. Texts are packed
+    once; only the places of the documents that stay are shuffled, and these are then read.
+    """
+    packed = docs.select("doc_id", "text", *[f"`{c}`" for c in docs.columns if c not in ("doc_id", "text")])
+    features, folder = _features_of(packed, width)
+    by_place = features.withColumn("id", F.col("doc_id")).withColumn("doc_id", F.col("place"))
+    rank = F.struct(F.col("id").isNull().alias("without_id"), "id", "lo", "hi", "place")
+    first = (_with_components(by_place, width, folder, similarity)
+             .groupBy("component_id").agg(F.min(rank)["place"].alias("place")))
+    rows = (first.select(F.shiftright("place", _ROW_BITS).alias("block"),
+                         F.col("place").bitwiseAND((1 << _ROW_BITS) - 1).alias("row"))
+            .repartition("block").sortWithinPartitions("block", "row"))
+    return rows.mapInArrow(_rows_at(folder, to_arrow_schema(packed.schema)), packed.schema).select(
+        *[f"`{c}`" for c in docs.columns])

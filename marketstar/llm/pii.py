@@ -221,6 +221,7 @@ def redact(docs: DataFrame) -> DataFrame:
     reach = F.transform("_spans", lambda s, i: F.coalesce(F.array_max(F.transform(
         F.slice("_spans", F.lit(1), i), lambda p: p["end"])), F.lit(0).cast("long")))
     key = F.struct(F.col("doc_id"), F.xxhash64("text").alias("text_key"))
-    joined = docs.withColumn("_key", key).join(spans, F.col("_key").eqNullSafe(F.col("_of")), "left")
+    whole = docs.select("text", key.alias("_key"), F.struct(*[f"`{c}`" for c in docs.columns]).alias("_doc"))
+    joined = whole.join(spans, F.col("_key").eqNullSafe(F.col("_of")), "left")
     text = F.when(F.col("_spans").isNull(), F.col("text")).otherwise(let(reach, replaced))
-    return joined.select(*[text.alias("text") if c == "text" else F.col(c) for c in docs.columns])
+    return joined.select(*[text.alias("text") if c == "text" else F.col(f"_doc.`{c}`") for c in docs.columns])

@@ -10,6 +10,8 @@ document. A document that fails no rule is always kept.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -60,9 +62,9 @@ def repeated_words(w: Column, width: int = 3) -> Column:
     return F.when(F.size(w) <= width, 0).otherwise(let(grams, covered_by_repeats))
 
 
-def measure(docs: DataFrame, host: str = "source") -> DataFrame:
+def measure(docs: DataFrame, host: str = "source", keep: Sequence[str] = ()) -> DataFrame:
     """Text measures per document: doc_id, host, n_words, word_chars, n_symbols, n_lines,
-    n_dup_lines, n_repeat_words. A null text has no words and no lines."""
+    n_dup_lines, n_repeat_words, and the columns to `keep`. A null text has no words and no lines."""
     text = F.coalesce(F.col("text"), F.lit(""))
     lines = F.filter(F.split(text, "\n"), lambda x: F.translate(x, SPACES, "") != "")
     of_words = let(words(text), lambda w: F.struct(
@@ -70,11 +72,11 @@ def measure(docs: DataFrame, host: str = "source") -> DataFrame:
     of_lines = let(lines, lambda x: F.struct(
         F.size(x).alias("n_lines"), (F.size(x) - F.size(F.array_distinct(x))).alias("n_dup_lines")))
     n = lambda c: c.cast("long")
-    return (docs.select("doc_id", F.col(host).alias("host"), text.alias("text"))
-            .select("doc_id", "host", of_words.alias("w"), of_lines.alias("l"),
+    return (docs.select("doc_id", F.col(host).alias("host"), text.alias("text"), *keep)
+            .select(*keep, "doc_id", "host", of_words.alias("w"), of_lines.alias("l"),
                     F.length(F.translate("text", SPACES, "")).alias("chars"),
                     (F.length("text") - F.length(F.translate("text", SYMBOLS, ""))).alias("symbols"))
-            .select("doc_id", "host", n(F.col("w.n_words")).alias("n_words"),
+            .select(*keep, "doc_id", "host", n(F.col("w.n_words")).alias("n_words"),
                     n(F.col("chars")).alias("word_chars"), n(F.col("symbols")).alias("n_symbols"),
                     n(F.col("l.n_lines")).alias("n_lines"), n(F.col("l.n_dup_lines")).alias("n_dup_lines"),
                     n(F.col("w.n_repeat_words")).alias("n_repeat_words")))
@@ -101,9 +103,10 @@ def host_verdicts(measured: DataFrame, tolerated_rate: float = 0.01) -> DataFram
 
 def judge(docs: DataFrame, host: str = "source", min_words: int = 50, max_repeated: float = 0.5,
           max_symbols_per_word: float = 0.1, max_duplicate_lines: float = 0.5,
-          word_length: tuple[float, float] = (2.0, 20.0), tolerated_rate: float = 0.01) -> DataFrame:
+          word_length: tuple[float, float] = (2.0, 20.0), tolerated_rate: float = 0.01,
+          keep: Sequence[str] = ()) -> DataFrame:
     """Judge every document: its measures, `base_failed`, `soft_failed`, its host's
-    `failure_rate`, and `kept`.
+    `failure_rate`, `kept`, and the columns of `docs` to `keep`.
 
     Documents with a null host form one host. Empty and null texts fail as too short.
     Repeated rows are judged alike; other columns of `docs` are not read.
@@ -111,7 +114,7 @@ def judge(docs: DataFrame, host: str = "source", min_words: int = 50, max_repeat
     n = F.greatest(F.col("n_words"), F.lit(1))
     mean_length = F.col("word_chars") / n
     measured = stored(
-        measure(docs, host)
+        measure(docs, host, keep)
         .withColumn("base_failed", (F.col("n_words") < min_words)
                     | (F.col("n_repeat_words") > max_repeated * F.col("n_words")))
         .withColumn("soft_failed", (F.col("n_symbols") > max_symbols_per_word * n)
@@ -121,3 +124,11 @@ def judge(docs: DataFrame, host: str = "source", min_words: int = 50, max_repeat
                    .select(F.col("host").alias("of"), "failure_rate", "trusted"), "hosts")
     return (measured.join(hosts, F.col("host").eqNullSafe(F.col("of")), "left").drop("of")
             .withColumn("kept", ~F.col("base_failed") & (~F.col("soft_failed") | F.col("trusted"))))
+
+
+def without_rejected(docs: DataFrame, **rules) -> DataFrame:
+    """`docs` without the documents that `judge` rejects. Each row is judged by itself and
+    carried along, so nothing is joined back, and rows without doc_id or with a repeated one are
+    safe. `rules` are those of `judge`."""
+    whole = docs.withColumn("_doc", F.struct(*[F.col(f"`{c}`") for c in docs.columns]))
+    return judge(whole, keep=["_doc"], **rules).filter("kept").select("_doc.*")

@@ -17,19 +17,24 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketstar.llm.quality import let
+from marketstar.llm.scratch import new_folder, stored
 
 SURROUNDINGS = (("", "com", "en", 12), ("www.", "net", "de", 345), ("m.", "org", "fr", 6789), ("blog.", "net", "es", 40))
 
 CAPITALS, SMALL = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 N_FEATURES = 1 << 18
 
-UNWANTED = ("casino poker bets betting slots jackpot lottery roulette adult xxx porn sex escort nude webcam "
-            "pills viagra cialis pharmacy steroids ads adserver track tracker popunder banner clicks spam farm "
-            "warez crack keygen torrent phishing malware payday loans replica").split()
+UNWANTED = ("casino casinos poker pokerstar bets betting gambling gamble wager slots jackpot lottery lotto roulette "
+            "blackjack bingo bookmaker sportwetten apuestas paris-sportifs adult xxx porn porno pornos sex sexy escort "
+            "erotik erotic nude nudes webcam hookup pills viagra cialis pharmacy pharma apotheke steroids diet-pills "
+            "ads adserver adclick advert tracker tracking popunder popups banner clicks clickbait spam spammer farm "
+            "warez cracked keygen serials torrent torrents phishing malware payday loans kredit replica fakes").split()
 COMPANIONS = "free cheap win best top online x 24 buy hot easy big".split()
-ORDINARY = ("news library school university museum science health recipes garden weather travel music sports city "
-            "council research journal docs history art books kitchen forum support theatre nation thing other "
-            "winter freedom station engine cheese traffic address window letter country").split()
+ORDINARY = ("news newspaper library school schule university museum science health recipes garden gardening weather "
+            "travel music sports city council research journal docs history art books kitchen forum support theatre "
+            "nation thing other winter freedom station engine cheese traffic address window letter country adventure "
+            "sussex analysis border sextant package credits loaner farmhouse crackers trackside market museo ville "
+            "escola wetter zeitung medicine hospital football cinema camping planet railway harbour").split()
 
 
 def parsed(url: Column) -> tuple[Column, Column]:
@@ -92,9 +97,17 @@ def labelled_urls(spark: SparkSession) -> DataFrame:
 
 
 def train(labelled: DataFrame) -> LogisticRegressionModel:
-    """Fit the classifier to a table of url and unwanted (1.0 or 0.0)."""
-    return LogisticRegression(featuresCol="grams", labelCol="unwanted", regParam=0.002, maxIter=30,
-                              standardization=False).fit(with_features(labelled).coalesce(1).cache())
+    """Fit the classifier to a table of url and unwanted (1.0 or 0.0).
+
+    The model is written to the shared folder and read back: a model as fitted holds on to its
+    training run, which cannot be sent to tasks.
+    """
+    rows = stored(with_features(labelled).select("grams", "unwanted").coalesce(1), "labelled-urls")
+    fitted = LogisticRegression(featuresCol="grams", labelCol="unwanted", regParam=0.002, maxIter=30,
+                                standardization=False).fit(rows)
+    path = new_folder(labelled.sparkSession, "url-model")
+    fitted.save(path)
+    return LogisticRegressionModel.load(path)
 
 
 def judge(pages: DataFrame, rules: Sequence[tuple[str, str]], model: LogisticRegressionModel,

@@ -8,7 +8,8 @@ from collections import Counter
 
 import pytest
 
-from marketstar.llm import mixing, pii, quality, url_filter
+from marketstar import jobs
+from marketstar.llm import mixing, pii, quality, queries, url_filter
 
 DOCS = "doc_id long, text string, source string, kept string"  # `kept` clashes with a result column
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -96,3 +97,19 @@ def test_private_data_is_found_in_place_and_redacted(spark):
     clean = {r.doc_id: r.text for r in pii.redact(docs).collect()}
     assert clean[0] == "a é [EMAIL], b" and clean[4] == "call [PHONE] now" and clean[6] == rows[6][1]
     assert clean[7] is None and clean[8] == ""
+
+
+def test_url_classifier_on_unseen_names_in_a_used_session(spark, data_root):
+    jobs.raw_load(spark, f"{data_root}/sf0.001").collect()
+    bad = ("gambling-tips big-lotteries megajackpots casinoroyal viagras adtracking betting24 sportwetten24 torrentz "
+           "onlinepoker freeslots pharmacies").split()
+    good = ("betterhomes sexton-school essex-council gardeners libraries tractor-parts pilsner accounting historians "
+            "scientist musicians mountain-bikes bakery zoo tionthe therward").split()
+    assert not set(bad + good) & {*url_filter.UNWANTED, *url_filter.ORDINARY}
+    pages = spark.createDataFrame([(i, f"https://{h}.example.org/fr/55", "x") for i, h in enumerate(bad + good)],
+                                  "page_id long, url string, verdict string")
+    model = url_filter.train(url_filter.labelled_urls(spark))
+    got = {r.page_id: r.verdict for r in url_filter.judge(pages, (), model).collect()}
+    right = sum((got[i] == "block") == (i < len(bad)) for i in got)
+    assert right >= 0.9 * len(got)
+    assert url_filter.judge(pages.limit(0), queries.URL_RULES, model).count() == 0
