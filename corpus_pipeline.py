@@ -5,7 +5,9 @@ step before left and folder holds the other tables, and all but the last return
 of documents. `run` applies them to a folder's documents, storing what each step leaves.
 
 Steps judge rows, not ids: documents without id, or with the id of another one, stay or go
-by their own text.
+by their own text. No step joins texts back to its findings by shuffling them, and each stores
+at most one copy of them. Documents without text count as too short and go in the first step;
+later steps leave such rows alone. Empty tables stay empty.
 """
 
 from __future__ import annotations
@@ -17,43 +19,19 @@ from marketstar.llm import decontamination, mixing, near_dedup, pii, quality
 from marketstar.llm.scratch import stored
 
 
-def _numbered(docs: DataFrame) -> DataFrame:
-    """`docs` with a number for every row, `_row`; stored, as it would change when computed again."""
-    return stored(docs.withColumn("_row", F.monotonically_increasing_id()), "rows")
-
-
-def _by_row(rows: DataFrame) -> DataFrame:
-    """Numbered rows with their numbers as ids."""
-    return rows.withColumn("doc_id", F.col("_row"))
-
-
-def _without(rows: DataFrame, rejected: DataFrame) -> DataFrame:
-    """Numbered rows without the rejected ones, whose numbers are their doc_id, and without numbers."""
-    return rows.join(rejected.select(F.col("doc_id").alias("_row")), "_row", "left_anti").drop("_row")
-
-
 def drop_low_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that the quality rules reject go."""
-    rows = _numbered(docs)
-    return _without(rows, quality.judge(_by_row(rows)).filter("not kept"))
+    return quality.without_rejected(docs)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Of each group of near duplicates, the document with the smallest id stays; one without
-    id only if none has an id. Among equal ids the text decides, so that reruns agree."""
-    rows = _numbered(docs)
-    found = near_dedup.near_duplicates(_by_row(rows)).select("doc_id", "component_id")
-    rank = F.struct(F.col("doc_id").isNull().alias("without_id"), "doc_id", F.xxhash64("text").alias("text"), "_row")
-    first = (found.join(rows.select(F.col("_row").alias("of"), rank.alias("rank")), F.col("doc_id") == F.col("of"))
-             .groupBy("component_id").agg(F.min("rank").alias("first")).select(F.col("first._row").alias("doc_id")))
-    return _without(rows, found.join(first, "doc_id", "left_anti"))
+    """Of each group of near duplicates, the document with the smallest id stays."""
+    return near_dedup.without_near_duplicates(docs)
 
 
 def drop_benchmark_text(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents with a notable share of benchmark text go."""
-    benchmark = spark.read.parquet(f"{folder}/benchmark.parquet")
-    rows = _numbered(docs)
-    return _without(rows, decontamination.find_benchmark_text(_by_row(rows), benchmark).filter("contaminated"))
+    return decontamination.without_benchmark_text(docs, spark.read.parquet(f"{folder}/benchmark.parquet"))
 
 
 def redact_private_data(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -62,17 +40,17 @@ def redact_private_data(spark: SparkSession, docs: DataFrame, folder: str) -> Da
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """The mix: documents as often as it takes them, numbered by `epoch`. The last copy of a
-    document at a source's cut has only the words that the budget leaves."""
-    rows = _numbered(docs)
-    taken = (mixing.mix(rows, keep=["_row"]).filter("taken > 0")
-             .select("_row", F.col("taken").alias("_taken"), F.col("size").alias("_size")))
-    copies = F.explode(F.sequence(F.lit(1), F.ceil(F.col("_taken") / F.col("_size")).cast("int")))
-    left = F.col("_taken") - (F.col("epoch") - 1) * F.col("_size")
-    text = F.when(left < F.col("_size"), F.array_join(
-        F.slice(quality.words(F.col("text")), F.lit(1), left.cast("int")), " ")).otherwise(F.col("text"))
-    return (rows.join(taken, "_row").withColumn("epoch", copies)
-            .withColumn("text", text).select(*docs.columns, "epoch"))
+    """The mix: documents as often as it takes them, numbered by `mix_epoch`. The last copy of a
+    document at a source's cut has only the words that the budget leaves. A column
+    of documents that has that name gives way."""
+    whole = docs.select("doc_id", "source", "text", F.struct(*[f"`{c}`" for c in docs.columns]).alias("_doc"))
+    copies = F.explode(F.sequence(F.lit(1), F.ceil(F.col("taken") / F.col("size")).cast("int")))
+    left = F.col("taken") - (F.col("mix_epoch") - 1) * F.col("size")
+    text = F.when(left < F.col("size"), F.array_join(
+        F.slice(quality.words(F.col("_doc.text")), F.lit(1), left.cast("int")), " ")).otherwise(F.col("_doc.text"))
+    return (mixing.mix(whole, keep=["_doc"]).filter("taken > 0").withColumn("mix_epoch", copies)
+            .select(*[text.alias("text") if c == "text" else F.col(f"_doc.`{c}`")
+                      for c in docs.columns if c != "mix_epoch"], "mix_epoch"))
 
 
 STAGES = [
