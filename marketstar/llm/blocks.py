@@ -11,6 +11,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import DataFrame
 
 BLOCK = 2 << 20  # bytes of text
 
@@ -29,6 +30,12 @@ def read_block(where, root: str, block: int) -> pa.RecordBatch:
         return pa.ipc.open_stream(f).read_next_batch()
 
 
+def dealt_by_block(places: DataFrame, n_blocks: int, per_task: int = 8) -> DataFrame:
+    """`places` sorted by block and row, with the blocks spread over tasks. Places are small and
+    what they stand for is not, so their number must not be left to the size of the shuffle."""
+    return places.repartition(-(-n_blocks // per_task) or 1, "block").sortWithinPartitions("block", "row")
+
+
 def by_block(batches) -> Iterator[tuple[int, list[np.ndarray]]]:
     """The rows of each block, from batches sorted by block (the first column)."""
     held: list[list[np.ndarray]] = []

@@ -13,6 +13,7 @@ hold the index read one after the other; it may be larger than any single machin
 from __future__ import annotations
 
 from functools import lru_cache
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -20,15 +21,16 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marketstar.llm.blocks import read_block, write_block
+from marketstar.llm.blocks import dealt_by_block, read_block, write_block
 from marketstar.llm.scratch import new_folder, stored
 from marketstar.llm.warc import open_fs
 from marketstar.llm.words import NOT_ALPHANUMERIC, hashed_words, pieces
 
-PACK = 8 << 20  # bytes of benchmark text that a task holds at once
+INDEX_BLOCK = 4 << 20  # bytes of text in a block of the index
+PACK = 4 << 20  # bytes of benchmark text that a task holds at once
 MOST_SLACK = 16  # how far `slack` may go: unused positions on either side of a document
-_BLOCK_DDL = ("block long, doc_ids array<{}>, first array<long>, n_words array<long>, "
-              "terms binary, counts binary, positions binary")
+_POSTINGS = pa.schema([("first", pa.list_(pa.int64())), ("terms", pa.binary()), ("counts", pa.binary()),
+                       ("positions", pa.binary())])
 _HITS_DDL = ("block long, row int, spans array<struct<start:long,end:long>>, items array<string>, "
              "near_items array<string>")
 
@@ -57,32 +59,44 @@ def _unpacked(data: bytes, n: int) -> np.ndarray:
     return np.cumsum(np.ascontiguousarray(planes.reshape(4, n).T).view(np.uint32).ravel(), dtype=np.uint32)
 
 
-def _postings(batches):
-    """The positions of all words for each block of documents. Positions run on through the
-    block, with unused ones between documents."""
-    block = TaskContext.get().partitionId() << 32
-    for batch in pieces(batches, 1):
-        schema = pa.schema([("block", pa.int64()), ("doc_ids", pa.list_(batch.column(0).type)),
-                            ("first", pa.list_(pa.int64())), ("n_words", pa.list_(pa.int64())),
-                            ("terms", pa.binary()), ("counts", pa.binary()), ("positions", pa.binary())])
-        words, bounds = hashed_words(batch.column(1), NOT_ALPHANUMERIC)
-        n_words = np.diff(bounds)
-        gaps = (2 * MOST_SLACK + 1) * np.arange(len(batch))
-        places = np.arange(len(words)) + np.repeat(gaps, n_words)
-        order = np.argsort(words, kind="stable")
-        terms, counts = np.unique(words, return_counts=True)
-        yield pa.RecordBatch.from_pylist([{
-            "block": block, "doc_ids": batch.column(0).to_pylist(), "first": (bounds[:-1] + gaps).tolist(),
-            "n_words": n_words.tolist(), "terms": terms.tobytes(), "counts": counts.astype(np.uint32).tobytes(),
-            "positions": _packed(places[order])}], schema)
-        block += 1
-
-
-def index_documents(docs: DataFrame) -> DataFrame:
-    """The stored positional index of every text's words: a row for each block of documents.
-    doc_id may be of any type; null and empty texts have no words."""
-    of_block = _BLOCK_DDL.format(docs.schema["doc_id"].dataType.simpleString())
-    return stored(docs.select("doc_id", "text").mapInArrow(_postings, of_block), "postings")
+def _postings(folder: str):
+    """Write the positions of all words for each block of documents; give the documents' places
+    and numbers of words. Positions run on through the block, with unused ones between documents."""
+    def run(batches):
+        where, root = open_fs(folder)
+        block = TaskContext.get().partitionId() << 32
+        for batch in pieces(batches, 1, INDEX_BLOCK):
+            words, bounds = hashed_words(batch.column(1), NOT_ALPHANUMERIC)
+            n_words = np.diff(bounds)
+            gaps = (2 * MOST_SLACK + 1) * np.arange(len(batch))
+            places = (np.arange(len(words)) + np.repeat(gaps, n_words)).astype(np.uint32)
+            order = np.argsort(words, kind="stable")
+            terms, counts = np.unique(words[order], return_counts=True)
+            write_block(where, root, block, pa.RecordBatch.from_pylist([{
+                "first": (bounds[:-1] + gaps).tolist(), "terms": terms.tobytes(),
+                "counts": counts.astype(np.uint32).tobytes(), "positions": _packed(places[order])}], _POSTINGS))
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(np.full(len(batch), block)), pa.array(np.arange(len(batch), dtype=np.int32)),
+                 batch.column(0), pa.array(n_words)], ["block", "row", "doc_id", "n_words"])
+            block += 1
+    return run
+
+
+class Index(NamedTuple):
+    """A positional index: the indexed documents (block, row, doc_id, n_words) and the folder
+    with the postings of each block."""
+    docs: DataFrame
+    folder: str
+
+
+def index_documents(docs: DataFrame) -> Index:
+    """Index every text's words. doc_id may be of any type; null and empty texts have no words."""
+    folder = new_folder(docs.sparkSession, "postings")
+    where, root = open_fs(folder)
+    where.create_dir(root)
+    kind = docs.schema["doc_id"].dataType.simpleString()
+    return Index(stored(docs.select("doc_id", "text").mapInArrow(
+        _postings(folder), f"block long, row int, doc_id {kind}, n_words long"), "indexed"), folder)
 
 
 def phrase_positions(windows: np.ndarray, terms: np.ndarray, counts: np.ndarray, positions: np.ndarray,
@@ -140,7 +154,7 @@ def _pack_items(folder: str):
     return run
 
 
-def _lookup(folder: str, packs: list[int], width: int, slack: int):
+def _lookup(postings: str, benchmark: str, packs: list[int], width: int, slack: int):
     """For blocks of the index: what their documents hold of the packed benchmark."""
     schema = pa.schema([("block", pa.int64()), ("row", pa.int32()),
                         ("spans", pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))),
@@ -166,46 +180,50 @@ def _lookup(folder: str, packs: list[int], width: int, slack: int):
                    "items": named(whole), "near_items": named(own)}
 
     def run(batches):
-        where, root = open_fs(folder)
+        where, items_at = open_fs(benchmark)
+        _, postings_at = open_fs(postings)
 
         @lru_cache(maxsize=2)
         def pack_of(pack: int):
-            items = read_block(where, root, pack)
+            items = read_block(where, items_at, pack)
             wanted = phrases(items.column(1), width)
             known = np.unique(np.concatenate([w.ravel() for w, _ in wanted.values()])) if wanted else None
             return wanted, known, items.column(0).to_pylist()
 
-        for batch in batches:
-            for block, first, *postings in zip(*[batch.column(k) for k in (0, 2, 4, 5, 6)]):
-                first = first.values.to_numpy()
-                terms, counts = (np.frombuffer(x.as_py(), t) for x, t in zip(postings, (np.uint64, np.uint32)))
-                ends = np.cumsum(counts, dtype=np.int64)
-                positions = _unpacked(postings[2].as_py(), int(ends[-1]) if len(ends) else 0)
-                for pack in packs:
-                    wanted, known, names = pack_of(pack)
-                    if not wanted or not len(terms):
-                        continue
-                    own = np.flatnonzero(known[np.minimum(np.searchsorted(known, terms), len(known) - 1)] == terms)
-                    n = counts[own].astype(np.int64)
-                    at = np.arange(n.sum()) + np.repeat(ends[own] - np.cumsum(n), n)
-                    found = list(found_in(block.as_py(), first, terms[own], n, positions[at].astype(np.int64),
-                                          wanted, names))
-                    if found:
-                        yield pa.RecordBatch.from_pylist(found, schema)
+        for block in (b for batch in batches for b in batch.column(0).to_pylist()):
+            first, terms, counts, positions = (c[0] for c in read_block(where, postings_at, block).columns)
+            first = first.values.to_numpy()
+            terms, counts = np.frombuffer(terms.as_py(), np.uint64), np.frombuffer(counts.as_py(), np.uint32)
+            ends = np.cumsum(counts, dtype=np.int64)
+            if not len(terms):
+                continue
+            positions = _unpacked(positions.as_py(), int(ends[-1]))
+            for pack in packs:
+                wanted, known, names = pack_of(pack)
+                if not wanted:
+                    continue
+                own = np.flatnonzero(known[np.minimum(np.searchsorted(known, terms), len(known) - 1)] == terms)
+                n = counts[own].astype(np.int64)
+                at = np.arange(n.sum()) + np.repeat(ends[own] - np.cumsum(n), n)
+                found = list(found_in(block, first, terms[own], n, positions[at].astype(np.int64), wanted, names))
+                if found:
+                    yield pa.RecordBatch.from_pylist(found, schema)
     return run
 
 
-def look_up(index: DataFrame, benchmark: DataFrame, width: int = 13, slack: int = 2,
+def look_up(index: Index, benchmark: DataFrame, width: int = 13, slack: int = 2,
             contaminated_share: float = 0.05) -> DataFrame:
     """What the indexed documents hold of a benchmark; see `find_benchmark_text`."""
     if slack > MOST_SLACK:
         raise ValueError(f"slack may be {MOST_SLACK} at most")
-    folder = new_folder(index.sparkSession, "benchmark")
+    folder = new_folder(index.docs.sparkSession, "benchmark")
     where, root = open_fs(folder)
     where.create_dir(root)
     items = benchmark.select(F.col("item_id").cast("string"), "text").filter("text is not null")
     packs = sorted({r.pack for r in items.mapInArrow(_pack_items(folder), "pack long").collect()})
-    hits = index.mapInArrow(_lookup(folder, packs, width, slack), _HITS_DDL)
+    blocks = index.docs.groupBy("block").agg(F.min("row").alias("row"))
+    hits = (dealt_by_block(blocks, blocks.count())
+            .mapInArrow(_lookup(index.folder, folder, packs, width, slack), _HITS_DDL))
     together = lambda c: F.sort_array(F.array_distinct(F.flatten(F.collect_list(c))))
     hits = (hits.groupBy(F.col("block").alias("b"), F.col("row").alias("r"))
             .agg(F.sort_array(F.flatten(F.collect_list("spans"))).alias("spans"),
@@ -216,10 +234,8 @@ def look_up(index: DataFrame, benchmark: DataFrame, width: int = 13, slack: int
         (acc["n"] + F.greatest(F.lit(0), s["end"] - F.greatest(acc["end"], s["start"]))).alias("n")),
         lambda acc: acc["n"])
     none = F.array().cast("array<string>")
-    counts = (index.select("block", F.posexplode(F.arrays_zip("doc_ids", "n_words")).alias("row", "doc"))
-              .select("block", "row", "doc.doc_ids", "doc.n_words"))
-    return (counts.join(hits, (F.col("block") == F.col("b")) & (F.col("row") == F.col("r")), "left")
-            .select(F.col("doc_ids").alias("doc_id"), "n_words", F.coalesce(n_hit, F.lit(0)).alias("n_hit"),
+    return (index.docs.join(hits, (F.col("block") == F.col("b")) & (F.col("row") == F.col("r")), "left")
+            .select("doc_id", "n_words", F.coalesce(n_hit, F.lit(0)).alias("n_hit"),
                     F.coalesce("items", none).alias("items"), F.coalesce("near_items", none).alias("near_items"))
             .withColumn("contaminated", F.coalesce(
                 F.try_divide("n_hit", "n_words") >= contaminated_share, F.lit(False)) & (F.col("n_hit") > 0)))

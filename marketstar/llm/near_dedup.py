@@ -27,7 +27,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from marketstar.llm.blocks import BLOCK, by_block, read_block, write_block
+from marketstar.llm.blocks import BLOCK, by_block, dealt_by_block, read_block, write_block
 from marketstar.llm.components import connected_components
 from marketstar.llm.scratch import new_folder, stored
 from marketstar.llm.warc import open_fs
@@ -310,13 +310,17 @@ def _slices() -> Column:
     return F.ceil(F.sum("n_shingles") / SLICE_SHINGLES).alias("slices")
 
 
-def _confirmed(regions: DataFrame, width: int, folder: str, similarity: float) -> DataFrame:
+def _n_blocks(features: DataFrame) -> int:
+    return features.select(F.shiftright("place", _ROW_BITS)).distinct().count()
+
+
+def _confirmed(regions: DataFrame, width: int, folder: str, n_blocks: int, similarity: float) -> DataFrame:
     """Links (a, b) between documents of a region: to the smallest one they reach within it or,
     where it has several `slices`, all."""
-    sets = (regions.select(F.shiftright("place", _ROW_BITS).alias("block"),
-                           F.col("place").bitwiseAND((1 << _ROW_BITS) - 1).alias("row"),
-                           "region", "slices", "doc_id", "place")
-            .repartition("block").sortWithinPartitions("block", "row")
+    places = regions.select(F.shiftright("place", _ROW_BITS).alias("block"),
+                            F.col("place").bitwiseAND((1 << _ROW_BITS) - 1).alias("row"),
+                            "region", "slices", "doc_id", "place")
+    sets = (dealt_by_block(places, n_blocks)
             .mapInArrow(_sets(width, folder), "region long, slice long, slices long, doc_id long, place long, "
                                               "n_shingles long, shingles binary"))
     shared = F.col("shared")
@@ -340,19 +344,20 @@ def _features_of(docs: DataFrame, width: int) -> tuple[DataFrame, str]:
 def _with_components(features: DataFrame, width: int, folder: str, similarity: float) -> DataFrame:
     """`features` with component_id, the smallest doc_id reachable over near-duplicate links."""
     alike = ["n_shingles", "lo", "hi"]
+    n_blocks = _n_blocks(features)
     # One document stands for all with the same set.
     classes = stored(features.filter("n_shingles > 0 and doc_id is not null").groupBy(*alike)
                      .agg(F.min(F.struct("doc_id", "place")).alias("one"), F.min("signature").alias("signature"))
                      .select(*alike, "one.*", "signature").withColumnRenamed("doc_id", "first"), "classes")
     regions = _neighbours(classes, STARTS)
     several = regions.groupBy("region").agg(F.count(F.lit(1)).alias("n"), _slices()).filter("n > 1")
-    roots = connected_components(_confirmed(regions.join(several, "region"), width, folder, similarity), "a", "b")
+    roots = connected_components(_confirmed(regions.join(several, "region"), width, folder, n_blocks, similarity), "a", "b")
     crowded = regions.filter("parted").select(F.col("doc_id").alias("first")).distinct()
     regions = _neighbours(classes.join(crowded, "first", "left_semi"), MORE_STARTS)
     root = F.coalesce("root", "doc_id")
     apart = (regions.join(roots, F.col("doc_id") == F.col("node"), "left").groupBy("region")
              .agg(F.min(root).alias("least"), F.max(root).alias("most"), _slices()).filter("least < most"))
-    links = _confirmed(regions.join(apart, "region"), width, folder, similarity)
+    links = _confirmed(regions.join(apart, "region"), width, folder, n_blocks, similarity)
     roots = connected_components(roots.toDF("a", "b").unionByName(links), "a", "b")
     groups = stored(classes.join(roots, F.col("first") == F.col("node"), "left")
                     .select(*[F.col(c).alias(f"of_{c}") for c in alike],
@@ -399,8 +404,7 @@ def without_near_duplicates(docs: DataFrame, width: int = 5, similarity: float =
     rank = F.struct(F.col("id").isNull().alias("without_id"), "id", "lo", "hi", "place")
     first = (_with_components(by_place, width, folder, similarity)
              .groupBy("component_id").agg(F.min(rank)["place"].alias("place")))
-    rows = (first.select(F.shiftright("place", _ROW_BITS).alias("block"),
-                         F.col("place").bitwiseAND((1 << _ROW_BITS) - 1).alias("row"))
-            .repartition("block").sortWithinPartitions("block", "row"))
-    return rows.mapInArrow(_rows_at(folder, to_arrow_schema(packed.schema)), packed.schema).select(
+    rows = first.select(F.shiftright("place", _ROW_BITS).alias("block"),
+                        F.col("place").bitwiseAND((1 << _ROW_BITS) - 1).alias("row"))
+    return dealt_by_block(rows, _n_blocks(features)).mapInArrow(_rows_at(folder, to_arrow_schema(packed.schema)), packed.schema).select(
         *[f"`{c}`" for c in docs.columns])
