@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketstar.llm import chat, decontamination, mixing, near_dedup, page_text, pii, quality, repeats, url_filter, warc
+from marketstar.llm import (alignment, chat, chunked_bpe, decontamination, mixing, near_dedup, page_text, pii, quality,
+                            repeats, resampling, url_filter, warc)
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -83,3 +84,22 @@ def page_main_text(spark: SparkSession, folder: str) -> DataFrame:
     """The main text of every page and its length."""
     found = page_text.extract(_table(spark, folder, "pages"))
     return found.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def tokenizer_alignment(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of two tokenizers correspond in every document."""
+    return alignment.align(_table(spark, folder, "documents"))
+
+
+def benchmark_like_sample(spark: SparkSession, folder: str) -> DataFrame:
+    """A tenth of the documents, drawn to resemble the benchmark's texts."""
+    return resampling.resample(_table(spark, folder, "documents"), _table(spark, folder, "benchmark")).select(
+        "doc_id", "n_features", "weight", "score", "rank")
+
+
+def encoded_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's tokens, and what they decode to, as digests."""
+    found = chunked_bpe.decode(chunked_bpe.encode(_table(spark, folder, "documents")))
+    return found.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
+                        F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
+                        F.sha2("text", 256).alias("decoded_sha256"))

@@ -19,9 +19,10 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_root(spark).rstrip('/')}/{purpose}-{os.getpid()}-{uuid.uuid4().hex[:12]}"
 
 
-def stored(df: DataFrame, purpose: str) -> DataFrame:
-    """Write `df` once to the shared folder and return a DataFrame that reads it."""
+def stored(df: DataFrame, purpose: str, **options: str) -> DataFrame:
+    """Write `df` once to the shared folder and return a DataFrame that reads it. `options` are
+    those of the Parquet writer."""
     spark = df.sparkSession
     path = new_folder(spark, purpose)
-    df.write.parquet(path)
+    df.write.options(**options).parquet(path)
     return spark.read.schema(df.schema).parquet(path)
