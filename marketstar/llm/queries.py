@@ -99,7 +99,7 @@ def benchmark_like_sample(spark: SparkSession, folder: str) -> DataFrame:
 
 def encoded_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's tokens, and what they decode to, as digests."""
-    found = chunked_bpe.decode(chunked_bpe.encode(_table(spark, folder, "documents")))
+    found = chunked_bpe.encode(_table(spark, folder, "documents"), decoded=True)
     return found.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
                         F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
                         F.sha2("text", 256).alias("decoded_sha256"))
