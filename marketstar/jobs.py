@@ -10,6 +10,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from marketstar.plans import delivery_risk as DR
+from marketstar.plans import fact_months as FM
 from marketstar.plans import history as H
 from marketstar.plans import kpis as K
 from marketstar.plans import marts as M
@@ -402,6 +404,16 @@ def full_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
     return RF.full_refresh(_wh(spark, source_dir))
 
 
+def fact_month_store(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Store the four facts by purchase month; the rows and orders of each month."""
+    return FM.store_months(_wh(spark, source_dir))
+
+
+def late_delivery_risk(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How likely each order of the last 90 days is to arrive late, as known at purchase."""
+    return DR.score_recent_orders(_wh(spark, source_dir))
+
+
 # ------------------------------------------------------------------ history
 def product_history_update(spark: SparkSession, source_dir: str) -> DataFrame:
     """The product dimension after applying its earliest dated snapshot."""
@@ -423,6 +435,11 @@ def seller_history_replay(spark: SparkSession, source_dir: str) -> DataFrame:
     return H.seller_history(_wh(spark, source_dir), replay=True)
 
 
+def history_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Apply every product and seller snapshot not applied yet to the stored history; what each changed."""
+    return H.refresh_history(_wh(spark, source_dir))
+
+
 def _replayed_products(wh) -> DataFrame:
     return H.built_history(wh, "product", replay=True)
 

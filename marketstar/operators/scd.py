@@ -7,11 +7,11 @@ A dimension row carries `valid_from`, `valid_to` (exclusive), `is_current` and a
   row, with a new surrogate key, valid from d (type 2);
 * a key whose tracked values are unchanged gets its other attributes overwritten on all
   of its versions, keys unchanged (type 1);
+* a current row that starts on d takes the snapshot's values itself and keeps its surrogate
+  key, so facts that hold the key stay right; the key's other rows stay as they are;
 * an unknown key gets a current row valid from d; keys absent from the snapshot stay;
 * a key with differing snapshot rows on d is rejected and left unchanged, and so is a
-  key whose current version began after d through a later change (a back-dated row);
-* a second change on the same date replaces that date's version instead of leaving an
-  empty interval.
+  key whose current row starts after d (the snapshot is older than what is known).
 
 Reapplying the same snapshot changes nothing. The work is joins on the natural key
 plus one aggregation; no row passes through the driver.
@@ -21,6 +21,7 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -31,15 +32,23 @@ from marketstar.operators.keys import with_unique_key
 OPEN_END = dt.date(9999, 12, 31)
 
 
+class Applied(NamedTuple):
+    """What a snapshot left: the new dimension, the rejected snapshot rows, and for every key of
+    the snapshot (`snapshot_key`) its `outcome`: rejected, added, changed or unchanged."""
+    dimension: DataFrame
+    rejected: DataFrame
+    outcomes: DataFrame
+
+
 def scd2_apply(dim: DataFrame, snapshot: DataFrame, key: str, sk: str, tracked: Sequence[str],
                untracked: Sequence[str], change_date: dt.date,
-               carry_current: dict[str, str] | None = None) -> tuple[DataFrame, DataFrame]:
-    """Apply one dated snapshot; returns (new dimension, rejected snapshot rows).
+               carry_current: dict[str, str] | None = None, first_new_key: int | None = None) -> Applied:
+    """Apply one dated snapshot.
 
     `snapshot` holds the key and the attributes, already cleaned like the dimension's
     source. Tracked attributes named in `carry_current` are not in the snapshot: they
     keep the key's current value, or the given default for a new key. New surrogate keys
-    continue above the highest existing one.
+    start at `first_new_key`, by default above the highest one in `dim`.
 
     Only versions of the snapshot's keys are worked on; all other rows pass straight to
     the result. Those versions and the distinct snapshot rows are unioned and every decision
@@ -65,44 +74,43 @@ def scd2_apply(dim: DataFrame, snapshot: DataFrame, key: str, sk: str, tracked:
     u = u.withColumn("_s_hash", F.when(is_snap, record_hash(*tracked)))
     u = u.withColumns({
         "_n_snap": F.count_if(is_snap).over(w),
+        "_n_known": F.count_if(~is_snap).over(w),
         "_snap_hash": F.max("_s_hash").over(w),
         "_cur_from": F.max(F.when(current_row, F.col("valid_from"))).over(w),
-        "_closed": F.count_if(~is_snap & ~F.coalesce(F.col("is_current"), F.lit(True))).over(w),
-        **{f"_s_{c}": F.max(F.when(is_snap, F.col(c))).over(w) for c in untracked},
+        **{f"_s_{c}": F.max(F.when(is_snap, F.col(c))).over(w) for c in (*tracked, *untracked)},
     })
-    u = u.withColumn("_has_equal", F.coalesce(
-        F.max(F.when(current_row, F.col("record_hash") == F.col("_snap_hash"))).over(w), F.lit(False)))
-    # A key with differing snapshot rows is rejected; so is a key whose current version
-    # began after d through an earlier change (the snapshot is older than what is known).
-    stale = F.coalesce((F.col("_cur_from") > d) & (F.col("_closed") > 0), F.lit(False))
-    applies = (F.col("_n_snap") == 1) & ~stale
-    u = u.withColumn("_applies", applies).checkpoint(eager=True)
+    any_current = lambda condition: F.coalesce(F.max(F.when(current_row, condition)).over(w), F.lit(False))
+    same_hash = F.col("record_hash") == F.col("_snap_hash")
+    applies = (F.col("_n_snap") == 1) & F.coalesce(F.col("_cur_from") <= d, F.lit(True))
+    u = u.withColumns({"_applies": applies, "_has_equal": any_current(same_hash), "_differs": any_current(~same_hash),
+                       "_starts_now": F.coalesce(F.col("_cur_from") == d, F.lit(False))}).checkpoint(eager=True)
 
     rejected = u.where(is_snap & ~F.col("_applies")).select(*attrs)
-
-    changed_current = (F.col("_applies") & F.col("is_current")
-                       & (F.col("record_hash") != F.col("_snap_hash")))
-    same_day = changed_current & (F.col("valid_from") >= d)
-    # Type 1 corrections reach every version, except that a version this same date
-    # already created is only corrected itself, so reapplying a snapshot changes nothing.
-    overwrite = F.col("_applies") & F.col("_has_equal") & (
-        F.coalesce(F.col("_cur_from") < d, F.lit(True)) | (F.col("valid_from") >= d))
-    kept = u.where(~is_snap & ~F.coalesce(same_day, F.lit(False))).select(
-        sk, key, *tracked,
-        *[F.when(overwrite, F.col(f"_s_{c}")).otherwise(F.col(c)).alias(c) for c in untracked],
+    outcome = (F.when(~F.col("_applies"), "rejected").when(F.col("_n_known") == 0, "added")
+               .when(F.col("_differs"), "changed").otherwise("unchanged"))
+    outcomes = u.where(is_snap).select(F.col(key).alias("snapshot_key"), outcome.alias("outcome")).distinct()
+
+    current = F.col("_applies") & F.coalesce(F.col("is_current"), F.lit(False))
+    in_place = current & (F.col("valid_from") == d)
+    closed = current & ~F.col("_starts_now") & ~same_hash
+    everywhere = F.col("_applies") & ~F.col("_starts_now") & F.col("_has_equal")
+    taken = lambda c, when: F.when(when, F.col(f"_s_{c}")).otherwise(F.col(c)).alias(c)
+    kept = u.where(~is_snap).select(
+        sk, key, *[taken(c, in_place) for c in tracked], *[taken(c, in_place | everywhere) for c in untracked],
         "valid_from",
-        F.when(changed_current, d).otherwise(F.col("valid_to")).alias("valid_to"),
-        F.when(changed_current, F.lit(False)).otherwise(F.col("is_current")).alias("is_current"),
-        "record_hash",
+        F.when(closed, d).otherwise(F.col("valid_to")).alias("valid_to"),
+        F.when(closed, F.lit(False)).otherwise(F.col("is_current")).alias("is_current"),
+        F.when(in_place, F.col("_snap_hash")).otherwise(F.col("record_hash")).alias("record_hash"),
     )
-    fresh = (u.where(is_snap & F.col("_applies") & ~F.col("_has_equal"))
+    fresh = (u.where(is_snap & F.col("_applies") & ~F.col("_has_equal") & ~F.col("_starts_now"))
              .select(key, *tracked, *untracked,
                      d.alias("valid_from"), F.lit(OPEN_END).alias("valid_to"),
                      F.lit(True).alias("is_current"), F.col("_s_hash").alias("record_hash")))
-    top = dim.agg(F.max(sk).alias("m")).first()["m"]
-    fresh = with_unique_key(fresh, sk, start=(top or 0) + 1)
+    if first_new_key is None:
+        first_new_key = (dim.agg(F.max(sk)).first()[0] or 0) + 1
+    fresh = with_unique_key(fresh, sk, start=first_new_key)
     untouched = dim.join(keys, is_touched, "left_anti").select(*kept.columns)
-    return untouched.unionByName(kept).unionByName(fresh.select(*kept.columns)), rejected
+    return Applied(untouched.unionByName(kept).unionByName(fresh.select(*kept.columns)), rejected, outcomes)
 
 
 def scd1_overwrite(dim: DataFrame, snapshot: DataFrame, key: str, attrs: Sequence[str]) -> DataFrame:

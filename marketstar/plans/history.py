@@ -1,8 +1,7 @@
 """Product and seller history: dated snapshots applied to the dimensions, and as-of reports.
 
-Every state of a dimension is written as a new version of a history table, so earlier
-states stay readable, and each step reads the previous state from storage (which also
-cuts the lineage between steps). Rejected snapshot rows go to a side table per date.
+A new state of a dimension is written as a new version of a history table, so earlier
+states stay readable. Rejected snapshot rows go to a side table per date.
 """
 
 from __future__ import annotations
@@ -14,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
 from marketstar.functions import expressions as X
-from marketstar.operators.scd import as_of_lookup, scd2_apply
+from marketstar.operators.scd import Applied, as_of_lookup, scd2_apply
 from marketstar.plans.dimensions import (FIRST_VALID_FROM, OPEN_END, PRODUCT_TRACKED, SELLER_TRACKED,
                                          performance_segment)
 from marketstar.plans.staging import clean_products
@@ -59,57 +58,111 @@ def snapshot_dates(wh, table: str) -> list[dt.date]:
     return [r.snapshot_date for r in rows if r.snapshot_date is not None]
 
 
+OUTCOMES = ("added", "changed", "unchanged", "rejected")
+
+
 class History:
-    """History tables of one dimension inside a warehouse store."""
+    """The history of one dimension inside a warehouse store."""
 
     def __init__(self, wh, kind: str):
         self.wh = wh
         self.kind = kind  # "product" or "seller"
         self.name = f"dim_{kind}_history"
+        self.updates = "product_updates" if kind == "product" else "merchant_updates"
+        self.key, self.sk = f"{kind}_id", f"{kind}_sk"
 
     def initial(self) -> DataFrame:
-        dim = self.wh.table(f"dim_{self.kind}")
-        return dim
+        return self.wh.table(f"dim_{self.kind}")
 
-    def state(self) -> DataFrame:
-        if self.wh.store.exists("history", self.name):
-            return self.wh.store.read("history", self.name)
-        return self.initial()
-
-    def apply(self, state: DataFrame, date: dt.date) -> tuple[DataFrame, int]:
-        """Apply the snapshot of `date` to `state`; write the new state and the rejects."""
+    def _step(self, state: DataFrame, date: dt.date, first_new_key: int | None = None) -> Applied:
         if self.kind == "product":
-            snap = product_snapshot(self.wh, date)
-            new, rejected = scd2_apply(state, snap, "product_id", "product_sk", PRODUCT_TRACKED,
-                                       PRODUCT_UNTRACKED, date)
-        else:
-            snap = seller_snapshot(self.wh, date)
-            new, rejected = scd2_apply(state, snap, "seller_id", "seller_sk", SELLER_TRACKED,
-                                       SELLER_UNTRACKED, date,
-                                       carry_current={"seller_performance_segment": "No Sales"})
+            return scd2_apply(state, product_snapshot(self.wh, date), self.key, self.sk, PRODUCT_TRACKED,
+                              PRODUCT_UNTRACKED, date, first_new_key=first_new_key)
+        return scd2_apply(state, seller_snapshot(self.wh, date), self.key, self.sk, SELLER_TRACKED, SELLER_UNTRACKED,
+                          date, {"seller_performance_segment": "No Sales"}, first_new_key)
+
+    def apply(self, state: DataFrame, dates: list[dt.date]) -> tuple[DataFrame, int, dict[dt.date, dict[str, int]]]:
+        """Apply the snapshots of `dates` in this order. The new state as stored, its version,
+        and how many keys had each outcome, by date. Rejected rows go to a side table per date.
+
+        Only rows whose keys occur in some snapshot go through the steps; all others are read
+        and written once, however many dates there are.
+        """
         store = self.wh.store
-        store.write(rejected.withColumn("snapshot_date", F.lit(date)), "history",
-                    f"{self.name}_rejects_{date.isoformat()}")
-        version = store.write(new, "history", self.name)
-        return store.read("history", self.name, version), version
+        keys = (self.wh.raw(self.updates).where(F.col("snapshot_date").isin(dates))
+                .select(F.col(self.key).alias("_touched")).distinct())
+        is_touched = F.col(self.key) == F.col("_touched")
+        part = state.join(keys, is_touched, "left_semi").checkpoint(eager=True)
+        top = state.agg(F.max(self.sk)).first()[0] or 0
+        counts = {}
+        for date in dates:
+            step = self._step(part, date, top + 1)
+            part = step.dimension.checkpoint(eager=True)
+            top = max(top, part.agg(F.max(self.sk)).first()[0] or 0)
+            counts[date] = {r.outcome: r["count"] for r in step.outcomes.groupBy("outcome").count().collect()}
+            store.write(step.rejected.withColumn("snapshot_date", F.lit(date)), "history",
+                        f"{self.name}_rejects_{date.isoformat()}")
+        rest = state.join(keys, is_touched, "left_anti").select(*part.columns)
+        version = store.write(rest.unionByName(part), "history", self.name)
+        return store.read("history", self.name, version), version, counts
 
     def update(self, date: dt.date | None = None) -> DataFrame:
         """Apply one snapshot (default: the earliest) to the initial dimension."""
-        table = "product_updates" if self.kind == "product" else "merchant_updates"
-        dates = snapshot_dates(self.wh, table)
-        date = date or (dates[0] if dates else None)
-        if date is None:
-            return self.initial()
-        new, _ = self.apply(self.initial(), date)
-        return new
+        date = date or next(iter(snapshot_dates(self.wh, self.updates)), None)
+        return self.initial() if date is None else self.apply(self.initial(), [date])[0]
 
     def replay(self) -> DataFrame:
         """Apply every snapshot in ascending date order, starting from the initial dimension."""
-        table = "product_updates" if self.kind == "product" else "merchant_updates"
-        state = self.initial()
-        for date in snapshot_dates(self.wh, table):
-            state, _ = self.apply(state, date)
-        return state
+        dates = snapshot_dates(self.wh, self.updates)
+        return self.apply(self.initial(), dates)[0] if dates else self.initial()
+
+
+_PUBLISHED = ("table_name string, snapshot_date date, added_count bigint, changed_count bigint, "
+              "unchanged_count bigint, rejected_count bigint, version bigint")
+
+
+def published_history(wh, kind: str) -> DataFrame | None:
+    """The dimension as the last successful `refresh_history` left it; None before the first."""
+    rows = _published(wh)
+    versions = {r.table_name: r.version for r in rows}
+    name = f"dim_{kind}"
+    return wh.store.read("history", f"{name}_history", versions[name]) if name in versions else None
+
+
+def _published(wh) -> list:
+    return wh.store.read("history", "published").collect() if wh.store.exists("history", "published") else []
+
+
+def refresh_history(wh) -> DataFrame:
+    """Carry product and seller history forward by every snapshot not applied yet.
+
+    The first run starts from the warehouse's dimensions, later ones, also in other sessions,
+    from the stored history; rebuilding the warehouse does not touch it. One small table names
+    the stored version of each dimension and the snapshots in it. It is written last, so both
+    dimensions change together or, if the run fails, not at all.
+
+    Returns a row per dimension and snapshot applied so far: how many of the snapshot's keys were
+    added, changed, unchanged and rejected.
+    """
+    before = _published(wh)
+    rows = []
+    for kind in ("product", "seller"):
+        history, name = History(wh, kind), f"dim_{kind}"
+        own = [r for r in before if r.table_name == name]
+        applied = {r.snapshot_date for r in own}
+        dates = [d for d in snapshot_dates(wh, history.updates) if d not in applied]
+        if own and not dates:
+            rows += own
+            continue
+        state = published_history(wh, kind) if own else history.initial()
+        _, version, counts = history.apply(state, dates)
+        # A row without date stands for the dimension itself, which may have no snapshots yet.
+        rows += [(*r[:-1], version) for r in own] or [(name, None, None, None, None, None, version)]
+        rows += [(name, date, *[n.get(o, 0) for o in OUTCOMES], version) for date, n in counts.items()]
+    published = wh.spark.createDataFrame(rows, _PUBLISHED)
+    if rows != before:
+        wh.store.write(published.coalesce(1), "history", "published")
+    return published.where("snapshot_date IS NOT NULL").drop("version")
 
 
 def built_history(wh, kind: str, replay: bool = True, date: dt.date | None = None) -> DataFrame:
@@ -179,14 +232,14 @@ def seller_segment_history(stg_sellers: DataFrame, stg_order_items: DataFrame, s
     """Each seller's performance segment over time: one row per run of days with the same one.
 
     A day's segment counts orders purchased up to that day, and an order as late only once it
-    has been delivered, so later events never change it. Items without order have no day and
-    do not count; a seller without others is 'No Sales' throughout. Sales are summed per
+    has been delivered, so later events never change it. Items without order or purchase date
+    have no day and do not count; a seller without others is 'No Sales' throughout. Sales are summed per
     seller and day before the running totals, so a seller has at most one row per day there.
     """
     bought, delivered = F.col("order_purchase_date"), F.col("order_delivered_customer_date_only")
     event = lambda day, rows, late: F.struct(day.alias("day"), F.lit(rows).alias("rows"), F.lit(late).alias("late"))
     events = F.array(event(bought, 1, 0), F.when(F.col("is_late_delivery"), event(F.greatest(bought, delivered), 0, 1)))
-    orders = (stg_orders.select("order_id", F.explode(events).alias("e")).where("e.day IS NOT NULL")
+    orders = (stg_orders.where("order_purchase_date IS NOT NULL").select("order_id", F.explode(events).alias("e")).where("e.day IS NOT NULL")
               .groupBy("order_id", "e.day").agg(F.sum("e.rows").alias("rows"), F.sum("e.late").alias("late")))
     items = (stg_order_items.groupBy("seller_id", "order_id")
              .agg(F.sum("price").alias("price"), F.count(F.lit(1)).alias("n")))

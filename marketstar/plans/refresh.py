@@ -169,12 +169,18 @@ def raw_load(wh, run_id: int | None = None, manifest: dict[str, str] | None = No
 
 
 def etl_run_log(wh) -> DataFrame:
-    """The run-log row of the raw load this warehouse ran last (running one if none)."""
-    run_id = getattr(wh, "last_run_id", None)
-    if run_id is None:
-        raw_load(wh)
-        run_id = wh.last_run_id
-    return RunLog(wh).runs().where(F.col("run_id") == run_id)
+    """The run-log row of the latest raw load into this store, failed or not; without one, a raw
+    load is run first. Other pipelines, such as a full refresh, are not reported."""
+    raw_loads = lambda: RunLog(wh).runs().where(F.col("pipeline_name") == RAW_PIPELINE)
+    latest = raw_loads().agg(F.max("run_id")).first()[0]
+    if latest is None:
+        try:
+            raw_load(wh)
+        except Exception:  # reported by the log itself
+            if not raw_loads().head(1):
+                raise
+        latest = raw_loads().agg(F.max("run_id")).first()[0]
+    return raw_loads().where(F.col("run_id") == latest)
 
 
 def refresh_layer(wh, layer: str, names) -> dict[str, int]:

@@ -50,9 +50,7 @@ def test_replay_laws_and_idempotence(spark, wh, kind, key, sk):
     assert all(k > top for k in new_keys)
     # reapplying every snapshot to the final state changes nothing
     table = "product_updates" if kind == "product" else "merchant_updates"
-    state = final
-    for d in snapshot_dates(wh, table):
-        state, _ = h.apply(state, d)
+    state = h.apply(final, snapshot_dates(wh, table))[0]
     assert sorted(map(tuple, state.collect())) == sorted(map(tuple, rows))
 
 
@@ -160,7 +158,7 @@ def test_seller_snapshot_apply_rules(spark):
     args = ("seller_id", "seller_sk", ("seller_region", "seller_performance_segment"),
             ("seller_zip_code_prefix", "seller_city", "seller_state"), d)
     carry = {"seller_performance_segment": "No Sales"}
-    new, rejected = scd2_apply(dim, snap, *args, carry_current=carry)
+    new, rejected, outcomes = scd2_apply(dim, snap, *args, carry_current=carry)
     rows = {(r.seller_id, r.valid_from): r for r in new.collect()}
     old_s1, new_s1 = rows[("s1", start)], rows[("s1", d)]
     assert (old_s1.valid_to, old_s1.is_current, old_s1.seller_city) == (d, False, "Campinas")
@@ -174,5 +172,28 @@ def test_seller_snapshot_apply_rules(spark):
     s9 = rows[("s9", d)]
     assert (s9.seller_performance_segment, s9.is_current, s9.seller_sk > 3) == ("No Sales", True, True)
     assert sorted(r.seller_zip_code_prefix for r in rejected.collect()) == [301, 302]
-    again, _ = scd2_apply(new, snap, *args, carry_current=carry)
+    assert {r.snapshot_key: r.outcome for r in outcomes.collect()} == {
+        "s1": "changed", "s2": "unchanged", "s3": "rejected", "s9": "added"}
+    again = scd2_apply(new, snap, *args, carry_current=carry).dimension
     assert sorted(map(tuple, again.collect())) == sorted(map(tuple, new.collect()))
+
+
+def test_current_rows_that_start_on_or_after_the_snapshot(spark):
+    from marketstar.functions.expressions import record_hash
+    from marketstar.operators.scd import scd2_apply
+    # made-up products for the test
+    d, later, earlier = dt.date(2024, 1, 5), dt.date(2024, 1, 10), dt.date(2023, 1, 1)
+    dim = spark.createDataFrame(
+        [(1, "late", "toys", 1, later, OPEN, True),      # starts after the snapshot, without older versions
+         (2, "today", "toys", 1, earlier, d, False), (3, "today", "books", 2, d, OPEN, True)],
+        "sk long, id string, category string, photos int, valid_from date, valid_to date, is_current boolean")
+    dim = dim.withColumn("record_hash", record_hash("category"))
+    snap = spark.createDataFrame([("late", "books", 9), ("today", "music", 7)], "id string, category string, photos int")
+    new, rejected, outcomes = scd2_apply(dim, snap, "id", "sk", ["category"], ["photos"], d)
+    rows = {r.sk: r for r in new.collect()}
+    assert sorted(rows) == [1, 2, 3]
+    assert (rows[1].category, rows[1].photos, rows[1].valid_from) == ("toys", 1, later)
+    assert (rows[2].category, rows[2].photos, rows[2].valid_to) == ("toys", 1, d)
+    assert (rows[3].category, rows[3].photos, rows[3].valid_from, rows[3].is_current) == ("music", 7, d, True)
+    assert [r.id for r in rejected.collect()] == ["late"]
+    assert {r.snapshot_key: r.outcome for r in outcomes.collect()} == {"late": "rejected", "today": "changed"}

@@ -87,3 +87,16 @@ def test_refreshes_append_audit_rows(spark, data_root):
     natural = log.quality().where(F.col("check_name") == "duplicate_natural_key").collect()
     assert {r.table_name for r in natural} == set(report)
     assert all(r.failed_rows == report[r.table_name].duplicate_key_count for r in natural)
+
+
+def test_run_log_reports_the_latest_raw_load_only(spark, data_root):
+    wh = Warehouse(spark, tempfile.mkdtemp(prefix="no-sources-"))
+    failed = RF.etl_run_log(wh).first()
+    assert (failed.status, failed.pipeline_name) == ("FAILED", "load_raw_csv") and "buyers" in failed.error_message
+    wh.source_dir = os.path.join(data_root, "sf0.001")
+    RF.raw_load(wh)
+    loaded = RF.etl_run_log(wh).first()
+    assert loaded.status == "SUCCESS" and loaded.run_id > failed.run_id
+    log = RF.RunLog(wh)
+    log.finish(*log.start(RF.FULL_PIPELINE)[:1], RF.FULL_PIPELINE, loaded.started_at, True, rows=1)
+    assert RF.etl_run_log(wh).first().run_id == loaded.run_id

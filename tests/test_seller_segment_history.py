@@ -57,3 +57,13 @@ def test_segments_follow_what_was_known_each_day(spark):
                                       "order_delivered_customer_date_only date, is_late_delivery boolean")).collect()
     assert {tuple(r) for r in got} == expected
     assert len(got) == len(expected) > 25
+
+
+def test_orders_without_purchase_date_never_count(spark):
+    got = seller_segment_history(
+        spark.createDataFrame([("s",)], "seller_id string"),
+        spark.createDataFrame([("o", "s", Decimal(700))], "order_id string, seller_id string, price decimal(18,2)"),
+        spark.createDataFrame([("o", None, dt.date(2022, 1, 5), True)],
+                              "order_id string, order_purchase_date date, "
+                              "order_delivered_customer_date_only date, is_late_delivery boolean")).collect()
+    assert [tuple(r) for r in got] == [("s", "No Sales", dt.date(2016, 1, 1), OPEN, True)]
