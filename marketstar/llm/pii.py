@@ -203,12 +203,19 @@ def find_private_data(docs: DataFrame) -> DataFrame:
             .select(*of_text, F.coalesce("spans", none).alias("spans")))
 
 
+#: Spans that may be sent to all tasks at once (about 50 MB); with more, documents are shuffled to them.
+SENT_SPANS = 500_000
+
+
 def redact(docs: DataFrame) -> DataFrame:
     """`docs` with every span of its texts replaced by its kind, as in [EMAIL]; overlapping
-    spans become one. All columns stay; texts without spans, null ones too, are unchanged."""
+    spans become one. All columns stay; texts without spans, null ones too, are unchanged, and
+    an empty table stays empty."""
     spans = find_private_data(docs).filter(F.size("spans") > 0).dropDuplicates(["doc_id", "text_key"])
     spans = stored(spans.select(F.struct("doc_id", "text_key").alias("_of"), F.col("spans").alias("_spans")),
                    "redactions")
+    if (spans.agg(F.sum(F.size("_spans"))).first()[0] or 0) <= SENT_SPANS:
+        spans = F.broadcast(spans)
 
     def replaced(ends):
         """`ends`: for each span, how far the spans before it reach."""
