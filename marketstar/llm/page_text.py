@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import random
 import zlib
-from functools import cache
+from functools import cache, lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -20,6 +20,8 @@ from marketstar.llm.page_blocks import blocks
 from marketstar.llm.words import WHITE_SPACE, hashed_words, pieces
 
 PATH_SIZE, WORD_SIZE, N_LENGTHS, HIDDEN = 2048, 256, 5, 24
+#: Blocks, padding included, that are labelled at once (about 60 MB).
+AT_ONCE = 1 << 15
 MAIN, OTHER = "", ""  # private-use marks of training labels
 
 # The parts of a page: tags or names that surround them, and typical words.
@@ -97,7 +99,7 @@ def invented_page(rng: random.Random) -> str:
     return "<html><body>" + wrap.replace("{}", "".join(before + article + after)) + "</body></html>"
 
 
-@cache
+@lru_cache(1 << 16)
 def path_places(path: tuple[str, ...]) -> np.ndarray:
     """The hashed places of a path's tokens; the last tag also counts by itself."""
     last = next((t for t in reversed(path) if t[0] == "<"), "")
@@ -142,9 +144,10 @@ class BlockLabeller:
         summed = np.stack([self.w[f"path_{d}"][p].sum(axis=0) for p in own.values()])
         return summed[[at[id(p)] for p in paths]] + rest @ self.w[f"rest_{d}"] + self.w[f"bias_{d}"]
 
-    def states(self, z: np.ndarray, d: str, keep: list | None = None) -> np.ndarray:
-        """Hidden states for inputs of shape (steps, pages, gates)."""
-        h = c = np.zeros((z.shape[1], HIDDEN), np.float32)
+    def states(self, z: np.ndarray, d: str, keep: list | None = None, begin: tuple | None = None) -> tuple[np.ndarray, tuple]:
+        """Hidden states for inputs of shape (steps, pages, gates), and where the last step left
+        off, from which the next steps can `begin`."""
+        h, c = begin or (np.zeros((z.shape[1], HIDDEN), np.float32),) * 2
         out = np.empty((*z.shape[:2], HIDDEN), np.float32)
         for t in range(len(z)):
             a = z[t] + h @ self.w[f"state_{d}"]
@@ -156,7 +159,7 @@ class BlockLabeller:
             out[t] = h
             if keep is not None:
                 keep.append((i, f, o, g, before, c, last))
-        return out
+        return out, (h, c)
 
     def _places(self, sizes: np.ndarray) -> dict[str, np.ndarray]:
         """For each direction, the flat place (step, page) of every block; pages fill from step 0."""
@@ -171,12 +174,23 @@ class BlockLabeller:
             z = np.zeros((sizes.max() * len(sizes), 4 * HIDDEN), np.float32)
             z[at] = self.inputs(paths, rest, d)
             steps: list | None = None if kept is None else []
-            h = self.states(z.reshape(sizes.max(), len(sizes), -1), d, steps).reshape(-1, HIDDEN)[at]
+            h = self.states(z.reshape(sizes.max(), len(sizes), -1), d, steps)[0].reshape(-1, HIDDEN)[at]
             out = out + h @ self.w[f"out_{d}"]
             if kept is not None:
                 kept[d] = (at, steps, h)
         return out
 
+    def long_scores(self, found: list[tuple[tuple[str, ...], str, int]], at_once: int = AT_ONCE) -> np.ndarray:
+        """The log-odds of every block of one page, read in stretches of `at_once` blocks."""
+        out = np.full(len(found), self.w["out"][0])
+        for d, way in (("f", 1), ("b", -1)):
+            reached = None
+            for a in range(0, len(found), at_once)[::way]:
+                z = self.inputs(*vectors(found[a:a + at_once]), d)[::way, None]
+                h, reached = self.states(z, d, begin=reached)
+                out[a:a + at_once] += h[::way, 0] @ self.w[f"out_{d}"]
+        return out
+
     def slopes(self, paths: list[np.ndarray], rest: np.ndarray, sizes: np.ndarray, labels: np.ndarray) -> dict[str, np.ndarray]:
         """The mean log loss's gradient, back through time."""
         kept: dict = {}
@@ -241,13 +255,17 @@ def main_texts(model: BlockLabeller, pages: list[str | None]) -> list[str]:
     out = [""] * len(pages)
     found = [(i, b) for i, page in enumerate(pages) if (b := list(blocks(page or "")))]
     found.sort(key=lambda x: len(x[1]))
-    for a in range(0, len(found), 128):
-        group = found[a:a + 128]
-        paths, rest = vectors([b for _, own in group for b in own])
+    while found:
+        # Of pages alike in length, as many as fit when all are padded to the longest.
+        n = next((k for k in range(1, min(128, len(found))) if (k + 1) * len(found[k][1]) > AT_ONCE), min(128, len(found)))
+        group, found = found[:n], found[n:]
         sizes = np.array([len(b) for _, b in group])
-        is_main = model.scores(paths, rest, sizes) > 0
-        for (i, own), end, n in zip(group, np.cumsum(sizes), sizes):
-            out[i] = " ".join(t for (_, t, _), m in zip(own, is_main[end - n:end]) if m)
+        if n == 1:
+            scores = model.long_scores(group[0][1])
+        else:
+            scores = model.scores(*vectors([b for _, own in group for b in own]), sizes)
+        for (i, own), end, size in zip(group, np.cumsum(sizes), sizes):
+            out[i] = " ".join(t for (_, t, _), x in zip(own, scores[end - size:end]) if x > 0)
     return out
 
 

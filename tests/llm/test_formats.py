@@ -5,6 +5,8 @@ from __future__ import annotations
 import hashlib
 import io
 import random
+import time
+import tracemalloc
 import zlib
 from collections import Counter
 
@@ -82,3 +84,27 @@ def test_cut_archive_is_an_error():
     stream = whole.compress(data[:-700]) + whole.flush()
     with pytest.raises(EOFError):
         list(warc.Records(io.BytesIO(stream)))
+
+
+def test_markup_with_open_quotes_is_read_once():
+    # Deliberately broken markup: quotes that never close, before and after a > inside them.
+    for page, least in (("<a '" * 300_001, 1_200_000), ("<a '>' " * 200_001, 400_000), ("<a <b " * 200_001 + "'", 1_200_000)):
+        began = time.process_time()
+        assert sum(len(t) for _, t, _ in blocks(page)) >= least
+        assert time.process_time() - began < 10
+    assert [t for _, t, _ in blocks("<p title='a>b'>x</p><p title='>y</p><p>z")] == ["x", "y", "z"]
+
+
+def test_long_and_deep_pages_are_labelled_in_stretches():
+    model = page_text.train()
+    page = "<nav>" + "<div>Home</div>" * 300 + "</nav><article>" + "<p>Some text, and more of it.</p>" * 700 + "</article>"
+    found = list(blocks(page))
+    whole = model.scores(*page_text.vectors(found), np.array([len(found)]))
+    assert np.allclose(whole, model.long_scores(found, at_once=64), atol=1e-3)
+
+    tracemalloc.start()
+    deep = "<div class='a'>x" * 10_000
+    texts = page_text.main_texts(model, ["<article><p>Some text, and more of it.</p></article>"] * 127 + [page * 12, deep])
+    assert tracemalloc.get_traced_memory()[1] < 400 << 20
+    tracemalloc.stop()
+    assert texts[:127] == ["Some text, and more of it."] * 127 and len(texts[127]) > 0
