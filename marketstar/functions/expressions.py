@@ -61,6 +61,14 @@ def ratio(num: ColumnOrName, den: ColumnOrName, places: int,
     return F.when(d != 0, F.round(n / d, places)).cast(DecimalType(18, places))
 
 
+def whole_ratio(num: ColumnOrName, den: ColumnOrName, places: int) -> Column:
+    """num / den of whole numbers >= 0, rounded half up to `places`, for products of counts that
+    outgrow `ratio`: the rounding is an integer division of decimals of up to 38 digits."""
+    n, d = col_(num).cast(DecimalType(33, 0)), col_(den).cast(DecimalType(33, 0))
+    units = F.call_function("div", n * F.lit(2 * 10 ** places) + d, d * F.lit(2))
+    return (units.cast(DecimalType(18, 0)) / F.lit(10 ** places)).cast(DecimalType(18, places))
+
+
 def exact_mean(c: ColumnOrName, places: int = 2, scale: int = 2) -> Column:
     """Aggregate: exact mean of the non-NULL values (of `scale` places), rounded half up."""
     c = col_(c)

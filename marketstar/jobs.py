@@ -16,9 +16,11 @@ from marketstar.plans import history as H
 from marketstar.plans import kpis as K
 from marketstar.plans import marts as M
 from marketstar.plans import quality as Q
+from marketstar.plans import recommendations as RC
 from marketstar.plans import refresh as RF
 from marketstar.plans import reports as R
 from marketstar.streaming import jobs as ST
+from marketstar.streaming import overdue as OV
 from marketstar.warehouse import Warehouse
 
 
@@ -483,6 +485,11 @@ def review_sentiment_stream(spark: SparkSession, source_dir: str) -> DataFrame:
     return ST.review_sentiment_stream(spark, source_dir)
 
 
+def overdue_order_alerts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Orders still undelivered when their estimated delivery date passed, watched from a stream."""
+    return OV.overdue_order_alerts(spark, source_dir)
+
+
 def approx_sales_performance(spark: SparkSession, source_dir: str) -> DataFrame:
     """The monthly sales mart with approximate distinct counts, for very large refreshes."""
     wh = _wh(spark, source_dir)
@@ -538,3 +545,15 @@ def seller_late_dispatch(spark: SparkSession, source_dir: str) -> DataFrame:
     """How often each seller's orders reach the carrier late, and their late deliveries."""
     wh = _wh(spark, source_dir)
     return M.seller_late_dispatch(wh.table("stg_order_items"), wh.table("stg_orders"))
+
+
+def bought_together(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Products bought in the same order, with how much more often than by chance."""
+    return RC.bought_together(_wh(spark, source_dir).raw("order_lines"))
+
+
+def seller_reach(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Customers within 100 km of each seller, and how many of them already buy there."""
+    wh = _wh(spark, source_dir)
+    return RC.seller_reach(wh.table("stg_customers"), wh.table("stg_sellers"), wh.raw("purchases"),
+                           wh.raw("order_lines"), wh.table("stg_geolocation"))

@@ -25,7 +25,7 @@ STAGED_ORDER_COLUMNS = ("order_id", "customer_id", "order_status", "order_purcha
                         "delivery_performance_status")
 
 
-def _use_rocksdb(spark: SparkSession) -> None:
+def use_rocksdb(spark: SparkSession) -> None:
     key = "spark.sql.streaming.stateStore.providerClass"
     if not spark.conf.get(key, None) or "HDFSBackedStateStoreProvider" in spark.conf.get(key):
         spark.conf.set(key, "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
@@ -44,7 +44,7 @@ def stage_orders(spark: SparkSession, purchases: DataFrame, folder: str,
     so the state holds 32 characters per distinct row, in RocksDB, whatever the row
     width. No watermark: a repeat arriving much later is still recognised.
     """
-    _use_rocksdb(spark)
+    use_rocksdb(spark)
     cleaned = clean_orders(purchases)
     keyed = cleaned.select(*STAGED_ORDER_COLUMNS,
                            F.md5(F.to_json(F.struct(*[F.col(c).cast("string").alias(c) for c in cleaned.columns])))

@@ -2,19 +2,23 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 import tempfile
 
 import pytest
 from pyspark.sql import functions as F
 
+from marketstar.plans.oracles import ORACLES
 from marketstar.sources.reader import read_source
 from marketstar.sources.schemas import ORDER_LINES, ORDER_REVIEWS, PURCHASES
 from marketstar.streaming import jobs as ST
-from marketstar.streaming.incremental import table_stream
+from marketstar.streaming.incremental import daily_batch_writer, read_daily, table_stream
+from marketstar.streaming.overdue import overdue_orders
 from marketstar.warehouse import Warehouse
 
-from .compare import rows_of
+from .compare import assert_same_rows, duck, duck_rows, rows_of
+from .fixtures import T
 
 
 def split_into_files(spark, df, folder: str, name: str, parts: int) -> str:
@@ -80,3 +84,43 @@ def test_review_stream_matches_batch(spark, src):
     want = rows_of(stg.groupBy(F.col("review_creation_date").cast("date"), "review_sentiment").agg(
         F.count("*"), F.count_if("has_review_comment")))
     assert got == want
+
+
+def test_replayed_batch_leaves_months_it_no_longer_touches(spark):
+    out = tempfile.mkdtemp(prefix="stream-out-")
+    per_day = lambda rows: rows.groupBy("day").agg(F.sum("n").alias("n"))
+    write = daily_batch_writer(f"{out}/log", f"{out}/table", "day", per_day, per_day)
+    batch = lambda *rows: spark.createDataFrame([(dt.date.fromisoformat(d) if d else None, n) for d, n in rows], "day date, n long")
+    write(batch(("2024-01-05", 1), (None, 7)), 0)
+    write(batch(("2024-02-05", 2), ("2024-01-05", 3)), 1)
+    write(batch(("2024-03-05", 2), (None, 3)), 1)  # the same batch once more, its dates corrected meanwhile
+    assert rows_of(read_daily(spark, f"{out}/table", "day date, n long").select("day", "n")) == [
+        ("2024-01-05", 1), ("2024-03-05", 2), (None, 10)]
+
+
+def test_overdue_alerts_follow_later_rows_in_any_batches(spark, src):
+    landing, out = tempfile.mkdtemp(prefix="landing-"), tempfile.mkdtemp(prefix="stream-out-")
+    path = os.path.join(landing, "purchases.parquet")
+
+    def arrive(*rows):
+        """Made-up orders: id, status, purchase, delivery and due time; the alerts after they arrived."""
+        made = [(o, "c", status, T(bought), None, None, T(came) if came else None, T(due) if due else None)
+                for o, status, bought, came, due in rows]
+        spark.createDataFrame(made, PURCHASES).coalesce(1).write.mode("append").parquet(path)
+        stream = table_stream(spark, landing, "purchases", PURCHASES, max_files_per_trigger=1)
+        return {r.order_id for r in overdue_orders(spark, stream, out).collect()}
+
+    assert arrive(("a", "shipped", "2024-01-01", None, "2024-01-20"), ("b", "shipped", "2024-01-02", None, "2024-02-10"),
+                  ("c", "shipped", "2024-01-02", None, None), ("d", None, "2024-01-02", "2024-01-25", "2024-01-20")) == set()
+    assert arrive(("e", "created", "2024-01-20", None, "2024-03-01")) == set()  # due exactly now
+    assert arrive(("e", "created", "2024-01-21", None, "2024-03-01")) == {"a", "d"}
+    assert arrive(("f", "created", "2024-02-11", None, "2024-03-01")) == {"a", "b", "d"}
+    assert arrive(("a", "shipped", "2024-01-01", "2024-01-19", "2024-01-20"), ("b", " CANCELED ", "2024-01-02", None, None)) == {"d"}
+    assert arrive(("d", "shipped", "2024-01-02", None, "2024-02-20")) == set()  # due later now
+    assert arrive(("g", "created", "2024-03-02", None, None)) == {"e", "f"}
+
+    landing = tempfile.mkdtemp(prefix="landing-")
+    split_into_files(spark, read_source(spark, src, "purchases"), landing, "purchases", 3)
+    stream = table_stream(spark, landing, "purchases", PURCHASES, max_files_per_trigger=1)
+    assert_same_rows(rows_of(overdue_orders(spark, stream, tempfile.mkdtemp(prefix="stream-out-"))),
+                     duck_rows(duck(src), ORACLES["overdue_order_alerts"]))
