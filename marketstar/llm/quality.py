@@ -3,9 +3,9 @@
 Each document is measured once over its whole text. Hard rules (too short, mostly repeated
 text) reject a document by themselves. Soft rules (symbols, repeated lines, odd word
 lengths) can misfire, so their failures are judged by host: failures are counted per host,
-each host's failure rate is shrunk towards the corpus by a beta prior fitted to all hosts,
-and only on hosts whose shrunk rate is not negligible does a soft failure reject a
-document. A document that fails no rule is always kept.
+each host's failure rate is shrunk towards the corpus by a beta prior fitted to all hosts.
+A soft failure rejects a document, except on hosts whose shrunk rate lies far below the
+prior's mean: failures there are taken for misfires. A document that fails no rule is always kept.
 """
 
 from __future__ import annotations
@@ -82,9 +82,10 @@ def measure(docs: DataFrame, host: str = "source", keep: Sequence[str] = ()) ->
                     n(F.col("w.n_repeat_words")).alias("n_repeat_words")))
 
 
-def host_verdicts(measured: DataFrame, tolerated_rate: float = 0.01) -> DataFrame:
+def host_verdicts(measured: DataFrame, tolerated_share: float = 0.5) -> DataFrame:
     """One row per host: documents, soft failures, the rate shrunk by an empirical beta
-    prior, and `trusted`: whether single soft failures are taken for misfires.
+    prior, and `trusted`: whether that is below `tolerated_share` of the prior's mean, so that
+    soft failures are taken for misfires.
 
     The prior's strength comes from the spread of the hosts' rates (method of moments); with
     a single host, or no spread, it weighs as much as one document.
@@ -98,12 +99,12 @@ def host_verdicts(measured: DataFrame, tolerated_rate: float = 0.01) -> DataFram
     strength = max(1.0, mean * (1 - mean) / spread - 1) if spread > 0 else 1.0
     rate = (F.col("n_failed") + mean * strength) / (F.col("n_docs") + strength)
     return (hosts.select("host", "n_docs", "n_failed", rate.alias("failure_rate"))
-            .withColumn("trusted", F.col("failure_rate") < tolerated_rate))
+            .withColumn("trusted", F.col("failure_rate") < tolerated_share * mean))
 
 
 def judge(docs: DataFrame, host: str = "source", min_words: int = 50, max_repeated: float = 0.5,
           max_symbols_per_word: float = 0.1, max_duplicate_lines: float = 0.5,
-          word_length: tuple[float, float] = (2.0, 20.0), tolerated_rate: float = 0.01,
+          word_length: tuple[float, float] = (2.0, 20.0), tolerated_share: float = 0.5,
           keep: Sequence[str] = ()) -> DataFrame:
     """Judge every document: its measures, `base_failed`, `soft_failed`, its host's
     `failure_rate`, `kept`, and the columns of `docs` to `keep`.
@@ -120,7 +121,7 @@ def judge(docs: DataFrame, host: str = "source", min_words: int = 50, max_repeat
         .withColumn("soft_failed", (F.col("n_symbols") > max_symbols_per_word * n)
                     | (F.col("n_dup_lines") > max_duplicate_lines * F.col("n_lines"))
                     | ~mean_length.between(*word_length)), "quality")
-    hosts = stored(host_verdicts(measured, tolerated_rate)
+    hosts = stored(host_verdicts(measured, tolerated_share)
                    .select(F.col("host").alias("of"), "failure_rate", "trusted"), "hosts")
     return (measured.join(hosts, F.col("host").eqNullSafe(F.col("of")), "left").drop("of")
             .withColumn("kept", ~F.col("base_failed") & (~F.col("soft_failed") | F.col("trusted"))))

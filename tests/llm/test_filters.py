@@ -113,3 +113,16 @@ def test_url_classifier_on_unseen_names_in_a_used_session(spark, data_root):
     right = sum((got[i] == "block") == (i < len(bad)) for i in got)
     assert right >= 0.9 * len(got)
     assert url_filter.judge(pages.limit(0), queries.URL_RULES, model).count() == 0
+
+
+def test_hosts_far_better_than_the_corpus_have_soft_failures_pardoned(spark):
+    # Made-up documents; those with many signs fail a soft rule, the short ones a hard rule.
+    fine = " ".join(f"word{i}" for i in range(60))
+    signs, short = fine + " #" * 20, "too short"
+    texts = {"good": [fine] * 299 + [signs, short], "bad": [fine] * 60 + [signs] * 40, None: [fine] * 9 + [signs]}
+    rows = [(i, host, text) for i, (host, text) in enumerate((h, t) for h, own in texts.items() for t in own)]
+    docs = spark.createDataFrame(rows, "doc_id long, source string, text string")
+    kept = {r.doc_id for r in quality.judge(docs).filter("kept").collect()}
+    assert kept == {i for i, host, text in rows if text == fine or (host == "good" and text == signs)}
+    assert {r.doc_id for r in quality.judge(docs, tolerated_share=0).filter("kept").collect()} == {
+        i for i, _, text in rows if text == fine}
