@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from marketstar.plans import delivery_risk as DR
+from marketstar.plans import drift as DF
 from marketstar.plans import fact_months as FM
 from marketstar.plans import history as H
 from marketstar.plans import kpis as K
@@ -401,6 +402,11 @@ def quality_check_run(spark: SparkSession, source_dir: str) -> DataFrame:
     return RF.quality_check_run(_wh(spark, source_dir))
 
 
+def quality_drift(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Months whose prices, freight, payments or scores are distributed unlike the month before."""
+    return DF.quality_drift(_wh(spark, source_dir))
+
+
 def full_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
     """Raw load, staging, warehouse, marts and checks under one audited run."""
     return RF.full_refresh(_wh(spark, source_dir))
