@@ -10,7 +10,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from marketstar.plans import complaints as CP
 from marketstar.plans import delivery_risk as DR
+from marketstar.plans import demand as DM
 from marketstar.plans import drift as DF
 from marketstar.plans import fact_months as FM
 from marketstar.plans import history as H
@@ -563,3 +565,14 @@ def seller_reach(spark: SparkSession, source_dir: str) -> DataFrame:
     wh = _wh(spark, source_dir)
     return RC.seller_reach(wh.table("stg_customers"), wh.table("stg_sellers"), wh.raw("purchases"),
                            wh.raw("order_lines"), wh.table("stg_geolocation"))
+
+
+def demand_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Items each product category is expected to sell in each of four weeks."""
+    return DM.demand_forecast(_wh(spark, source_dir))
+
+
+def complaint_words(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The words that set a product category's negative reviews apart."""
+    wh = _wh(spark, source_dir)
+    return CP.complaint_words(wh.raw("order_reviews"), wh.raw("order_lines"), wh.table("stg_products"))
