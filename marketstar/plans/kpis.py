@@ -137,9 +137,10 @@ def olap_sales_cube(fact_order_item: DataFrame, dim_date: DataFrame, dim_custome
                     dim_product: DataFrame, date_rows: int | None = None) -> DataFrame:
     """Sales with subtotals along the time, place and category hierarchies (18 sets).
 
-    Sums are computed on the finest cells and rolled up; each distinct count is
-    recomputed at every level from its own deduplicated (cell, value) pairs, so distinct
-    subtotals are never summed from finer rows.
+    The fact is read once, into a stored row per finest cell, order and customer. Sums are
+    computed on the finest cells and rolled up; each distinct count is recomputed at every
+    level from its own deduplicated (cell, value) pairs, so distinct subtotals are never
+    summed from finer rows.
     """
     f = fact_order_item.where(~F.col("has_invalid_price") & ~F.col("has_invalid_freight")).select(
         "order_id", "order_purchase_date_sk", "customer_sk", "product_sk", "price", "freight_value")
@@ -147,6 +148,8 @@ def olap_sales_cube(fact_order_item: DataFrame, dim_date: DataFrame, dim_custome
     f = lookup(f, cal, ["order_purchase_date_sk"], ["date_sk"], ["year", "month"], date_rows)
     f = lookup(f, dim_customer, ["customer_sk"], ["customer_sk"], ["customer_state", "customer_region"])
     f = lookup(f, dim_product, ["product_sk"], ["product_sk"], ["product_category_name_english"])
+    f = (f.groupBy(*CUBE_COLUMNS, "order_id", "customer_sk")
+         .agg(F.sum("price").alias("price"), F.sum("freight_value").alias("freight_value")).checkpoint(eager=True))
     sets, level = [], None
     for ti, t in enumerate(_TIME_LEVELS):
         for pi, p in enumerate(_PLACE_LEVELS):

@@ -104,3 +104,9 @@ def test_table_builds_never_funnel_into_one_partition(spark, data_root, name):
     with contextlib.redirect_stdout(buf):
         SPECS[name].build(wh).explain(mode="formatted")
     assert "SinglePartition" not in buf.getvalue()
+
+
+def test_cube_reads_the_fact_once(spark, data_root):
+    """What reads the fact is stored, so the cube's own parts scan no file."""
+    plan = _plan(jobs.olap_sales_cube(spark, os.path.join(data_root, "sf0.001")))
+    assert "FileScan" not in plan and plan.count("Scan ExistingRDD") >= 3
