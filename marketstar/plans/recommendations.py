@@ -57,41 +57,62 @@ def _near(a: Column, b: Column, km: float) -> Column:
     return 2 * EARTH_KM * F.asin(F.least(straight / (2 * EARTH_KM), F.lit(1.0))) <= km
 
 
-def _cell(place: Column, km: float, step: tuple[int, int, int] = (0, 0, 0)) -> Column:
-    return F.struct(*[(F.floor(place[c] / km) + s).alias(c) for c, s in zip("xyz", step)])
+def _cell(place: Column, km: float) -> Column:
+    return F.struct(*[F.floor(place[c] / km).alias(c) for c in "xyz"])
+
+
+def _cells_around(cell: Column) -> Column:
+    """The cell and its 26 neighbours, which hold every place within a cell's length."""
+    return F.array(*[F.struct(*[(cell[c] + s).alias(c) for c, s in zip("xyz", step)]) for step in product((-1, 0, 1), repeat=3)])
+
+
+def _customers_in_reach(customers: DataFrame, sellers: DataFrame, km: float) -> DataFrame:
+    """Per set of sellers' places (`from`): the customers with a place within `km` of one of them.
+
+    Customers who differ only in places far from a seller count alike there. A region is the cells
+    that hold a seller's places; each customer's places around it are gathered, and equal
+    gatherings are counted together before distances are taken. So no customer is met twice, and
+    one with thousands of places is never copied whole.
+    """
+    cells = F.array_sort(F.array_distinct(F.transform("from", lambda p: _cell(p, km))))
+    regions = sellers.select(F.col("places").alias("from")).distinct().withColumn("region", cells)
+    covered = regions.select("region").distinct().select(
+        "region", F.explode(F.array_distinct(F.flatten(F.transform("region", _cells_around)))).alias("cell"))
+    homes = (customers.groupBy("places").agg(F.count(F.lit(1)).alias("n"), F.min("customer_unique_id").alias("one"))
+             .select("one", "n", F.explode("places").alias("place")).withColumn("cell", _cell(F.col("place"), km)))
+    gathered = (homes.join(covered, "cell").groupBy("region", "one", "n").agg(F.sort_array(F.collect_list("place")).alias("to"))
+                .groupBy("region", "to").agg(F.sum("n").alias("n")))
+    return (regions.join(gathered, "region").where(_any_near(F.col("from"), F.col("to"), km))
+            .groupBy("from").agg(F.sum("n").alias("customers_in_reach")))
+
+
+def _any_near(some: Column, others: Column, km: float) -> Column:
+    return F.exists(some, lambda a: F.exists(others, lambda b: _near(a, b, km)))
 
 
 def seller_reach(stg_customers: DataFrame, stg_sellers: DataFrame, purchases: DataFrame, order_lines: DataFrame,
                  stg_geolocation: DataFrame, km: float = 100.0) -> DataFrame:
     """Per seller: customers living within `km`, customers who bought there, and how many are both.
 
-    Customers are first counted per set of places, as are sellers, so the join over grid cells
-    grows with the number of places and not with customers times sellers. Two places within
-    `km` lie in the same or in neighbouring cells. Sellers without a place have no reach (NULL).
+    Distances are taken between sets of places, not between people, so they do not grow with
+    customers times sellers. Sellers without a place have no reach (NULL).
     """
     places = _places(stg_geolocation)
     customers = _homes(stg_customers, "customer_unique_id", "customer_zip_code_prefix", places)
     sellers = _homes(stg_sellers, "seller_id", "seller_zip_code_prefix", places)
-
-    around = F.array(*[_cell(F.col("s"), km, step) for step in product((-1, 0, 1), repeat=3)])
-    of_sellers = (sellers.select(F.col("places").alias("from")).distinct().select("from", F.posexplode("from").alias("i", "s"))
-                  .select("*", F.explode(around).alias("cell")))
-    of_customers = (customers.groupBy(F.col("places").alias("to")).agg(F.count(F.lit(1)).alias("n"))
-                    .select("to", "n", F.posexplode("to").alias("j", "c")).withColumn("cell", _cell(F.col("c"), km)))
-    # Where several places of both are near each other, only the first pair counts.
-    earlier = (F.exists(F.slice("from", F.lit(1), F.col("i")), lambda s: F.exists("to", lambda c: _near(s, c, km)))
-               | F.exists(F.slice("to", F.lit(1), F.col("j")), lambda c: _near(F.col("s"), c, km)))
-    reached = (of_sellers.join(of_customers, "cell").where(_near(F.col("s"), F.col("c"), km) & ~earlier)
-               .groupBy("from").agg(F.sum("n").alias("customers_in_reach")))
+    reached = _customers_in_reach(customers, sellers, km)
 
     bought = (order_lines.select("seller_id", "order_id").distinct()
               .join(purchases.select("order_id", "customer_id").distinct(), "order_id")
               .join(stg_customers.select("customer_id", "customer_unique_id").distinct(), "customer_id")
               .select("seller_id", "customer_unique_id").distinct())
-    both = F.exists("from", lambda s: F.exists("places", lambda c: _near(s, c, km)))
-    buyers = (bought.join(customers, "customer_unique_id", "left")
-              .join(sellers.withColumnRenamed("places", "from"), "seller_id", "left")
-              .groupBy("seller_id").agg(F.count(F.lit(1)).alias("buyer_count"), X.count_when(both).alias("buyers_in_reach")))
+    # A customer's places come last and go at once: they may be thousands, and are not shuffled per purchase.
+    buyers = (bought.join(sellers.withColumnRenamed("places", "from"), "seller_id", "left")
+              .groupBy("customer_unique_id", "from").agg(F.collect_list("seller_id").alias("sellers"))
+              .join(customers, "customer_unique_id", "left")
+              .select("sellers", _any_near(F.col("from"), F.col("places"), km).alias("both"))
+              .select(F.explode("sellers").alias("seller_id"), "both")
+              .groupBy("seller_id").agg(F.count(F.lit(1)).alias("buyer_count"), X.count_when(F.col("both")).alias("buyers_in_reach")))
     count = lambda c: F.coalesce(c, F.lit(0)).cast("long")
     placed = F.col("from").isNotNull()
     return (stg_sellers.select("seller_id").distinct()
