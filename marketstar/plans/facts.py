@@ -48,12 +48,14 @@ def _with_order(rows: DataFrame, context: DataFrame, *cols: str) -> DataFrame:
 
 def fact_order_item(stg_order_items: DataFrame, context: DataFrame, dim_product: DataFrame,
                     dim_seller: DataFrame) -> DataFrame:
-    f = _with_order(stg_order_items, context, "customer_sk", "order_status_sk",
+    """Each join shuffles the lines again, so those that trade an id for a short key come first and
+    the order's many columns last."""
+    f = lookup(stg_order_items, dim_product.where("is_current"), ["product_id"], ["product_id"], ["product_sk"]).drop("product_id")
+    f = lookup(f, dim_seller.where("is_current"), ["seller_id"], ["seller_id"], ["seller_sk"]).drop("seller_id")
+    f = _with_order(f, context, "customer_sk", "order_status_sk",
                     "order_purchase_date_sk", "order_approved_date_sk",
                     "order_delivered_customer_date_sk", "order_estimated_delivery_date_sk",
                     "delivery_days", "delay_days", "is_late_delivery", "delivery_performance_status")
-    f = lookup(f, dim_product.where("is_current"), ["product_id"], ["product_id"], ["product_sk"])
-    f = lookup(f, dim_seller.where("is_current"), ["seller_id"], ["seller_id"], ["seller_sk"])
     f = f.select(
         "order_id", "order_item_id", "order_purchase_date_sk", "order_approved_date_sk",
         "order_delivered_customer_date_sk", "order_estimated_delivery_date_sk",

@@ -110,3 +110,14 @@ def test_cube_reads_the_fact_once(spark, data_root):
     """What reads the fact is stored, so the cube's own parts scan no file."""
     plan = _plan(jobs.olap_sales_cube(spark, os.path.join(data_root, "sf0.001")))
     assert "FileScan" not in plan and plan.count("Scan ExistingRDD") >= 3
+
+
+def test_item_fact_joins_the_wide_order_context_last(spark, data_root):
+    """Every join shuffles the lines anew, so short keys replace product and seller ids first."""
+    from marketstar.warehouse import SPECS
+    wh = Warehouse.for_source(spark, os.path.join(data_root, "sf0.001"))
+    for name in ("stg_order_items", "order_context", "dim_product", "dim_seller"):
+        wh.table(name)
+    plan = SPECS["fact_order_item"].build(wh)._jdf.queryExecution().optimizedPlan().toString()
+    joins = [line for line in plan.splitlines() if "Join LeftOuter" in line]  # the last join comes first
+    assert [next(k for k in ("order_id", "seller_id", "product_id") if k in j) for j in joins] == ["order_id", "seller_id", "product_id"]
