@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 _VERSION_DIR = re.compile(r"^v=(\d+)$")
 _counter = itertools.count()
+COMPRESSION = "zstd"  # most bytes are ids of hexadecimal digits, which Parquet's default codec leaves as they are
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -118,7 +119,7 @@ class TableStore:
               version: int | None = None) -> int:
         """Write `df` as a new version and return it; the previous version stays readable."""
         version = version if version is not None else new_version()
-        writer = df.write.mode("errorifexists")
+        writer = df.write.mode("errorifexists").option("compression", COMPRESSION)
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(f"{self.table_dir(layer, name)}/v={version:020d}")

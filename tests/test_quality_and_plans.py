@@ -121,3 +121,8 @@ def test_item_fact_joins_the_wide_order_context_last(spark, data_root):
     plan = SPECS["fact_order_item"].build(wh)._jdf.queryExecution().optimizedPlan().toString()
     joins = [line for line in plan.splitlines() if "Join LeftOuter" in line]  # the last join comes first
     assert [next(k for k in ("order_id", "seller_id", "product_id") if k in j) for j in joins] == ["order_id", "seller_id", "product_id"]
+
+
+def test_stored_tables_are_packed_with_zstd(spark, data_root):
+    files = jobs.stg_order_items(spark, os.path.join(data_root, "sf0.001")).inputFiles()
+    assert files and all(f.endswith(".zstd.parquet") for f in files)
