@@ -90,8 +90,12 @@ def fact_review(stg_reviews: DataFrame, context: DataFrame) -> DataFrame:
 
 
 def order_item_summary(stg_order_items: DataFrame) -> DataFrame:
-    """Per order: items, distinct sellers, summed price and freight (invalid rows included)."""
-    return stg_order_items.groupBy("order_id").agg(
+    """Per order: items, distinct sellers, summed price and freight (invalid rows included).
+
+    Items meet by order once; both steps of the distinct count then find them there.
+    """
+    items = stg_order_items.select("order_id", "seller_id", "price", "freight_value").repartition("order_id")
+    return items.groupBy("order_id").agg(
         F.count(F.lit(1)).alias("item_count"),
         F.count_distinct("seller_id").alias("seller_count"),
         F.sum("price").cast(DecimalType(28, 2)).alias("total_order_value"),

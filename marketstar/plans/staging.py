@@ -19,8 +19,7 @@ def stg_customers(buyers: DataFrame) -> DataFrame:
         "customer_id", "customer_unique_id", "customer_zip_code_prefix",
         X.clean_city("customer_city").alias("customer_city"),
         state.alias("customer_state"),
-        X.state_to_region(state).alias("customer_region"),
-    ).distinct()
+    ).distinct().withColumn("customer_region", X.state_to_region(F.col("customer_state")))
 
 
 def stg_sellers(merchants: DataFrame) -> DataFrame:
@@ -64,15 +63,19 @@ def stg_products(products: DataFrame, category_names: DataFrame) -> DataFrame:
     return clean_products(products, category_names).distinct()
 
 
-def clean_orders(purchases: DataFrame) -> DataFrame:
-    """Order rows with normalised status, calendar dates and delivery measures (no dedup)."""
-    delivered, estimated = "order_delivered_customer_date", "order_estimated_delivery_date"
-    is_late, status = X.delivery_flags(delivered, estimated)
+def _normalised_orders(purchases: DataFrame) -> DataFrame:
     return purchases.select(
         "order_id", "customer_id",
         F.lower(X.trim_spaces("order_status")).alias("order_status"),
         "order_purchase_timestamp", "order_approved_at", "order_delivered_carrier_date",
-        delivered, estimated,
+        "order_delivered_customer_date", "order_estimated_delivery_date")
+
+
+def _with_delivery_measures(orders: DataFrame) -> DataFrame:
+    delivered, estimated = "order_delivered_customer_date", "order_estimated_delivery_date"
+    is_late, status = X.delivery_flags(delivered, estimated)
+    return orders.select(
+        "*",
         F.col("order_purchase_timestamp").cast("date").alias("order_purchase_date"),
         F.col("order_approved_at").cast("date").alias("order_approved_date"),
         F.col("order_delivered_carrier_date").cast("date").alias("order_delivered_carrier_date_only"),
@@ -85,8 +88,14 @@ def clean_orders(purchases: DataFrame) -> DataFrame:
     )
 
 
+def clean_orders(purchases: DataFrame) -> DataFrame:
+    """Order rows with normalised status, calendar dates and delivery measures (no dedup)."""
+    return _with_delivery_measures(_normalised_orders(purchases))
+
+
 def stg_orders(purchases: DataFrame) -> DataFrame:
-    return clean_orders(purchases).distinct()
+    """Repeats collapse before dates and measures are derived, so these are not shuffled."""
+    return _with_delivery_measures(_normalised_orders(purchases).distinct())
 
 
 def stg_order_items(order_lines: DataFrame) -> DataFrame:

@@ -126,3 +126,37 @@ def test_item_fact_joins_the_wide_order_context_last(spark, data_root):
 def test_stored_tables_are_packed_with_zstd(spark, data_root):
     files = jobs.stg_order_items(spark, os.path.join(data_root, "sf0.001")).inputFiles()
     assert files and all(f.endswith(".zstd.parquet") for f in files)
+
+
+def _shuffled(df) -> list[str]:
+    """The columns that each shuffle of a plan carries."""
+    plan = df._jdf.queryExecution().executedPlan()
+    found, left = [], [plan.executedPlan() if plan.nodeName() == "AdaptiveSparkPlan" else plan]
+    while left:
+        node = left.pop()
+        if node.nodeName() == "Exchange":
+            found.append(node.output().mkString(","))
+        left += [node.children().apply(i) for i in range(node.children().size())]
+    return found
+
+
+def test_repeats_collapse_before_columns_are_derived(spark, data_root):
+    """Dates, delivery measures and regions follow from other columns and are not shuffled."""
+    from marketstar.plans import staging
+    wh = Warehouse.for_source(spark, os.path.join(data_root, "sf0.001"))
+    orders, = _shuffled(staging.stg_orders(wh.raw("purchases")))
+    customers, = _shuffled(staging.stg_customers(wh.raw("buyers")))
+    assert "order_purchase_timestamp" in orders and "delivery_days" not in orders
+    assert "customer_state" in customers and "customer_region" not in customers
+
+
+def test_item_summary_shuffles_items_once(spark):
+    from marketstar.plans.facts import order_item_summary
+    # made-up items for the test: one order from two sellers, one from one seller twice
+    items = spark.createDataFrame([("a", "s", 1), ("a", "t", 2), ("b", "s", 3), ("b", "s", 4)],
+                                  "order_id string, seller_id string, price int").selectExpr(
+        "order_id", "seller_id", "cast(price as decimal(18, 2)) price", "cast(1 as decimal(18, 2)) freight_value")
+    summary = order_item_summary(items)
+    assert len(_shuffled(summary)) == 1
+    assert {r.order_id: (r.item_count, r.seller_count, int(r.total_order_value)) for r in summary.collect()} == {
+        "a": (2, 2, 3), "b": (2, 1, 7)}
