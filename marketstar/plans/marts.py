@@ -16,6 +16,8 @@ from marketstar.operators.joins import lookup
 from marketstar.operators.keys import with_global_rank
 
 MONTH_KEYS = ("year", "month", "month_name", "customer_state", "customer_region")
+# The month's name follows from its number, so it need not travel with every row to be grouped.
+GROUP_KEYS = tuple(k for k in MONTH_KEYS if k != "month_name")
 
 
 def _valid(fact_order_item: DataFrame) -> DataFrame:
@@ -32,6 +34,10 @@ def with_month_and_place(fact: DataFrame, date_key: str, dim_date: DataFrame,
                   ["customer_state", "customer_region"])
 
 
+def _named_months(groups: DataFrame) -> DataFrame:
+    return groups.withColumn("month_name", F.rtrim(X.padded_name(F.make_date("year", "month", F.lit(1)), "MMMM")))
+
+
 def sales_measures(order_col: str = "order_id") -> list[Column]:
     return [
         F.count_distinct(order_col).alias("order_count"),
@@ -54,8 +60,8 @@ def mart_sales_performance(fact_order_item: DataFrame, dim_date: DataFrame, dim_
                                        "item_total_value")
     f = with_month_and_place(f, "order_purchase_date_sk", dim_date, dim_customer, date_rows)
     f = lookup(f, dim_product, ["product_sk"], ["product_sk"], ["product_category_name_english"])
-    g = f.groupBy(*MONTH_KEYS, "product_category_name_english").agg(*sales_measures())
-    return g.select(
+    g = f.groupBy(*GROUP_KEYS, "product_category_name_english").agg(*sales_measures())
+    return _named_months(g).select(
         *MONTH_KEYS, "product_category_name_english", "order_count", "order_item_count",
         "customer_count", "product_count", "seller_count", "total_revenue", "total_freight_value",
         "total_order_item_value", "avg_item_price", "avg_freight_value",
@@ -72,7 +78,7 @@ def mart_delivery_performance(fact_delivery: DataFrame, dim_date: DataFrame, dim
                              "item_count", "seller_count")
     f = with_month_and_place(f, "order_purchase_date_sk", dim_date, dim_customer, date_rows)
     status = F.col("delivery_performance_status")
-    g = f.groupBy(*MONTH_KEYS, "delivery_performance_status").agg(
+    g = f.groupBy(*GROUP_KEYS, "delivery_performance_status").agg(
         F.count_distinct("order_id").alias("order_count"),
         X.count_when(F.col("is_late_delivery")).alias("late_order_count"),
         X.count_when(status == "delivered_on_time").alias("on_time_order_count"),
@@ -84,7 +90,7 @@ def mart_delivery_performance(fact_delivery: DataFrame, dim_date: DataFrame, dim
         X.exact_mean("item_count", scale=0).alias("avg_items_per_order"),
         X.exact_mean("seller_count", scale=0).alias("avg_sellers_per_order"),
     )
-    return g.select(
+    return _named_months(g).select(
         *MONTH_KEYS, "delivery_performance_status", "order_count", "late_order_count",
         "on_time_order_count", "not_delivered_order_count", "avg_delivery_days", "avg_delay_days",
         X.ratio("late_order_count", "order_count", 4, num_scale=0).alias("late_delivery_rate"),
@@ -103,7 +109,7 @@ def mart_customer_satisfaction(fact_review: DataFrame, fact_delivery: DataFrame,
     f = r.join(d, F.col("order_id") == F.col("_d_order_id"), "left")
     f = with_month_and_place(f, "review_creation_date_sk", dim_date, dim_customer, date_rows)
     score = F.col("review_score")
-    g = f.groupBy(*MONTH_KEYS, "review_sentiment").agg(
+    g = f.groupBy(*GROUP_KEYS, "review_sentiment").agg(
         F.count_distinct("review_id").alias("review_count"),
         F.count_distinct("order_id").alias("reviewed_order_count"),
         X.exact_mean("review_score", scale=0).alias("avg_review_score"),
@@ -116,7 +122,7 @@ def mart_customer_satisfaction(fact_review: DataFrame, fact_delivery: DataFrame,
         X.exact_mean("delay_days").alias("avg_delay_days"),
         X.count_when(F.col("is_late_delivery")).alias("_late_rows"),
     )
-    return g.select(
+    return _named_months(g).select(
         *MONTH_KEYS, "review_sentiment", "review_count", "reviewed_order_count", "avg_review_score",
         "positive_review_count", "neutral_review_count", "negative_review_count",
         X.ratio("positive_review_count", "review_count", 4, num_scale=0).alias("positive_review_rate"),
