@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
@@ -148,6 +148,32 @@ def payment_type_clean(c: ColumnOrName) -> Column:
     return F.coalesce(F.nullif(F.lower(trim_spaces(c)), F.lit("")), F.lit("unknown"))
 
 
+def packed_id(c: ColumnOrName) -> Column:
+    """An id in as few bytes as tell it apart, for shuffles: 32 lower-case hexadecimal digits become
+    16 bytes; any other text keeps its bytes, and one more if it would have 16 or over."""
+    s, digits = col_(c), F.unhex(col_(c))
+    text = s.cast("binary")
+    return (F.when((F.length(s) == 32) & (F.lower(F.hex(digits)) == s), digits)
+            .when(F.octet_length(s) < 16, text)
+            .otherwise(F.concat(text, F.lit(".").cast("binary"))))
+
+
+def unpacked_id(c: ColumnOrName) -> Column:
+    """The id that `packed_id` packed."""
+    b = col_(c)
+    size = F.octet_length(b)
+    return (F.when(size == 16, F.lower(F.hex(b))).when(size < 16, b.cast("string"))
+            .otherwise(F.substring(b, F.lit(1), size - 1).cast("string")))
+
+
+def with_packed_ids(df: DataFrame, *ids: str) -> DataFrame:
+    return df.withColumns({c: packed_id(c) for c in ids})
+
+
+def with_unpacked_ids(df: DataFrame, *ids: str) -> DataFrame:
+    return df.withColumns({c: unpacked_id(c) for c in ids})
+
+
 def has_text(c: ColumnOrName) -> Column:
     """True unless NULL or only U+0020 spaces (a lone newline is text)."""
     return F.coalesce(trim_spaces(c) != F.lit(""), F.lit(False))

@@ -11,6 +11,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from marketstar.functions.expressions import with_packed_ids
+
 
 def duplicate_values(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Key values (NULL compared as a value) on more than one row, with their row count."""
@@ -20,7 +22,8 @@ def duplicate_values(df: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 def duplicate_key_count(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     """One row: the number of distinct key values occurring on more than one row."""
-    return duplicate_values(df, keys).agg(F.count(F.lit(1)).alias("violation_count"))
+    texts = [c for c, kind in df.select(*keys).dtypes if kind == "string"]
+    return duplicate_values(with_packed_ids(df.select(*keys), *texts), keys).agg(F.count(F.lit(1)).alias("violation_count"))
 
 
 def null_counts(df: DataFrame, columns: Sequence[str]) -> DataFrame:

@@ -76,11 +76,15 @@ def order_profile(stg_orders: DataFrame) -> DataFrame:
 
 
 def items_with_orders(stg_order_items: DataFrame, stg_orders: DataFrame) -> DataFrame:
-    """Items with the weight of their order match: an item without order counts once, not late."""
-    prof = order_profile(stg_orders)
-    return (stg_order_items.select("order_id", "product_id", "seller_id", "price")
+    """Items with the weight of their order match: an item without order counts once, not late.
+
+    Ids stay packed (see `expressions.packed_id`).
+    """
+    ids = "order_id", "product_id", "seller_id"
+    prof = order_profile(X.with_packed_ids(stg_orders, "order_id"))
+    return (X.with_packed_ids(stg_order_items.select(*ids, "price"), *ids)
             .join(prof, "order_id", "left")
-            .select("order_id", "product_id", "seller_id", "price", "first_purchase_date",
+            .select(*ids, "price", "first_purchase_date",
                     F.coalesce("order_rows", F.lit(1)).alias("w"),
                     F.coalesce("late_rows", F.lit(0)).alias("w_late")))
 
@@ -110,13 +114,13 @@ def seller_performance(stg_sellers: DataFrame, stg_order_items: DataFrame, stg_o
         F.count_distinct("order_id").alias("_orders"),
         F.min("first_purchase_date").alias("first_sale_date"),
     )
-    seller_rows = stg_sellers.groupBy("seller_id").agg(F.count(F.lit(1)).alias("_k"))
+    seller_rows = X.with_packed_ids(stg_sellers, "seller_id").groupBy("seller_id").agg(F.count(F.lit(1)).alias("_k"))
     m = seller_rows.join(per_seller, "seller_id", "left")
     revenue = (F.col("_rev") * F.col("_k")).cast(DecimalType(28, 2))
     rows = F.coalesce(F.col("_rows"), F.lit(1))
     late = F.coalesce(F.col("_late"), F.lit(0))
     return m.select(
-        "seller_id",
+        X.unpacked_id("seller_id").alias("seller_id"),
         revenue.alias("seller_revenue"),
         F.coalesce(F.col("_orders"), F.lit(0)).cast("long").alias("seller_order_count"),
         (late / rows).cast("double").alias("late_delivery_rate"),
@@ -136,7 +140,8 @@ def _history(df: DataFrame, first_sale: str, tracked: tuple[str, ...]) -> DataFr
 
 def first_sale_by_product(stg_order_items: DataFrame, stg_orders: DataFrame) -> DataFrame:
     return (items_with_orders(stg_order_items, stg_orders)
-            .groupBy("product_id").agg(F.min("first_purchase_date").alias("_first_sale")))
+            .groupBy("product_id").agg(F.min("first_purchase_date").alias("_first_sale"))
+            .withColumn("product_id", X.unpacked_id("product_id")))
 
 
 def dim_product(stg_products: DataFrame, stg_order_items: DataFrame, stg_orders: DataFrame) -> DataFrame:

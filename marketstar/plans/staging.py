@@ -15,11 +15,13 @@ from marketstar.functions import expressions as X
 
 def stg_customers(buyers: DataFrame) -> DataFrame:
     state = X.clean_state("customer_state")
-    return buyers.select(
-        "customer_id", "customer_unique_id", "customer_zip_code_prefix",
+    ids = "customer_id", "customer_unique_id"
+    rows = X.with_packed_ids(buyers.select(
+        *ids, "customer_zip_code_prefix",
         X.clean_city("customer_city").alias("customer_city"),
         state.alias("customer_state"),
-    ).distinct().withColumn("customer_region", X.state_to_region(F.col("customer_state")))
+    ), *ids).distinct()
+    return X.with_unpacked_ids(rows, *ids).withColumn("customer_region", X.state_to_region(F.col("customer_state")))
 
 
 def stg_sellers(merchants: DataFrame) -> DataFrame:
@@ -95,7 +97,9 @@ def clean_orders(purchases: DataFrame) -> DataFrame:
 
 def stg_orders(purchases: DataFrame) -> DataFrame:
     """Repeats collapse before dates and measures are derived, so these are not shuffled."""
-    return _with_delivery_measures(_normalised_orders(purchases).distinct())
+    ids = "order_id", "customer_id"
+    rows = X.with_packed_ids(_normalised_orders(purchases), *ids).distinct()
+    return _with_delivery_measures(X.with_unpacked_ids(rows, *ids))
 
 
 def stg_order_items(order_lines: DataFrame) -> DataFrame:

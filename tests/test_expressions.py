@@ -97,3 +97,12 @@ def test_record_hash_treats_null_as_empty(spark):
     df = spark.createDataFrame([("a", None)], "x string, y string")
     got = df.select(X.record_hash("x", "y"), F.md5(F.lit("a|"))).first()
     assert got[0] == got[1]
+
+
+def test_packed_ids_stay_apart_and_come_back(spark):
+    ids = ["0123456789abcdef" * 2, "0123456789ABCDEF" * 2, "30" * 16, "0" * 16, "0" * 15, "", "é" * 8, "x" * 40, "x" * 40 + ".", None]
+    df = spark.createDataFrame([(i,) for i in ids], "id string").select("id", X.packed_id("id").alias("packed"))
+    rows = df.select("id", "packed", X.unpacked_id("packed").alias("back")).collect()
+    assert [r.back for r in rows] == ids
+    assert len({r.packed and bytes(r.packed) if r.packed is not None else None for r in rows}) == len(ids)
+    assert len(rows[0].packed) == 16

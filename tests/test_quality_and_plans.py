@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from marketstar import jobs
 from marketstar.operators import checks as C
-from marketstar.warehouse import Warehouse
+from marketstar.warehouse import SPECS, Warehouse
 
 
 def test_checks_find_planted_faults(spark):
@@ -160,3 +160,16 @@ def test_item_summary_shuffles_items_once(spark):
     assert len(_shuffled(summary)) == 1
     assert {r.order_id: (r.item_count, r.seller_count, int(r.total_order_value)) for r in summary.collect()} == {
         "a": (2, 2, 3), "b": (2, 1, 7)}
+
+
+def test_item_fact_shuffles_packed_ids(spark, data_root):
+    wh = Warehouse.for_source(spark, os.path.join(data_root, "sf0.001"))
+    plan = SPECS["fact_order_item"].build(wh)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("unhex(") >= 3
+
+
+def test_duplicate_keys_are_counted_on_packed_ids(spark):
+    df = spark.createDataFrame([("a" * 32, 1), ("a" * 32, 1), ("A" * 32, 1), (None, 2), (None, 2)], "id string, n int")
+    found = C.duplicate_key_count(df, ["id", "n"])
+    assert found.first().violation_count == 2
+    assert "unhex(" in found._jdf.queryExecution().optimizedPlan().toString()
