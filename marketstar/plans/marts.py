@@ -7,7 +7,9 @@ division with half-away-from-zero rounding (see `marketstar.functions.expression
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
@@ -38,13 +40,16 @@ def _named_months(groups: DataFrame) -> DataFrame:
     return groups.withColumn("month_name", F.rtrim(X.padded_name(F.make_date("year", "month", F.lit(1)), "MMMM")))
 
 
-def sales_measures(order_col: str = "order_id") -> list[Column]:
+def is_first(keys: Sequence[str], c: str) -> Column:
+    """True on one row for each value of `c` within a group, so that counting these rows counts the
+    values. It needs no shuffle where a group, or all rows with the value, are together already."""
+    w = Window.partitionBy(*keys, c).orderBy(c)
+    return F.col(c).isNotNull() & (F.row_number().over(w) == 1)
+
+
+def sales_sums() -> list[Column]:
     return [
-        F.count_distinct(order_col).alias("order_count"),
         F.count(F.lit(1)).alias("order_item_count"),
-        F.count_distinct("customer_sk").alias("customer_count"),
-        F.count_distinct("product_sk").alias("product_count"),
-        F.count_distinct("seller_sk").alias("seller_count"),
         F.sum("price").cast(DecimalType(28, 2)).alias("total_revenue"),
         F.sum("freight_value").cast(DecimalType(28, 2)).alias("total_freight_value"),
         F.sum("item_total_value").cast(DecimalType(29, 2)).alias("total_order_item_value"),
@@ -55,12 +60,17 @@ def sales_measures(order_col: str = "order_id") -> list[Column]:
 
 def mart_sales_performance(fact_order_item: DataFrame, dim_date: DataFrame, dim_customer: DataFrame,
                            dim_product: DataFrame, date_rows: int | None = None) -> DataFrame:
-    f = _valid(fact_order_item).select("order_id", "order_purchase_date_sk", "customer_sk",
-                                       "product_sk", "seller_sk", "price", "freight_value",
+    """Each item is sent to its group once; distinct counts would send it once more for every column."""
+    f = _valid(fact_order_item).select(X.packed_id("order_id").alias("order_id"), "order_purchase_date_sk",
+                                       "customer_sk", "product_sk", "seller_sk", "price", "freight_value",
                                        "item_total_value")
     f = with_month_and_place(f, "order_purchase_date_sk", dim_date, dim_customer, date_rows)
     f = lookup(f, dim_product, ["product_sk"], ["product_sk"], ["product_category_name_english"])
-    g = f.groupBy(*GROUP_KEYS, "product_category_name_english").agg(*sales_measures())
+    keys = [*GROUP_KEYS, "product_category_name_english"]
+    counted = {"order_id": "order_count", "customer_sk": "customer_count", "product_sk": "product_count",
+               "seller_sk": "seller_count"}
+    f = f.repartition(*keys).withColumns({f"_first_{c}": is_first(keys, c) for c in counted})
+    g = f.groupBy(*keys).agg(*[F.count_if(f"_first_{c}").alias(name) for c, name in counted.items()], *sales_sums())
     return _named_months(g).select(
         *MONTH_KEYS, "product_category_name_english", "order_count", "order_item_count",
         "customer_count", "product_count", "seller_count", "total_revenue", "total_freight_value",
