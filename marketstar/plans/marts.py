@@ -60,7 +60,10 @@ def sales_sums() -> list[Column]:
 
 def mart_sales_performance(fact_order_item: DataFrame, dim_date: DataFrame, dim_customer: DataFrame,
                            dim_product: DataFrame, date_rows: int | None = None) -> DataFrame:
-    """Each item is sent to its group once; distinct counts would send it once more for every column."""
+    """Each item is sent to its group once; distinct counts would send it once more for every column.
+
+    The number of partitions is given, so that they are not merged: rows are sorted there once per count.
+    """
     f = _valid(fact_order_item).select(X.packed_id("order_id").alias("order_id"), "order_purchase_date_sk",
                                        "customer_sk", "product_sk", "seller_sk", "price", "freight_value",
                                        "item_total_value")
@@ -69,7 +72,8 @@ def mart_sales_performance(fact_order_item: DataFrame, dim_date: DataFrame, dim_
     keys = [*GROUP_KEYS, "product_category_name_english"]
     counted = {"order_id": "order_count", "customer_sk": "customer_count", "product_sk": "product_count",
                "seller_sk": "seller_count"}
-    f = f.repartition(*keys).withColumns({f"_first_{c}": is_first(keys, c) for c in counted})
+    partitions = int(f.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    f = f.repartition(partitions, *keys).withColumns({f"_first_{c}": is_first(keys, c) for c in counted})
     g = f.groupBy(*keys).agg(*[F.count_if(f"_first_{c}").alias(name) for c, name in counted.items()], *sales_sums())
     return _named_months(g).select(
         *MONTH_KEYS, "product_category_name_english", "order_count", "order_item_count",

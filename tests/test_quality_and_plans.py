@@ -180,3 +180,9 @@ def test_duplicate_keys_are_counted_on_packed_ids(spark):
     found = C.duplicate_key_count(df, ["id", "n"])
     assert found.first().violation_count == 2
     assert "unhex(" in found._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_partitions_of_sales_groups_are_not_merged(spark, data_root):
+    """Merged partitions would have one task sort more rows the larger the tables are."""
+    wh = Warehouse.for_source(spark, os.path.join(data_root, "sf0.001"))
+    assert "REPARTITION_BY_NUM" in SPECS["sales_performance"].build(wh)._jdf.queryExecution().executedPlan().toString()
