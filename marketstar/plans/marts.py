@@ -155,7 +155,7 @@ SELLER_SERVICE_COLUMNS = ("avg_delivery_days", "avg_delay_days", "late_delivery_
 
 def seller_sales(fact_order_item: DataFrame) -> DataFrame:
     """Sales measures per seller key over items with valid price and freight."""
-    f = _valid(fact_order_item)
+    f = X.with_packed_ids(_valid(fact_order_item), "order_id")
     return f.groupBy("seller_sk").agg(
         F.count_distinct("order_id").alias("order_count"),
         F.count(F.lit(1)).alias("order_item_count"),
@@ -174,22 +174,27 @@ def seller_delivery_review(fact_order_item: DataFrame, fact_delivery: DataFrame,
     """Service measures per seller key over its distinct orders, all items included.
 
     The pairs, deliveries and reviews all join on order_id, so one shuffle on order_id
-    serves both joins; the seller aggregation then combines map-side.
+    serves the distinct pairs, both joins and the count of orders; the seller aggregation then
+    combines map-side.
     """
-    pairs = fact_order_item.select("seller_sk", "order_id").distinct()
-    d = fact_delivery.select(F.col("order_id").alias("_d_order_id"), "delivery_days", "delay_days",
+    pairs = (X.with_packed_ids(fact_order_item.select("seller_sk", "order_id"), "order_id")
+             .repartition("order_id").distinct())
+    d = fact_delivery.select(X.packed_id("order_id").alias("_d_order_id"), "delivery_days", "delay_days",
                              "is_late_delivery")
-    r = fact_review.select(F.col("order_id").alias("_r_order_id"), "review_id", "review_score")
+    r = fact_review.select(X.packed_id("order_id").alias("_r_order_id"), X.packed_id("review_id").alias("review_id"),
+                           "review_score")
     j = (pairs.join(d, F.col("order_id") == F.col("_d_order_id"), "left")
          .join(r, F.col("order_id") == F.col("_r_order_id"), "left"))
+    j = j.withColumn("_first_of_order", is_first(["seller_sk"], "order_id") & F.col("_d_order_id").isNotNull())
+    j = j.withColumn("_first_of_review", is_first(["seller_sk"], "review_id"))
     g = j.groupBy("seller_sk").agg(
         X.exact_mean("delivery_days").alias("avg_delivery_days"),
         X.exact_mean("delay_days").alias("avg_delay_days"),
         X.count_when(F.col("is_late_delivery")).alias("_late_rows"),
-        F.count_distinct("_d_order_id").alias("_delivery_orders"),
+        F.count_if("_first_of_order").alias("_delivery_orders"),
         X.exact_mean("review_score", scale=0).alias("avg_review_score"),
         X.count_when(F.col("review_score") <= 2).alias("_negative_rows"),
-        F.count_distinct("review_id").alias("review_count"),
+        F.count_if("_first_of_review").alias("review_count"),
     )
     return g.select(
         "seller_sk", "avg_delivery_days", "avg_delay_days",
