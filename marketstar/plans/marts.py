@@ -114,18 +114,23 @@ def mart_delivery_performance(fact_delivery: DataFrame, dim_date: DataFrame, dim
 
 def mart_customer_satisfaction(fact_review: DataFrame, fact_delivery: DataFrame, dim_date: DataFrame,
                                dim_customer: DataFrame, date_rows: int | None = None) -> DataFrame:
-    """Reviews joined to every delivery row of their order; joined rows are the unit."""
-    r = fact_review.select("review_id", "order_id", "review_creation_date_sk", "customer_sk",
-                           "review_score", "review_sentiment", "has_review_comment",
-                           "review_response_days")
-    d = fact_delivery.select(F.col("order_id").alias("_d_order_id"), "delivery_days", "delay_days",
+    """Reviews joined to every delivery row of their order; joined rows are the unit.
+
+    Deliveries are joined last, which leaves the rows of an order together to be counted.
+    """
+    r = X.with_packed_ids(fact_review.select(
+        "review_id", "order_id", "review_creation_date_sk", "customer_sk", "review_score", "review_sentiment",
+        "has_review_comment", "review_response_days"), "review_id", "order_id")
+    d = fact_delivery.select(X.packed_id("order_id").alias("_d_order_id"), "delivery_days", "delay_days",
                              "is_late_delivery")
-    f = r.join(d, F.col("order_id") == F.col("_d_order_id"), "left")
-    f = with_month_and_place(f, "review_creation_date_sk", dim_date, dim_customer, date_rows)
+    f = with_month_and_place(r, "review_creation_date_sk", dim_date, dim_customer, date_rows)
+    f = f.join(d, F.col("order_id") == F.col("_d_order_id"), "left")
+    for c in ("order_id", "review_id"):
+        f = f.withColumn(f"_first_{c}", is_first([*GROUP_KEYS, "review_sentiment"], c))
     score = F.col("review_score")
     g = f.groupBy(*GROUP_KEYS, "review_sentiment").agg(
-        F.count_distinct("review_id").alias("review_count"),
-        F.count_distinct("order_id").alias("reviewed_order_count"),
+        F.count_if("_first_review_id").alias("review_count"),
+        F.count_if("_first_order_id").alias("reviewed_order_count"),
         X.exact_mean("review_score", scale=0).alias("avg_review_score"),
         X.count_when(score >= 4).alias("positive_review_count"),
         X.count_when(score == 3).alias("neutral_review_count"),

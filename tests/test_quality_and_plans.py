@@ -162,7 +162,7 @@ def test_item_summary_shuffles_items_once(spark):
         "a": (2, 2, 3), "b": (2, 1, 7)}
 
 
-@pytest.mark.parametrize("table", ["sales_performance", "seller_delivery_review"])
+@pytest.mark.parametrize("table", ["sales_performance", "customer_satisfaction", "seller_delivery_review"])
 def test_distinct_counts_do_not_copy_rows(spark, data_root, table):
     wh = Warehouse.for_source(spark, os.path.join(data_root, "sf0.001"))
     plan = SPECS[table].build(wh)._jdf.queryExecution().optimizedPlan().toString()
