@@ -129,6 +129,10 @@ SPECS: dict[str, TableSpec] = {
         w.table("dim_seller"), w.table("seller_sales"), w.table("seller_delivery_review"))),
 }
 
+# The planner judges a table by its packed size, which is a small part of what it takes in memory. A dimension
+# of more rows than this is joined by a shuffle instead of being collected and sent to every executor.
+COLLECTED_ROWS = 500_000
+
 ROOT_CONF = "spark.marketstar.warehouse.root"
 REUSE_CONF = "spark.marketstar.warehouse.reuse"
 
@@ -262,6 +266,8 @@ class Warehouse:
         if name not in self._built and not self._adopt_committed(name):
             self.build(name)
         df = self.store.read(self.layer_of(name), name, self._built[name])
+        if name in DIMENSIONS and self._rows.get(name, 0) > COLLECTED_ROWS:
+            df = df.hint("shuffle_merge")
         return df.drop("created_at") if SPECS[name].stamped else df
 
     def build(self, name: str) -> int:

@@ -182,6 +182,15 @@ def test_duplicate_keys_are_counted_on_packed_ids(spark):
     assert "unhex(" in found._jdf.queryExecution().optimizedPlan().toString()
 
 
+def test_large_dimensions_are_not_collected(spark, data_root, monkeypatch):
+    wh = Warehouse.for_source(spark, os.path.join(data_root, "sf0.001"))
+    joins = lambda: SPECS["sales_performance"].build(wh)._jdf.queryExecution().sparkPlan().toString()
+    assert "SortMergeJoin" not in joins()
+    monkeypatch.setitem(wh._rows, "dim_customer", 500_001)
+    monkeypatch.setitem(wh._rows, "dim_product", 500_001)
+    assert joins().count("SortMergeJoin") == 2
+
+
 def test_partitions_of_sales_groups_are_not_merged(spark, data_root):
     """Merged partitions would have one task sort more rows the larger the tables are."""
     wh = Warehouse.for_source(spark, os.path.join(data_root, "sf0.001"))
